@@ -158,8 +158,13 @@ def run_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return published(with_scores(people, exact_edges(people)))
 
 
-def run_rfm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every buying person into one of six segments."""
+    return segment_people(_history(spark, data_dir)).select(PERSON, "segment")
+
+
+def run_rfm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every buying person their purchase history, scores and segment."""
     return published(segment_people(_history(spark, data_dir)))
 
 

@@ -1,5 +1,15 @@
 -- The cleaned tables and the shared definitions as DuckDB views over the raw tables.
-WITH typed_orders AS (
+WITH raw_records AS (
+    SELECT 'orders' AS table_name, to_json(t) AS record FROM raw_orders t
+    UNION ALL SELECT 'order_items', to_json(t) FROM raw_order_items t
+    UNION ALL SELECT 'customers', to_json(t) FROM raw_customers t
+    UNION ALL SELECT 'payments', to_json(t) FROM raw_payments t
+    UNION ALL SELECT 'reviews', to_json(t) FROM raw_reviews t
+    UNION ALL SELECT 'products', to_json(t) FROM raw_products t
+    UNION ALL SELECT 'sellers', to_json(t) FROM raw_sellers t
+    UNION ALL SELECT 'geolocation', to_json(t) FROM raw_geolocation t
+    UNION ALL SELECT 'category_translation', to_json(t) FROM raw_category_translation t
+), typed_orders AS (
     SELECT order_id, customer_id, order_status, COLUMNS('^order_.*(timestamp|_at|date)$')::TIMESTAMP FROM raw_orders
 ), orders AS (
     SELECT *,
@@ -97,15 +107,19 @@ WITH typed_orders AS (
     SELECT * FROM winning_updates
     UNION ALL BY NAME
     SELECT * FROM typed_orders ANTI JOIN winning_updates USING (order_id)
+), missing_markers AS (
+    -- What spreadsheets and data tools write into CSV for a missing value.
+    SELECT unnest(['', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA',
+                   '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN']) AS marker
 ), file_fields AS (
     SELECT file_name,
            list_transform(
                list_transform(regexp_extract_all(record || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
                               lambda f: if(f[1] = '"', replace(f[2:-2], '""', '"'), f)),
-               lambda f: if(list_contains(
-                   ['', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>', '#N/A', '#NA',
-                    '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'], f), NULL, f)) AS fields
-    FROM (SELECT file_name, unnest(regexp_extract_all(csv_text, '(?:"[^"]*"|[^"\r\n])+')[2:]) AS record
+               lambda f: if(list_contains(markers, f), NULL, f)) AS fields
+    FROM (SELECT file_name,
+                 (SELECT list(marker) FROM missing_markers) AS markers,
+                 unnest(regexp_extract_all(csv_text, '(?:"[^"]*"|[^"\r\n])+')[2:]) AS record
           FROM raw_review_files)
 ), file_records AS (
     SELECT file_name, fields[1] AS review_id, fields[2] AS order_id,

@@ -25,15 +25,20 @@ def entry_points() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def over_cleaned_tables(statement: str) -> str:
+    """Let a DuckDB statement use the views of ``cleaned_tables.sql``, so that it needs only the raw tables."""
+    views = resources.files(__package__).joinpath("cleaned_tables.sql").read_text(encoding="utf-8")
+    return f"{views}\nSELECT * FROM (\n{statement})"
+
+
 def sql_definitions() -> dict[str, str]:
     """Plain DuckDB SQL over the raw tables for every result that SQL can state, by the name of its job.
 
     The statements lie in the ``sql`` folder beside their jobs. They say what is right in the simplest
-    way, with no thought for scale, and share the views of ``cleaned_tables.sql``.
+    way, with no thought for scale.
     """
-    views = resources.files(__package__).joinpath("cleaned_tables.sql").read_text(encoding="utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{views}\nSELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+        file.name.removesuffix(".sql"): over_cleaned_tables(file.read_text(encoding="utf-8"))
         for package in PACKAGES
         if (folder := resources.files(package).joinpath("sql")).is_dir()
         for file in sorted(folder.iterdir(), key=lambda file: file.name)

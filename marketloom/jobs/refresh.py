@@ -41,8 +41,8 @@ def full_refresh(
     single_line: Collection[str] = (),
     stop_after: str = "report",
     start_over: bool = False,
-) -> DataFrame:
-    """Clean, load, segment, chart and report, and return the number of rows of every finished output.
+) -> Refresh:
+    """Clean, load, segment, chart and report. The result leads to the stored outputs.
 
     Stages that an earlier run finished on the same input files and warehouse are skipped, unless
     ``start_over`` is set. ``file_names`` and ``single_line`` describe the CSV files, as in
@@ -50,7 +50,7 @@ def full_refresh(
     """
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
-    refresh = _Refresh(spark, csv_files.extract_manifest(input_dir, file_names), single_line, output_dir, warehouse)
+    refresh = Refresh(spark, csv_files.extract_manifest(input_dir, file_names), single_line, output_dir, warehouse)
     # Fails on a missing file or column before anything is written.
     csv_files.read_manifest(spark, refresh.manifest, single_line=single_line)
 
@@ -67,7 +67,7 @@ def full_refresh(
         refresh.run(stage)
         finished = wanted[: index + 1]
         progress.write(finished)
-    return refresh.inventory(wanted)
+    return refresh
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ class _Progress:
 
 
 @dataclass(frozen=True)
-class _Refresh:
+class Refresh:
     """The stages of one refresh and the places of their outputs."""
 
     spark: SparkSession
@@ -127,7 +127,7 @@ class _Refresh:
             return all(self.warehouse.holds(self.spark, table) for table in STAGES[stage])
         return all(files.is_complete(self.spark, self._path(stage, name)) for name in STAGES[stage])
 
-    def inventory(self, stages: list[str]) -> DataFrame:
+    def inventory(self, stages: Collection[str] = tuple(STAGES)) -> DataFrame:
         """The rows of every output of the given stages, counted in storage."""
         outputs = [(stage, name) for stage in stages for name in STAGES[stage]]
         stored = concurrently(self.spark, lambda output: self._read(*output), outputs)

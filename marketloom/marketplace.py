@@ -8,29 +8,34 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.plans.cleaning import clean_table
-from marketloom.schemas import CLEAN
+from marketloom.schemas import CLEAN, PRODUCT_RENAMES
 from marketloom.sources.parquet import read_raw
 from marketloom.sources.warehouse import Warehouse
 
+OpenTable = Callable[[str], DataFrame]
+
 
 class Marketplace:
     """The input of every analysis. A table is opened when it is first used.
 
-    ``open_table`` returns a cleaned table by name, as ``spark.table`` does.
+    ``open_table`` returns a cleaned table by name, as ``spark.table`` does, and ``open_raw`` the raw table
+    behind it, where there is one.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: OpenTable, open_raw: OpenTable | None = None):
         self._table = cache(open_table)
+        self._raw = open_raw
 
     @classmethod
     def from_raw(cls, raw: Mapping[str, DataFrame]) -> Marketplace:
         """Clean raw tables on the fly."""
-        return cls(partial(clean_table, raw=raw.__getitem__))
+        return cls(partial(clean_table, raw=raw.__getitem__), raw.__getitem__)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> Marketplace:
         """Clean a folder of raw Parquet tables on the fly."""
-        return cls(partial(clean_table, raw=partial(read_raw, spark, data_dir)))
+        open_raw = partial(read_raw, spark, data_dir)
+        return cls(partial(clean_table, raw=open_raw), open_raw)
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse: Warehouse) -> Marketplace:
@@ -71,6 +76,11 @@ class Marketplace:
         """One row per product, with its English category."""
         return self._table("products")
 
+    @property
+    def product_details(self) -> DataFrame:
+        """:attr:`products` for work that needs no English category, and so no join with the translation."""
+        return self._raw("products").withColumnsRenamed(PRODUCT_RENAMES) if self._raw else self.products
+
     @property
     def sellers(self) -> DataFrame:
         """One row per seller."""

@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.combine import lookup
-from marketloom.runtime import materialize
+from marketloom.runtime import stage
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Every linked ``node`` with the smallest node of its component, ``root``. The roots themselves get no row."""
-    edges = materialize(
+    edges = stage(
         links.where(F.col(one_end) != F.col(other_end)).select(
             F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
         )
     )
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stage(_small_star(_large_star(edges)))
     return edges
 
 

@@ -32,7 +32,7 @@ class OrderedGroups:
     order: Sequence[Column | str]
 
     @classmethod
-    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
         """Cut the rows into slices of about equal size.
 
         Spark draws the borders from a sample, so the slices are checkpointed: every later read,
@@ -41,13 +41,6 @@ class OrderedGroups:
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
         return cls(materialize(sliced), keys, order)
 
-    @classmethod
-    def by_value(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_of: Column
-    ) -> OrderedGroups:
-        """Cut the rows by a non-null expression that never falls along ``order``. This needs no checkpoint."""
-        return cls(rows.withColumn(_SLICE, slice_of), keys, order)
-
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -86,18 +79,22 @@ class OrderedGroups:
         return Window.partitionBy(*self.keys).orderBy(_SLICE)
 
     def _per_slice(self, *measures: Column) -> DataFrame:
-        return self.sliced.groupBy(*self.keys, _SLICE).agg(*measures)
+        """Measures for the groups that continue from an earlier slice. A slice has at most one, its first."""
+        continues = F.row_number().over(self._across_slices) > 1
+        parts = self.sliced.groupBy(*self.keys, _SLICE).agg(continues.alias("_continues"), *measures)
+        return parts.where("_continues").drop("_continues")
 
     def _extended(self, carried: DataFrame, columns: dict[str, Column]) -> OrderedGroups:
         on = [*self.keys, _SLICE]
         helpers = [name for name in carried.columns if name not in on]
-        joined = lookup(self.sliced, carried, on, match_nulls=True)
+        # There are fewer carried rows than shuffle partitions, whatever the size of the data.
+        joined = lookup(self.sliced, F.broadcast(carried), on, "left", match_nulls=True)
         return replace(self, sliced=joined.withColumns(columns).drop(*helpers))
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows in the group with a strictly larger measure. ``rows`` is read twice."""
     ties = rows.groupBy(*keys, measure).agg(F.count("*").alias("_tied"))
-    reached = OrderedGroups.by_range(ties, keys, [F.col(measure).desc()]).with_running_totals(_reached=F.col("_tied"))
+    reached = OrderedGroups.of(ties, keys, [F.col(measure).desc()]).with_running_totals(_reached=F.col("_tied"))
     ranks = reached.rows.select(*keys, measure, (F.col("_reached") - F.col("_tied") + 1).alias(name))
     return lookup(rows, ranks, [*keys, measure], match_nulls=True)

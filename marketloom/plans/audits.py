@@ -153,7 +153,7 @@ def revenue_reconciliation(
     }
     orders = _flag_known(sales.delivered_orders(market), market.customers, "customer_id", "has_customer")
     orders = orders.withColumn("in_chart", charts.purchased_within(first_month, last_month))
-    items = _flag_known(market.order_items, market.products, "product_id", "has_product")
+    items = _flag_known(market.order_items, market.product_details, "product_id", "has_product")
     items = _flag_known(items, market.sellers, "seller_id", "has_seller")
     sold = lookup(sales.item_totals(items, "has_product", "has_seller"), orders, "order_id")
 

@@ -21,9 +21,6 @@ from marketloom.runtime import concurrently, materialize
 MIGRATION_START = date(2018, 3, 1)
 NEW_CUSTOMER = "New"
 
-# The leading bits of a person's lot that cut each segment into 4,096 slices of equal size.
-_LOT_SLICE_BITS = 12
-
 
 def main_categories(market: Marketplace, items: DataFrame) -> DataFrame:
     """Each order with the ``category`` of its dearest item among ``items``; null if that product is unknown."""
@@ -36,7 +33,7 @@ def winback_targets(market: Marketplace) -> DataFrame:
     order_columns = ["order_id", "customer_state", "delay_days"]
     orders = materialize(sales.customer_sales(market).select(PERSON, PURCHASED_AT, "revenue", *order_columns))
     at_risk = rfm.segment_people(rfm.purchase_history(orders)).where(F.col("segment") == rfm.HIGH_VALUE_AT_RISK)
-    by_spend = OrderedGroups.by_range(at_risk.select(PERSON, "monetary", "recency"), [], [F.desc("monetary"), PERSON])
+    by_spend = OrderedGroups.of(at_risk.select(PERSON, "monetary", "recency"), [], [F.desc("monetary"), PERSON])
     targets = lookup(orders.select(PERSON, *order_columns), by_spend.with_position("priority").rows, PERSON)
     described = targets.join(main_categories(market, market.order_items), "order_id", "left")
     return rfm.published(sales.with_review_score(described, market, "left")).select(
@@ -92,8 +89,8 @@ def campaign_holdout(
     people = segmented.where(~F.col("segment").isin(*untargeted)).select(
         PERSON, "segment", F.xxhash64(F.lit(seed).cast("bigint"), PERSON).alias("lot")
     )
-    by_lot = OrderedGroups.by_value(people, ["segment"], ["lot", PERSON], F.shiftright("lot", 64 - _LOT_SLICE_BITS))
-    sizes = people.groupBy("segment").agg(F.count("*").alias("size"))
+    by_lot = OrderedGroups.of(people, ["segment"], ["lot", PERSON])
+    sizes = by_lot.rows.groupBy("segment").agg(F.count("*").alias("size"))
     is_held_out = (F.col("drawn") - 1) * one_in < F.col("size")
     return lookup(by_lot.with_position("drawn").rows, sizes, "segment").select(
         PERSON, "segment", F.when(is_held_out, "control").otherwise("offer").alias("arm")

@@ -57,7 +57,7 @@ def order_status_history(updates: DataFrame) -> DataFrame:
     # The struct tells a previous status of null from no previous update at all.
     starts_period = ~status.eqNullSafe(F.col("previous"))
     versioned = (
-        OrderedGroups.by_range(changes, ["order_id"], UPDATE_ORDER)
+        OrderedGroups.of(changes, ["order_id"], UPDATE_ORDER)
         .with_previous("previous", status)
         .with_running_totals(version=starts_period.cast("int"))
     )

@@ -48,7 +48,7 @@ def run_top_products_per_category(spark: SparkSession, data_dir: str) -> DataFra
 
 def product_concentration(market: Marketplace) -> DataFrame:
     """All sold products ranked by revenue, with their cumulative share and their class in an ABC analysis."""
-    by_revenue = OrderedGroups.by_range(
+    by_revenue = OrderedGroups.of(
         product_sales(market).select("product_id", "revenue"), [], [F.desc("revenue"), "product_id"]
     )
     ranked = by_revenue.with_running_totals(position=F.lit(1), held=F.col("revenue")).rows.withColumn(

@@ -57,7 +57,7 @@ def seller_track_record(market: Marketplace, window_days: int = 90) -> DataFrame
     timeline = _seller_timeline(market, days(window_days))
     # At one instant purchases come first: they miss a delivery that enters, and still see one that leaves.
     in_time = ["at", F.col("is_purchase").desc(), "order_id"]
-    totals = OrderedGroups.by_range(timeline, ["seller_id"], in_time).with_running_totals(
+    totals = OrderedGroups.of(timeline, ["seller_id"], in_time).with_running_totals(
         on_record=F.col("deliveries"), late_on_record=F.col("late")
     )
     prior_deliveries = F.col("on_record") - F.col("own_deliveries")

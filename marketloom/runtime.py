@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 9
 
@@ -49,6 +51,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, which is removed when the application ends.
+
+    Loops use this. A checkpoint inherits the size estimate of its plan, which the joins of every pass
+    multiply until planning itself stalls. A table's size is measured, so Spark also knows when to broadcast it.
+    """
+    spark = frame.sparkSession
+    folder = new_folder(spark, "stage")
+    frame.write.mode("errorifexists").parquet(folder)
+    file_system, own_folder = files.locate(spark, folder)
+    file_system.deleteOnExit(own_folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit one independent Spark action per item, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -25,7 +27,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders directly inside ``folder``; none if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -33,7 +35,7 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small control file, or ``None`` if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -45,7 +47,7 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small control file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(text.encode())

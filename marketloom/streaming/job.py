@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketloom.runtime import materialize
+
 # State grows with the number of keys, so it belongs on disk. A session's own choice takes precedence.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,6 +33,7 @@ class StreamJob:
     store: Callable[[int, DataFrame], None]
     result: Callable[[], DataFrame]
     folder: str
+    keeps_state: bool = True
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Keep running at an interval such as '1 minute', or by default until all that has arrived is stored."""
@@ -49,13 +52,8 @@ class StreamJob:
         return self.result()
 
     def _take(self, rows: DataFrame, epoch: int) -> None:
-        # Spark saves its state only by computing the whole batch, so that happens even if the tables skip it.
-        rows.persist()
-        try:
-            if rows.count():
-                self.store(epoch + 1, rows)
-        finally:
-            rows.unpersist()
+        # Spark saves its state by computing the batch, so that must happen once: also if no table or several read it.
+        self.store(epoch + 1, materialize(rows) if self.keeps_state else rows)
 
 
 @contextmanager

@@ -62,7 +62,7 @@ def review_files_job(files: DataFrame, folder: str) -> StreamJob:
         )
         intake.audit.commit(batch, audit)
 
-    return StreamJob(files, store, intake.audit.read, folder)
+    return StreamJob(files, store, intake.audit.read, folder, keeps_state=False)
 
 
 def run_stream_review_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

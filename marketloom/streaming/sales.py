@@ -77,7 +77,7 @@ def customer_value_job(orders: DataFrame, market: Marketplace, folder: str) -> S
         people.commit(batch, purchases.toDF(PERSON, *columns))
 
     sold = clean_orders(orders).where(sales.is_delivered()).select("order_id", "customer_id", PURCHASED_AT)
-    return StreamJob(sold, store, people.read, folder)
+    return StreamJob(sold, store, people.read, folder, keeps_state=False)
 
 
 def run_stream_customer_value(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -63,7 +63,8 @@ WITH raw_records AS (
            max(purchased_at) AS last_purchase, count(DISTINCT order_id) AS frequency, sum(price) AS monetary,
            floor(epoch(max(max(purchased_at)) OVER (PARTITION BY period) - max(purchased_at)) / 86400)::BIGINT + 1
                AS recency
-    FROM (SELECT *, unnest(['now', if(purchased_at < DATE '2018-03-01', 'earlier', NULL)]) AS period FROM customer_sales)
+    FROM (SELECT *, unnest(['now', if(purchased_at < DATE '2018-03-01', 'earlier', NULL)]) AS period
+          FROM customer_sales)
     WHERE period IS NOT NULL
     GROUP BY period, customer_unique_id
 ), scored AS (
@@ -100,7 +101,8 @@ WITH raw_records AS (
         [order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
          order_delivered_customer_date, order_estimated_delivery_date],
         lambda t: t IS NOT NULL AND NOT coalesce(
-            t IN (strftime(TRY_CAST(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S'), strftime(TRY_CAST(t AS TIMESTAMP), '%Y-%m-%d')),
+            t IN (strftime(TRY_CAST(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S'),
+                  strftime(TRY_CAST(t AS TIMESTAMP), '%Y-%m-%d')),
             false))) = 0
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, update_id DESC) = 1
 ), updated_orders AS (

@@ -1,21 +1,29 @@
-"""Errors that stop a job because going on would publish wrong figures."""
+"""Errors that stop a job because going on would publish wrong figures or destroy data."""
 
 
-class MissingInputError(FileNotFoundError):
+class MarketloomError(Exception):
+    """The base of all errors that the library raises about its input and output."""
+
+
+class MissingInputError(MarketloomError, FileNotFoundError):
     """An input file or table does not exist."""
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(MarketloomError, ValueError):
     """An input lacks columns that the jobs need."""
 
 
-class IntegrityError(RuntimeError):
+class OccupiedOutputError(MarketloomError, FileExistsError):
+    """An output path holds something other than the output of an earlier run."""
+
+
+class IntegrityError(MarketloomError):
     """Stored data failed the check that follows its writing."""
 
 
-class RepeatedEdgesError(ValueError):
+class RepeatedEdgesError(MarketloomError, ValueError):
     """Values are too much alike to be cut into distinct quantile bins."""
 
 
-class NotConvergedError(RuntimeError):
+class NotConvergedError(MarketloomError):
     """An iterative method did not reach its accuracy within the passes allowed."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketloom.functions.sql_text import failure, literal, quoted
+
 # What spreadsheets and data tools write for a missing value. A field must match exactly.
 MISSING_MARKERS = (
     "",
@@ -35,14 +37,21 @@ _FIELD = rf"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf"\G({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def missing_as_null(field: Column) -> Column:
+def missing_as_null(name: str) -> Column:
     """Null for an empty field or a missing marker, else the field unchanged."""
-    return F.when(~field.isin(*MISSING_MARKERS), field)
+    return F.expr(f"if({quoted(name)} IN ({', '.join(map(literal, MISSING_MARKERS))}), NULL, {quoted(name)})")
+
 
+def parse_number(name: str, kind: str) -> Column:
+    """The number in a text column; text that is no number of that type fails the job.
 
-def without_zero_fraction(number_text: Column) -> Column:
-    """Turn '8.0', which is how many tools write a whole number in a column with gaps, into '8'."""
-    return F.regexp_replace(number_text, r"(?<=\d)\.0*\z", "")
+    A whole number may be written like '8.0', as many tools do in a column with gaps.
+    """
+    text = quoted(name)
+    if kind in ("int", "bigint"):
+        text = rf"if(contains({text}, '.'), regexp_replace({text}, r'(?<=\d)\.0*\z', ''), {text})"
+    number = f"coalesce(try_cast({text} AS {kind}), {failure(name, 'number')})"
+    return F.expr(f"if({quoted(name)} IS NULL, NULL, {number})")
 
 
 def split_records(csv_text: Column) -> Column:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.sql_text import failure, quoted
 from marketloom.schemas import TIME
 
 SECONDS_PER_HOUR = 3600
@@ -16,22 +17,26 @@ SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 
+def _time_or_null(name: str) -> str:
+    return f"if({quoted(name)} RLIKE r'{_TIME_TEXT}', try_cast({quoted(name)} AS {TIME}), NULL)"
+
+
 def try_parse_time(name: str) -> Column:
     """The time in a text column, or null unless it is a real date and time in an accepted form."""
-    text = F.col(name)
-    return F.when(text.rlike(_TIME_TEXT), text.try_cast(TIME))
+    return F.expr(_time_or_null(name))
 
 
 def is_invalid_time(name: str) -> Column:
     """Whether a text column holds something that is neither null nor a time."""
-    return F.col(name).isNotNull() & try_parse_time(name).isNull()
+    return F.expr(f"{quoted(name)} IS NOT NULL AND {_time_or_null(name)} IS NULL")
 
 
 def parse_time(name: str) -> Column:
     """The time in a text column. Null stays null; any other text that is not a time fails the job."""
-    text = F.col(name)
-    failure = F.raise_error(F.concat(F.lit(f"Invalid time text in {name}: "), text))
-    return F.coalesce(try_parse_time(name), F.when(text.isNotNull(), failure))
+    # The constant is never reached. It shows Catalyst that text cannot give null, so a filter on the
+    # time's being known is answered from the text alone and reaches the scan.
+    time = f"coalesce({_time_or_null(name)}, {failure(name, 'time text')}, TIMESTAMP_NTZ '1970-01-01')"
+    return F.expr(f"if({quoted(name)} IS NULL, NULL, {time})")
 
 
 def midnight(day: date) -> Column:
@@ -39,6 +44,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast(TIME)
 
 
+def latest_time(rows: DataFrame, name: str) -> Column:
+    """The greatest time in a column, computed now, as a constant."""
+    return F.lit(rows.agg(F.max(name).cast("string")).first()[0]).cast(TIME)
+
+
 def days(count: int) -> Column:
     """An interval of ``count`` times 24 hours."""
     return F.make_dt_interval(F.lit(count))
@@ -49,14 +59,18 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def _microseconds_between(start: Column, end: Column) -> Column:
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Elapsed time in fractional hours."""
-    return seconds_between(start, end).cast("double") / SECONDS_PER_HOUR
+    return _microseconds_between(start, end) / (SECONDS_PER_HOUR * 1e6)
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
     """Elapsed time floored to days: 23 hours are 0 days, and minus one hour is -1."""
-    return F.floor(seconds_between(start, end).cast("double") / SECONDS_PER_DAY)
+    return F.floor(_microseconds_between(start, end) / (SECONDS_PER_DAY * 1e6))
 
 
 def month_start(time: Column) -> Column:

@@ -11,7 +11,7 @@ from marketloom.marketplace import Marketplace
 from marketloom.plans import profiling
 from marketloom.runtime import new_folder
 from marketloom.sources import csv_files
-from marketloom.sources.parquet import replace_tables
+from marketloom.sources.parquet import raw_name, replace_tables
 
 
 class ExtractProfile(NamedTuple):
@@ -62,6 +62,14 @@ def clean_extract(
     return CleaningReport(**replace_tables(spark, reports._asdict(), f"{output_dir}/audit"))
 
 
+def convert_extract(
+    spark: SparkSession, manifest: Mapping[str, str], data_dir: str, single_line: Collection[str] = ()
+) -> None:
+    """Store the raw CSV files, uncleaned, as the Parquet tables that every ``run_<name>`` starts from."""
+    raw = csv_files.read_manifest(spark, manifest, single_line=single_line)
+    replace_tables(spark, {raw_name(table): rows for table, rows in raw.items()}, data_dir)
+
+
 def hand_over_as_csv(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Write cleaned tables as CSV, and return them as the receiver will read them."""
     csv_files.write_clean(spark, tables, output_dir)

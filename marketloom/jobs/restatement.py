@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import money
 from marketloom.functions.times import month_label
 from marketloom.marketplace import Marketplace
-from marketloom.operators.combine import lookup
 from marketloom.operators.leaders import first_per_key
 from marketloom.plans import business, sales
 from marketloom.plans.cleaning import clean_orders
@@ -75,10 +74,7 @@ def _sales_month() -> Column:
 
 
 def _movements(market: Marketplace, updates: DataFrame) -> DataFrame:
-    """Per month: the orders that join and leave its sales, and the revenue they move.
-
-    Only the items of orders that change their month, or their being sold at all, are summed.
-    """
+    """Per month: the orders that join and leave its sales, and the revenue they move."""
     latest = first_per_key(screen_order_updates(updates).accepted, ["order_id"], [F.struct(*UPDATE_ORDER).desc()])
     moves = (
         clean_orders(latest)
@@ -86,7 +82,7 @@ def _movements(market: Marketplace, updates: DataFrame) -> DataFrame:
         .join(market.orders.select("order_id", _sales_month().alias("leaves")), "order_id", "left")
         .where(~F.col("joins").eqNullSafe(F.col("leaves")))
     )
-    valued = sales.item_totals(lookup(market.order_items, moves, "order_id"), "joins", "leaves")
+    valued = moves.join(sales.item_totals(market.order_items), "order_id")
     joins = F.col("direction") == "joins"
     return (
         valued.unpivot(["revenue"], ["joins", "leaves"], "direction", "month")

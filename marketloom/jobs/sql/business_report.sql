@@ -1,6 +1,5 @@
-WITH answers AS (
-    SELECT 'Q1' AS question, NULL::VARCHAR AS label, count(DISTINCT order_id) AS orders, sum(price) AS figure, 0 AS merit
-    FROM customer_sales
+WITH answers(question, label, orders, figure, merit) AS (
+    SELECT 'Q1', NULL::VARCHAR, count(DISTINCT order_id), sum(price), 0 FROM customer_sales
     UNION ALL
     SELECT 'Q2', month, NULL, sum(price), 0 FROM sales GROUP BY month
     UNION ALL
@@ -8,7 +7,9 @@ WITH answers AS (
     FROM sales JOIN categories USING (product_id)
     GROUP BY category
     UNION ALL
-    SELECT 'Q4', customer_state, count(DISTINCT order_id), sum(price), sum(price) FROM customer_sales GROUP BY customer_state
+    SELECT 'Q4', customer_state, count(DISTINCT order_id), sum(price), sum(price)
+    FROM customer_sales
+    GROUP BY customer_state
     UNION ALL
     SELECT 'Q5', payment_type, count(DISTINCT order_id), sum(payment_value), count(DISTINCT order_id)
     FROM raw_payments

@@ -10,7 +10,8 @@ WITH points AS (
     FROM sales JOIN categories USING (product_id)
     GROUP BY category
     UNION ALL BY NAME
-    SELECT 'top_states' AS chart, customer_state AS label, sum(price) AS merit, round_even(sum(price)::DOUBLE, 0) AS figure
+    SELECT 'top_states' AS chart, customer_state AS label, sum(price) AS merit,
+           round_even(sum(price)::DOUBLE, 0) AS figure
     FROM customer_sales
     GROUP BY customer_state
     UNION ALL BY NAME

@@ -4,7 +4,8 @@ WITH changes AS (
     FROM (SELECT DISTINCT order_id, update_id, updated_at, order_status FROM raw_order_updates)
     WINDOW in_time AS (PARTITION BY order_id ORDER BY updated_at, update_id)
 ), versions AS (
-    SELECT *, (sum(is_new::INT) OVER (PARTITION BY order_id ORDER BY updated_at, update_id))::INT AS version FROM changes
+    SELECT *, (sum(is_new::INT) OVER (PARTITION BY order_id ORDER BY updated_at, update_id))::INT AS version
+    FROM changes
 )
 SELECT order_id,
        version,

@@ -32,7 +32,7 @@ SPEND_ON_RETURN = Recipe("actual_spend", "poisson", PERSON, ("is_regular", "log_
 
 
 def described_orders(market: Marketplace) -> DataFrame:
-    """Dated customer sales with ``units``, ``revenue`` and the ``category`` of the first item whose product is known."""
+    """Dated customer sales with ``units``, ``revenue`` and the ``category`` of the first item with a known product."""
     position = F.when(F.col("category").isNotNull(), F.col("order_item_id"))
     contents = (
         sales.with_category(market.order_items, market, "left")
@@ -43,8 +43,7 @@ def described_orders(market: Marketplace) -> DataFrame:
             F.min_by("category", position).alias("category"),
         )
     )
-    dated = sales.delivered_orders(market).where(F.col(PURCHASED_AT).isNotNull())
-    return sales.with_customer(dated.join(contents, "order_id"), market)
+    return sales.with_customer(sales.delivered_orders(market, [PURCHASED_AT]).join(contents, "order_id"), market)
 
 
 def first_order_features(market: Marketplace) -> DataFrame:

@@ -6,11 +6,12 @@ To score new orders, load the saved :class:`~marketloom.models.linear.LinearMode
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.times import hours_between, midnight
@@ -107,9 +108,9 @@ def promise_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _before_and_after(market: Marketplace, is_timed: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:
+def _before_and_after(market: Marketplace, known: Sequence[str], cutoff: date) -> tuple[DataFrame, DataFrame]:
     """Featured deliveries that were complete before the cut-off, and those that were purchased from then on."""
-    deliveries = sales.delivered_orders(market).where(is_timed)
+    deliveries = sales.delivered_orders(market, known)
     columns = ["order_id", PURCHASED_AT, DELIVERED_AT, "delivery_days", "delay_days", *NUMBERS, *GROUPS]
     featured = materialize(purchase_features(deliveries, market).select(*columns))
     start = midnight(cutoff)
@@ -121,8 +122,7 @@ def run_late_delivery_model(
 ) -> DataFrame:
     """Learn and save which orders arrive late, and predict it for those purchased from the cut-off on."""
     folder = output_dir or new_folder(spark, "late-delivery")
-    is_timed = F.col("delivery_days").isNotNull() & F.col("delay_days").isNotNull()
-    past, future = _before_and_after(Marketplace.from_parquet(spark, data_dir), is_timed, cutoff)
+    past, future = _before_and_after(Marketplace.from_parquet(spark, data_dir), sales.DELAY_AND_DURATION_TIMES, cutoff)
     model = train_lateness(past).save(spark, f"{folder}/model")
     scored = predict_lateness(model, future).select("order_id", sales.is_late().alias("is_late"), "late_probability")
     assess = partial(probability_quality, truth="is_late", probability="late_probability")
@@ -134,8 +134,7 @@ def run_delivery_promise_model(
 ) -> DataFrame:
     """Learn and save delivery estimates that nine in ten orders keep, and apply them from the cut-off on."""
     folder = output_dir or new_folder(spark, "delivery-promise")
-    is_timed = F.col("delivery_days").isNotNull()
-    past, future = _before_and_after(Marketplace.from_parquet(spark, data_dir), is_timed, cutoff)
+    past, future = _before_and_after(Marketplace.from_parquet(spark, data_dir), sales.DURATION_TIMES, cutoff)
     model = train_promise(past).save(spark, f"{folder}/model")
     promises = predict_promise(model, future).select("order_id", "delivery_days", "predicted_days", "promised_days")
     return publish_backtest(promises, promise_quality, folder)

@@ -77,7 +77,8 @@ def _market_forecast(past: DataFrame, horizon_days: int) -> list[float]:
     weights = LEVEL_MEMORY**ages
     level, decline = moments[0] / weights.sum(), 0.0
     if len(ages) >= MIN_TREND_WEEKS:
-        level, decline = np.linalg.solve([[weights.sum(), weights @ ages], [weights @ ages, weights @ ages**2]], moments)
+        normal_matrix = [[weights.sum(), weights @ ages], [weights @ ages, weights @ ages**2]]
+        level, decline = np.linalg.solve(normal_matrix, moments)
     return [
         float((level - TREND_DAMPING * decline * (ahead // 7 + 1)) * weekday_shares[ahead % 7] / all_weight)
         for ahead in range(horizon_days)

@@ -37,11 +37,9 @@ def review_score_drivers(market: Marketplace) -> DataFrame:
     One aggregation yields the means and covariances, from which the weights follow exactly. Where
     several fits are equally good the smallest weights are given, and without orders they are null.
     """
-    is_complete = F.col("delivery_days").isNotNull() & F.col("delay_days").isNotNull() & (F.col("revenue") > 0)
+    priced = sales.sales_per_order(market, sales.DELAY_AND_DURATION_TIMES).where(F.col("revenue") > 0)
     variables = {**SCORE_TERMS, "score": "review_score"}
-    values = _scored(sales.sales_per_order(market).where(is_complete), market).selectExpr(
-        *(f"double({formula}) AS {name}" for name, formula in variables.items())
-    )
+    values = _scored(priced, market).selectExpr(*(f"double({term}) AS {name}" for name, term in variables.items()))
     orders, means, moments = values.agg(
         F.count("*"),
         F.array(*map(F.avg, variables)),

@@ -32,7 +32,7 @@ def complaints(market: Marketplace, languages: Sequence[str] = ("english",)) ->
     stop_words = " ".join(word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language))
     words = F.array_except(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{2,}+"), 0), F.split(F.lit(stop_words), " "))
     low = market.reviews.where(F.col("review_score") <= LOW_SCORE).withColumn("words", words)
-    timed = sales.delivered_orders(market).where(F.col("delay_days").isNotNull())
+    timed = sales.delivered_orders(market, sales.DELAY_TIMES)
     return (
         low.where(F.size("words") > 0)
         .join(timed, "order_id")

@@ -75,12 +75,12 @@ def _distance_to(position: Column) -> Column:
 def _cells(points: DataFrame, key: str, grids: int) -> DataFrame:
     """Each group's ``cells`` with their centre of mass and weight. A point goes into the grid of its nearest pole."""
     poles = [F.col("poles")[index] for index in range(grids)]
-    nearest = F.array_min(F.array(*(F.struct(_distance_to(pole).alias("radius"), pole.alias("pole")) for pole in poles)))
+    choices = F.array(*(F.struct(_distance_to(pole).alias("radius"), pole.alias("pole")) for pole in poles))
     ring = F.floor(F.log(F.greatest("radius", F.lit(_INNERMOST_RING))) / _CELL_ANGLE)
     sector = F.floor(F.atan2(F.col("y") - F.col("pole.y"), F.col("x") - F.col("pole.x")) / _CELL_ANGLE)
     cell = F.struct(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight"))
     return (
-        points.select(key, "x", "y", nearest.alias("nearest"))
+        points.select(key, "x", "y", F.array_min(choices).alias("nearest"))
         .select(key, "x", "y", "nearest.*")
         .groupBy(key, F.col("pole.x").alias("pole_x"), F.col("pole.y").alias("pole_y"), ring, sector)
         .agg(cell.alias("cell"))

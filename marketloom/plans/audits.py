@@ -1,11 +1,11 @@
-"""Checks of the data against itself: broken links, impossible times, and money that does not add up."""
+"""Checks of the data against itself: broken links, stray spellings, impossible times, and sums that disagree."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.labels import first_match
@@ -14,6 +14,7 @@ from marketloom.functions.times import seconds_between
 from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import lookup, stack
 from marketloom.plans import charts, sales
+from marketloom.plans.profiling import per_table
 from marketloom.plans.sales import APPROVED_AT, DELIVERED_AT, ESTIMATED_AT, HANDED_OVER_AT, PURCHASED_AT
 from marketloom.sources.parquet import read_extract
 
@@ -47,6 +48,15 @@ SEQUENCE_RULES = {
     "delivered_before_purchase": (DELIVERED_AT, PURCHASED_AT),
 }
 
+# The text columns that reports group by.
+LABEL_COLUMNS = {
+    "orders": ("order_status",),
+    "customers": ("customer_city", "customer_state"),
+    "payments": ("payment_type",),
+    "products": ("product_category_name",),
+    "sellers": ("seller_city", "seller_state"),
+}
+
 
 def referential_audit(raw: Mapping[str, DataFrame], links: tuple[Link, ...] = LINKS) -> DataFrame:
     """For each link between raw tables: the child's rows, null references, and references to nothing."""
@@ -82,6 +92,31 @@ def run_referential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return referential_audit(read_extract(spark, data_dir))
 
 
+def spelling_variants(raw: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]] = LABEL_COLUMNS) -> DataFrame:
+    """Labels that differ only in case, accents or spacing from a more common ``usual_spelling``, with both counts.
+
+    Reports take text exactly, so each of these splits a group, or keeps orders out of the sales.
+    """
+    labels = per_table(
+        {table: raw[table].select(*names) for table, names in columns.items()},
+        lambda rows: rows.unpivot([], rows.columns, "column_name", "spelling").dropna(),
+    )
+    loosely = F.collate(F.trim(F.regexp_replace("spelling", r"[\s\p{Z}]+", " ")), "UNICODE_CI_AI")
+    # The window sees one row per spelling of one label.
+    by_use = Window.partitionBy("table_name", "column_name", loosely).orderBy(F.desc("n_rows"), "spelling")
+    return (
+        labels.groupBy("table_name", "column_name", "spelling")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumns({"usual_spelling": F.first("spelling").over(by_use), "usual_rows": F.first("n_rows").over(by_use)})
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
+
+
+def run_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the statuses, places, payment types and categories that are spelt in more than one way."""
+    return spelling_variants(read_extract(spark, data_dir))
+
+
 def order_timeline_audit(market: Marketplace) -> DataFrame:
     """One row per order and rule that its times break; for times out of order, by how many seconds."""
     delivered = F.coalesce(sales.is_delivered(), F.lit(False))

@@ -147,7 +147,7 @@ def run_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reviewed_deliveries(market: Marketplace) -> DataFrame:
-    return sales.with_review_score(sales.delivered_orders(market).where(F.col("delay_days").isNotNull()), market)
+    return sales.with_review_score(sales.delivered_orders(market, sales.DELAY_TIMES), market)
 
 
 def scores_by_delay(market: Marketplace, late_days: int = 7) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import money
-from marketloom.functions.times import midnight
+from marketloom.functions.times import days, midnight
 from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import lookup
 from marketloom.operators.leaders import first_per_key
@@ -49,17 +49,21 @@ def winback_targets(market: Marketplace) -> DataFrame:
     )
 
 
+def _order_values(market: Marketplace) -> DataFrame:
+    return materialize(sales.customer_sales(market).select(PERSON, PURCHASED_AT, "revenue"))
+
+
 def segment_migration(market: Marketplace, since: date = MIGRATION_START) -> DataFrame:
     """How many people went from each segment before ``since`` to each segment now, and what they spent meanwhile.
 
     Both segmentations stand alone, with their own latest purchase and their own quintiles.
     """
-    orders = materialize(sales.customer_sales(market).select(PERSON, PURCHASED_AT, "revenue"))
+    orders = _order_values(market)
     visible = {"from": orders.where(F.col(PURCHASED_AT) < midnight(since)), "to": orders}
 
     def segments(side: str) -> DataFrame:
         people = rfm.segment_people(rfm.purchase_history(visible[side]))
-        return people.select(PERSON, F.col("segment").alias(f"{side}_segment"), F.col("monetary").alias(f"{side}_spend"))
+        return people.select(PERSON, "segment", "monetary").toDF(PERSON, f"{side}_segment", f"{side}_spend")
 
     runs = concurrently(orders.sparkSession, segments, visible)
     return (
@@ -95,3 +99,39 @@ def campaign_holdout(
     return lookup(by_lot.with_position("drawn").rows, sizes, "segment").select(
         PERSON, "segment", F.when(is_held_out, "control").otherwise("offer").alias("arm")
     )
+
+
+def campaign_lift(arms: DataFrame, campaign_sales: DataFrame) -> DataFrame:
+    """Per segment: people, buyers and spend per person in each arm, the ``lift`` in spend, and its standard error.
+
+    ``arms`` comes from :func:`campaign_holdout`, and ``campaign_sales`` has one row per order placed during
+    the campaign. People who bought nothing count with a spend of 0.
+    """
+    spent = campaign_sales.groupBy(PERSON).agg(money(F.sum("revenue")).cast("double").alias("spend"))
+    in_arm = {arm: F.col("arm") == arm for arm in ("offer", "control")}
+    spend = {arm: F.when(is_in, F.zeroifnull("spend")) for arm, is_in in in_arm.items()}
+    variance_of_lift = sum(F.try_divide(F.var_samp(values), F.count(values)) for values in spend.values())
+    return (
+        arms.join(spent, PERSON, "left")
+        .groupBy("segment")
+        .agg(
+            *(F.count_if(is_in).alias(f"{arm}_people") for arm, is_in in in_arm.items()),
+            *(F.count_if(is_in & F.col("spend").isNotNull()).alias(f"{arm}_buyers") for arm, is_in in in_arm.items()),
+            *(F.avg(values).alias(f"{arm}_spend") for arm, values in spend.items()),
+            (F.avg(spend["offer"]) - F.avg(spend["control"])).alias("lift"),
+            F.sqrt(variance_of_lift).alias("lift_std_error"),
+        )
+    )
+
+
+def run_campaign_lift(
+    spark: SparkSession, data_dir: str, launch: date = MIGRATION_START, campaign_days: int = 90, seed: int = 0
+) -> DataFrame:
+    """Draw the holdout as of a launch day, and compare what both arms spent afterwards.
+
+    If no offer was really sent, the lift is pure noise, and shows how large a real one must be to be seen.
+    """
+    orders = _order_values(Marketplace.from_parquet(spark, data_dir))
+    purchased_at, start = F.col(PURCHASED_AT), midnight(launch)
+    arms = campaign_holdout(rfm.segment_people(rfm.purchase_history(orders.where(purchased_at < start))), seed)
+    return campaign_lift(arms, orders.where((purchased_at >= start) & (purchased_at < start + days(campaign_days))))

@@ -26,7 +26,7 @@ def delivery_by_route(market: Marketplace) -> DataFrame:
 
     An order counts once on each route that any of its items took.
     """
-    timed = sales.delivered_orders(market).where(F.col("delivery_days").isNotNull() & F.col("delay_days").isNotNull())
+    timed = sales.delivered_orders(market, sales.DELAY_AND_DURATION_TIMES)
     origins = lookup(market.order_items, market.sellers, "seller_id").select("order_id", "seller_state").distinct()
     shipments = lookup(origins, sales.with_customer(timed, market), "order_id")
     # percentile keeps one counter per distinct value, and there are few whole days however busy a route is.
@@ -95,7 +95,7 @@ def delivery_stage_times(market: Marketplace) -> DataFrame:
         "handling": (APPROVED_AT, HANDED_OVER_AT),
         "transit": (HANDED_OVER_AT, DELIVERED_AT),
     }
-    orders = sales.delivered_orders(market).where(F.col(ESTIMATED_AT).isNotNull())
+    orders = sales.delivered_orders(market, [ESTIMATED_AT])
     for start, end in stages.values():
         orders = orders.where(F.col(start) <= F.col(end))
     return orders.groupBy(
@@ -117,7 +117,7 @@ def run_delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delivery_percentiles(market: Marketplace, accuracy: int = 10_000) -> DataFrame:
     """The median, 90th and 99th percentile of delivery hours per purchase month and state, from bounded sketches."""
     hours = hours_between(F.col(PURCHASED_AT), F.col(DELIVERED_AT))
-    timed = sales.delivered_orders(market).withColumn("hours", hours).where(F.col("hours").isNotNull())
+    timed = sales.delivered_orders(market, sales.DURATION_TIMES).withColumn("hours", hours)
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("hours", [percent / 100 for percent in percents], accuracy)
     return (
@@ -224,7 +224,7 @@ def run_open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_effect_by_category(market: Marketplace) -> DataFrame:
     """Mean scores of punctual and late orders in each category, their gap, and its standard error (Welch's)."""
-    timed = sales.delivered_orders(market).where(F.col("delay_days").isNotNull())
+    timed = sales.delivered_orders(market, sales.DELAY_TIMES)
     scored = sales.with_review_score(timed, market).where(F.col("review_score").isNotNull())
     categories = sales.with_category(market.order_items, market).select("order_id", "category").distinct()
     on_time = F.when(~sales.is_late(), F.col("review_score"))

@@ -70,9 +70,9 @@ def approx_unique_customers(sketches: DataFrame) -> DataFrame:
 
 def daily_revenue_trend(market: Marketplace) -> DataFrame:
     """Each category's revenue on every day since its first sale, with trailing 7-day, 28-day and all-time sums."""
-    orders = sales.delivered_orders(market).select("order_id", F.col(PURCHASED_AT).cast("date").alias("day"))
-    sold = lookup(sales.with_category(market.order_items, market), orders.where(F.col("day").isNotNull()), "order_id")
-    daily = materialize(sold.groupBy("category", "day").agg(money(F.sum("price")).alias("revenue")))
+    sold = sales.sales_per_order_and_category(market).where(F.col(PURCHASED_AT).isNotNull())
+    day = F.col(PURCHASED_AT).cast("date").alias("day")
+    daily = materialize(sold.groupBy("category", day).agg(money(F.sum("revenue")).alias("revenue")))
     series = fill_gaps(daily, ["category"], "day", daily.agg(F.max("day")).scalar(), ["revenue"])
 
     def since(first_row: int) -> Column:
@@ -93,6 +93,39 @@ def run_daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_revenue_trend(Marketplace.from_parquet(spark, data_dir))
 
 
+def revenue_bridge(market: Marketplace) -> DataFrame:
+    """Split each month's change in revenue into more orders, more units per order, and dearer units.
+
+    The comparison is with the previous month that had sales. The factors change one after another, in
+    that order, so the three parts add up to the change.
+    """
+    months = (
+        sales.sales_per_order(market, [PURCHASED_AT])
+        .groupBy(month_start(F.col(PURCHASED_AT)).alias("month"))
+        .agg(F.count("*").alias("orders"), F.sum("units").alias("units"), money(F.sum("revenue")).alias("revenue"))
+    )
+    # The window sees one row per calendar month.
+    compared = months.withColumn("previous", F.lag(F.struct("*")).over(Window.orderBy("month")))
+    revenue, previous_revenue = F.col("revenue"), F.col("previous.revenue")
+    with_new_orders = previous_revenue * ratio(F.col("orders"), F.col("previous.orders"))
+    with_new_units = previous_revenue * ratio(F.col("units"), F.col("previous.units"))
+    return compared.select(
+        month_label(F.col("month")).alias("month"),
+        "orders",
+        "units",
+        "revenue",
+        (revenue - previous_revenue).cast(MONEY).alias("revenue_change"),
+        (with_new_orders - previous_revenue).alias("from_orders"),
+        (with_new_units - with_new_orders).alias("from_basket_size"),
+        (revenue - with_new_units).alias("from_unit_price"),
+    )
+
+
+def run_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's growth by the number of orders, their size and the price per unit."""
+    return revenue_bridge(Marketplace.from_parquet(spark, data_dir))
+
+
 def installments_by_order_value(market: Marketplace) -> DataFrame:
     """Orders, value and mean installments per payment type, within each fifth of the orders by amount paid."""
     parts = materialize(payments_per_order_and_type(market.payments))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketloom.errors import RepeatedEdgesError
 from marketloom.functions.labels import bin_number, first_match
 from marketloom.functions.numbers import money, percent, ratio, round_half_even
-from marketloom.functions.times import whole_days_between
+from marketloom.functions.times import latest_time, whole_days_between
 from marketloom.marketplace import Marketplace
 from marketloom.operators.quantiles import QUINTILE_SHARES, exact_quantiles
 from marketloom.plans.sales import PERSON, PURCHASED_AT, customer_sales
@@ -52,7 +52,7 @@ def with_recency(people: DataFrame) -> DataFrame:
     are checkpointed here and the joins behind them run once.
     """
     people = materialize(people)
-    latest = materialize(people.agg(F.max("last_purchase"))).scalar()
+    latest = latest_time(people, "last_purchase")
     return people.withColumn("recency", whole_days_between(F.col("last_purchase"), latest) + 1)
 
 

@@ -7,6 +7,10 @@ order, or a row that is repeated many times, shrinks in the map tasks and weighs
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,11 @@ HANDED_OVER_AT = "order_delivered_carrier_date"
 DELIVERED_AT = "order_delivered_customer_date"
 ESTIMATED_AT = "order_estimated_delivery_date"
 
+# The times that an order needs to have a ``delay_days``, a ``delivery_days``, or both.
+DELAY_TIMES = (ESTIMATED_AT, DELIVERED_AT)
+DURATION_TIMES = (PURCHASED_AT, DELIVERED_AT)
+DELAY_AND_DURATION_TIMES = (PURCHASED_AT, *DELAY_TIMES)
+
 
 def is_delivered() -> Column:
     """Whether an order counts as sold. Case and white space matter."""
@@ -35,9 +44,9 @@ def is_late() -> Column:
     return F.col("delay_days") > 0
 
 
-def delivered_orders(market: Marketplace) -> DataFrame:
-    """The orders that count as sold, with or without items."""
-    return market.orders.where(is_delivered())
+def delivered_orders(market: Marketplace, known: Sequence[str] = ()) -> DataFrame:
+    """The orders that count as sold, with or without items, and that have all of the ``known`` times."""
+    return market.orders.where(reduce(and_, (F.col(time).isNotNull() for time in known), is_delivered()))
 
 
 def item_totals(items: DataFrame, *keys: str) -> DataFrame:
@@ -47,9 +56,9 @@ def item_totals(items: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def sales_per_order(market: Marketplace) -> DataFrame:
-    """One row per delivered order with items: the order's columns and its item totals."""
-    return delivered_orders(market).join(item_totals(market.order_items), "order_id")
+def sales_per_order(market: Marketplace, known: Sequence[str] = ()) -> DataFrame:
+    """One row per delivered order with items and with the ``known`` times: its columns and its item totals."""
+    return delivered_orders(market, known).join(item_totals(market.order_items), "order_id")
 
 
 def sales_per_order_and(market: Marketplace, key: str) -> DataFrame:
@@ -70,7 +79,7 @@ def customer_sales(market: Marketplace) -> DataFrame:
 
 def dated_customer_sales(market: Marketplace) -> DataFrame:
     """:func:`customer_sales` that have a purchase time."""
-    return customer_sales(market).where(F.col(PURCHASED_AT).isNotNull())
+    return with_customer(sales_per_order(market, [PURCHASED_AT]), market)
 
 
 def with_customer(orders: DataFrame, market: Marketplace, how: str = "inner") -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import money, ratio
-from marketloom.functions.times import days
+from marketloom.functions.times import days, month_label, month_start
 from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import lookup
 from marketloom.operators.ordered import OrderedGroups, with_rank
@@ -47,6 +47,37 @@ def run_seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return seller_scorecard(Marketplace.from_parquet(spark, data_dir))
 
 
+def seller_churn(market: Marketplace) -> DataFrame:
+    """Per month with sales: the sellers who sold, those who began or came back, and those who then fell silent.
+
+    A seller lapses if it sells nothing in the next calendar month. That is unknown for the latest month.
+    """
+    month, own_months = F.col("month"), Window.partitionBy("seller_id").orderBy("month")
+    # A seller has one row per month here, and the later window sees one row per month.
+    seller_months = (
+        sales.sales_per_order_and(market, "seller_id")
+        .where(F.col(PURCHASED_AT).isNotNull())
+        .groupBy("seller_id", month_start(F.col(PURCHASED_AT)).alias("month"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .withColumns({"previous": F.lag(month).over(own_months), "next": F.lead(month).over(own_months)})
+    )
+    lapses = ~F.col("next").eqNullSafe(F.add_months(month, 1))
+    is_settled = month < F.max(month).over(Window.partitionBy())
+    months = seller_months.groupBy(month).agg(
+        F.count("*").alias("active_sellers"),
+        F.count_if(F.col("previous").isNull()).alias("new_sellers"),
+        F.count_if(F.col("previous") < F.add_months(month, -1)).alias("returned_sellers"),
+        F.when(is_settled, F.count_if(lapses)).alias("lapsed_sellers"),
+        F.when(is_settled, money(F.sum(F.when(lapses, F.col("revenue"))))).alias("lapsed_revenue"),
+    )
+    return months.withColumn("month", month_label(month)).orderBy("month")
+
+
+def run_seller_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each month's active, new, returning and lapsing sellers."""
+    return seller_churn(Marketplace.from_parquet(spark, data_dir))
+
+
 def seller_track_record(market: Marketplace, window_days: int = 90) -> DataFrame:
     """For each order and seller, that seller's deliveries and late deliveries in the days before the purchase.
 

@@ -1,8 +1,8 @@
 WITH bands AS (
     -- A value lies above the interpolated edge of share p if more than p * (n - 1) values are below it.
     SELECT order_id,
-           greatest(1, ceil(5 * (rank() OVER (ORDER BY sum(payment_value)) - 1) / greatest(count(*) OVER () - 1, 1)))::INT
-               AS value_band
+           greatest(1, ceil(5 * (rank() OVER (ORDER BY sum(payment_value)) - 1)
+                            / greatest(count(*) OVER () - 1, 1)))::INT AS value_band
     FROM raw_payments
     GROUP BY order_id
     HAVING count(payment_value) > 0

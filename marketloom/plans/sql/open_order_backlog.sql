@@ -4,7 +4,8 @@ WITH spans AS (
            order_estimated_delivery_date::DATE AS due_on
     FROM orders
     WHERE order_purchase_timestamp IS NOT NULL
-      AND (order_delivered_customer_date IS NOT NULL OR order_status IN ('created', 'approved', 'processing', 'shipped'))
+      AND (order_delivered_customer_date IS NOT NULL
+           OR order_status IN ('created', 'approved', 'processing', 'shipped'))
 ), calendar AS (
     SELECT unnest(generate_series(min(placed_on), max(placed_on), INTERVAL 1 DAY))::DATE AS day FROM spans
 )

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.errors import MissingColumnsError, MissingInputError
-from marketloom.functions.csv_text import missing_as_null, without_zero_fraction
+from marketloom.functions.csv_text import missing_as_null, parse_number
 from marketloom.functions.times import parse_time
 from marketloom.runtime import concurrently
 from marketloom.schemas import CLEAN, EXTRACT, TIME
@@ -16,10 +15,13 @@ from marketloom.sources import files
 
 # Quotes inside a field are doubled, and backslashes and padding are plain text.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Unless it is given another, the reader takes NUL for an escape character and drops it from the text.
+_READING = {"enforceSchema": False, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headed CSV parts in place of the earlier one. Sorted rows stay in order of part name."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
 
 
@@ -28,8 +30,11 @@ def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> D
 
     A file whose fields may hold line breaks can only be read from its start, by one task. Switch
     ``line_breaks`` off for a huge single file that has none, and Spark splits it.
+
+    All records of one file must end like its header, in LF or in CRLF. In a CRLF file, Spark reads a
+    CRLF inside a field as LF.
     """
-    return spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST").csv(path)
+    return spark.read.options(**_DIALECT, **_READING, multiLine=line_breaks).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_breaks: bool = True) -> DataFrame:
@@ -41,19 +46,12 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_br
     text = read_csv_text(spark, path, line_breaks)
     if absent := [name for name in columns if name not in text.columns]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
-    values = text.select(*(missing_as_null(text[index]).alias(name) for index, name in enumerate(text.columns)))
-    return values.withColumns({name: _typed(name, kind) for name, kind in columns.items()})
-
-
-def _typed(name: str, kind: str) -> Column:
-    text = F.col(name)
-    if kind == "string":
-        return text
-    if kind == TIME:
-        return parse_time(name)
-    failure = F.raise_error(F.concat(F.lit(f"Invalid number in {name}: "), text))
-    number = F.when(text.contains("."), without_zero_fraction(text)).otherwise(text) if "int" in kind else text
-    return F.coalesce(number.try_cast(kind), F.when(text.isNotNull(), failure))
+    conversions = {
+        name: parse_time(name) if kind == TIME else parse_number(name, kind)
+        for name, kind in columns.items()
+        if kind != "string"
+    }
+    return text.withColumns({name: missing_as_null(name) for name in text.columns}).withColumns(conversions)
 
 
 def read_manifest(

@@ -53,7 +53,7 @@ def screen_review_files(files: DataFrame) -> Screened:
     written = records.where(F.col("record_number") > 0).hint("rebalance")
     fields = written.withColumn("fields", split_fields(F.col("record")))
     texts = fields.withColumns({name: unquote(F.get("fields", index)) for index, name in enumerate(REVIEW_COLUMNS)})
-    values = texts.withColumns({name: missing_as_null(F.col(name)) for name in REVIEW_COLUMNS})
+    values = texts.withColumns({name: missing_as_null(name) for name in REVIEW_COLUMNS})
     reason = first_match(
         [
             (F.size("fields") != len(REVIEW_COLUMNS), "wrong number of fields"),

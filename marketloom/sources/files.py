@@ -5,7 +5,11 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from marketloom.errors import OccupiedOutputError
+
 SUCCESS_MARKER = "_SUCCESS"
+# What a Spark write, finished or not, leaves in its folder: parts, partition folders, markers and hidden files.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,6 +29,15 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless ``folder`` is missing or holds Spark output only, so that a mistaken path costs nobody's files."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(location.suffix(f"/{_SPARK_OUTPUT}")) or ()):
+        raise OccupiedOutputError(f"{folder} holds files that no Spark job wrote, so it is not replaced")
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the files and folders directly inside ``folder``; none if it is missing."""
     file_system, location = locate(spark, folder)

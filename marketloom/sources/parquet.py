@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.runtime import concurrently
 from marketloom.schemas import EXTRACT, RAW, ddl
+from marketloom.sources import files
 
 DEFAULT_BYTES_PER_BATCH = 64 * 1024**3
 
 
+def raw_name(table: str) -> str:
+    """What a raw table or feed is called inside a data folder."""
+    return f"raw_{table}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str, further_columns: bool = False) -> DataFrame:
     """Read a raw table or feed with its declared columns, or with all that its files have."""
     reader = spark.read if further_columns else spark.read.schema(ddl(RAW[table]))
-    return reader.parquet(f"{data_dir}/raw_{table}.parquet")
+    return reader.parquet(f"{data_dir}/{raw_name(table)}")
 
 
 def read_extract(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -28,12 +34,13 @@ def stream_raw(
 ) -> DataFrame:
     """Follow the files of a raw table or feed as a stream, in batches of bounded size."""
     # A stream must name a folder or a pattern; the braces make a pattern that also matches a lone file.
-    pattern = f"{data_dir}/{{raw_{table}.parquet}}"
+    pattern = f"{data_dir}/{{{raw_name(table)}}}"
     return spark.readStream.schema(ddl(RAW[table])).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
 
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` at ``path`` in place of the earlier table, and return the stored table."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -10,7 +10,7 @@ _COMMENT = r"--[^\n]*+|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])++", re.DOTALL)
 _PREAMBLE = re.compile(rf"(?:{_COMMENT}|\s)*+", re.DOTALL)
-_HEADING = re.compile(r"^\s*--\s*(\w+):", re.MULTILINE)
+_HEADING = re.compile(rf"--[ \t]*(\w+):[^\n]*+|{_COMMENT}", re.DOTALL)
 
 
 def named_statements(script: str) -> dict[str, str]:
@@ -22,7 +22,7 @@ def named_statements(script: str) -> dict[str, str]:
     for piece in _STATEMENT.findall(script):
         start = _PREAMBLE.match(piece).end()
         if statement := piece[start:].strip():
-            headings = _HEADING.findall(piece[:start])
+            headings = [heading for heading in _HEADING.findall(piece[:start]) if heading]
             name = headings[-1] if headings else f"statement_{len(statements) + 1}"
             if name in statements:
                 raise ValueError(f"Two statements are named {name}")

@@ -34,10 +34,16 @@ class Warehouse(Protocol):
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """Parquet tables below ``location``, registered in a database of Spark's catalog."""
+    """Parquet tables below ``location``, registered in a database of Spark's catalog.
+
+    With ``order_buckets``, the tables that have an ``order_id`` are bucketed by it. The load then pays
+    one shuffle, and later sums and joins per order need none. A bucket cannot be split, so leave it
+    unset if a single order holds a large share of the rows.
+    """
 
     database: str
     location: str
+    order_buckets: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> CatalogWarehouse:
@@ -50,9 +56,14 @@ class CatalogWarehouse:
         return f"{self.database}@{self.location}"
 
     def replace(self, table: str, rows: DataFrame) -> None:
+        path = f"{self.location}/{table}"
+        files.require_replaceable(rows.sparkSession, path)
         self._create_database(rows.sparkSession)
-        writer = rows.write.format("parquet").mode("overwrite").option("path", f"{self.location}/{table}")
-        writer.saveAsTable(f"{self.database}.{table}")
+        writer = rows.write
+        if self.order_buckets and "order_id" in rows.columns:
+            by_order = rows.repartition(self.order_buckets, "order_id")
+            writer = by_order.write.bucketBy(self.order_buckets, "order_id").sortBy("order_id")
+        writer.saveAsTable(f"{self.database}.{table}", format="parquet", mode="overwrite", path=path)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         name, path = f"{self.database}.{table}", f"{self.location}/{table}"

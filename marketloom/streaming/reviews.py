@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from marketloom.functions.labels import delivery_bucket
 from marketloom.functions.numbers import ratio
 from marketloom.functions.times import month_label
+from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import stack
 from marketloom.plans import sales
-from marketloom.plans.cleaning import clean_orders, parse_timestamps, review_recency
+from marketloom.plans.cleaning import parse_timestamps, review_recency
 from marketloom.runtime import new_folder
 from marketloom.schemas import REVIEW_TIMES, TIME
 from marketloom.sources.batched_table import AppendTable, KeyedTable
@@ -103,7 +104,7 @@ def delay_vs_review_job(orders: DataFrame, reviews: DataFrame, folder: str) -> S
         month_label(F.col(sales.DELIVERED_AT)).alias("month"),
         delivery_bucket(F.col("delay_days")).alias("delivery_bucket"),
     )
-    timed = clean_orders(orders).where(sales.is_delivered() & F.col("delay_days").isNotNull())
+    timed = sales.delivered_orders(Marketplace.from_raw({"orders": orders}), sales.DELAY_TIMES)
     scores = parse_timestamps(reviews, REVIEW_TIMES).select(
         "order_id", F.struct(review_recency(), "review_score").alias("review")
     )

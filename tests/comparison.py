@@ -3,43 +3,60 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from marketloom.entry_points import over_cleaned_tables, sql_definitions
 from marketloom.schemas import RAW
+from marketloom.sources.parquet import raw_name
+
+Result = DataFrame | pa.Table
 
 
 def ask_duckdb(statement: str, data_dir: str) -> pa.Table:
     """Run a statement with the raw tables of a folder as views."""
     with duckdb.connect() as connection:
         for table in RAW:
-            connection.execute(f"CREATE VIEW raw_{table} AS FROM read_parquet('{data_dir}/raw_{table}.parquet')")
+            path = Path(data_dir, raw_name(table))
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW raw_{table} AS FROM read_parquet('{pattern}')")
         return connection.sql(statement).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, in their order. Arrow keeps wall-clock times clear of Python's own time zone."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+def ask_cleaned(statement: str, data_dir: str) -> pd.DataFrame:
+    """Run a statement that may use the cleaned views, and return its rows for checks in pandas."""
+    return ask_duckdb(over_cleaned_tables(statement), data_dir).to_pandas()
+
+
+def defined_result(job: str, data_dir: str) -> pa.Table:
+    """What a job's SQL definition says that it returns."""
+    return ask_duckdb(sql_definitions()[job], data_dir)
+
+
+def as_arrow(result: Result) -> pa.Table:
+    """A result in memory. Arrow keeps wall-clock times clear of Python's own time zone."""
+    return result if isinstance(result, pa.Table) else result.toArrow()
 
 
-def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows ordered by their exact values, nulls last, and only then by their doubles."""
+def rows_of(result: Result) -> list[tuple]:
+    """The rows as tuples, in their order."""
+    return list(zip(*(column.to_pylist() for column in as_arrow(result).columns), strict=True))
 
-    def order(row: tuple) -> list[tuple]:
-        return [(value is None, value) for _, value in sorted(zip(is_double, row, strict=True), key=lambda p: p[0])]
 
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    is_double = [pa.types.is_floating(field.type) for field in table.schema]
-    return sorted(rows_of(table), key=order)
+def sorted_rows(result: Result) -> list[tuple]:
+    """The rows ordered by their exact columns and only then by their doubles; nulls come last."""
+    table = as_arrow(result)
+    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return rows_of(table.sort_by([(field.name, "ascending") for field in exact_first]))
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: Result, expected: Result) -> None:
     """Names, types and rows must agree, in any row order; doubles may differ in their last digits."""
-    found = actual.toArrow()
-    wanted = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    found, wanted = as_arrow(actual), as_arrow(expected)
     assert _columns(found) == _columns(wanted)
     assert found.num_rows == wanted.num_rows
     for found_row, wanted_row in zip(sorted_rows(found), sorted_rows(wanted), strict=True):

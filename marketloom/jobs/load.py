@@ -24,11 +24,11 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: War
 def verify_load(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Per table: the rows sent, the rows found in the warehouse, whether they match, and the stored time columns."""
 
-    def inspect(stored: DataFrame) -> DataFrame:
-        time_columns = sum(kind.startswith("timestamp") for _, kind in stored.dtypes)
-        return stored.agg(F.count("*").alias("rows_stored"), F.lit(time_columns).alias("n_time_columns"))
+    def inspect(name: str) -> DataFrame:
+        time_columns = sum(kind.startswith("timestamp") for _, kind in warehouse.read(spark, name).dtypes)
+        return warehouse.count(spark, name).withColumn("n_time_columns", F.lit(time_columns))
 
-    found = profiling.per_table({name: warehouse.read(spark, name) for name in tables}, inspect)
+    found = profiling.by_table(concurrently(spark, inspect, tables))
     matches = F.col("rows_sent") == F.col("rows_stored")
     counts = profiling.row_counts(tables, "rows_sent").join(found, "table_name")
     # Counted now, so that the verdict describes this load and not a later one.

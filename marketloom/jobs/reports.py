@@ -45,6 +45,8 @@ CHART_COLUMNS = {
     },
 }
 
+_STORED_ORDER = ("_metadata.file_name", "_metadata.row_index")
+
 
 class SegmentExports(NamedTuple):
     """The exports of :func:`export_segments`, as read back."""
@@ -70,7 +72,7 @@ def answer_questions(
     """Run a SQL script, by default the standing questions, on stored ``tables`` and store each answer in its order."""
     session = sql_session(spark, warehouse, tables)
     answers = replace_tables(session, run_script(session, script or business_questions()), output_dir)
-    return {name: spark.read.schema(rows.schema).parquet(f"{output_dir}/{name}") for name, rows in answers.items()}
+    return _in_stored_order(spark, answers, output_dir)
 
 
 def write_chart_datasets(
@@ -83,13 +85,22 @@ def write_chart_datasets(
 ) -> dict[str, DataFrame]:
     """Store one dataset per chart, in drawing order, in place of the earlier ones."""
     market = Marketplace.from_warehouse(spark, warehouse)
+    cells = materialize(charts.revenue_cells(market))
     datasets = {
-        "monthly_revenue": charts.monthly_revenue_chart(market, first_month, last_month),
-        "top_categories": charts.top_categories_chart(market, leaders),
-        "top_states": charts.top_states_chart(market, leaders),
+        "monthly_revenue": charts.monthly_revenue_chart(cells, first_month, last_month),
+        "top_categories": charts.top_categories_chart(cells.dropna(subset="category"), leaders),
+        "top_states": charts.top_states_chart(cells.where("has_customer"), leaders),
         "delay_vs_review": charts.delay_review_chart(market),
     }
-    return replace_tables(spark, datasets, output_dir)
+    return _in_stored_order(spark, replace_tables(spark, datasets, output_dir), output_dir)
+
+
+def _in_stored_order(spark: SparkSession, stored: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Spark reads the files of a table largest first, so a sorted result needs sorting again."""
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}").orderBy(*_STORED_ORDER)
+        for name, rows in stored.items()
+    }
 
 
 def export_segments(spark: SparkSession, market: Marketplace, output_dir: str) -> SegmentExports:
@@ -115,7 +126,7 @@ def overview(stored: Mapping[str, DataFrame], name_column: str, columns: Mapping
     rows = stack(
         stored[name].select(
             F.lit(name).alias(name_column),
-            F.struct("_metadata.file_name", "_metadata.row_index").alias("position"),
+            F.struct(*_STORED_ORDER).alias("position"),
             *(F.col(source).alias(target) for target, source in sources.items()),
         )
         for name, sources in columns.items()

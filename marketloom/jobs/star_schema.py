@@ -46,8 +46,8 @@ def build_star(market: Marketplace) -> dict[str, DataFrame]:
     )
     dates = _with_calendar(orders.select("date_key", "purchase_date").dropna().distinct())
 
-    facts = lookup(market.order_items, lookup(orders, customers, "customer_id", "left"), "order_id")
-    facts = lookup(lookup(facts, products, "product_id", "left"), sellers, "seller_id", "left").select(
+    items = lookup(lookup(market.order_items, products, "product_id", "left"), sellers, "seller_id", "left")
+    facts = lookup(items, lookup(orders, customers, "customer_id", "left"), "order_id").select(
         "order_id",
         "order_item_id",
         "order_status",

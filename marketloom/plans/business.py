@@ -67,16 +67,16 @@ def run_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_growth(Marketplace.from_parquet(spark, data_dir))
 
 
-def leading_categories(market: Marketplace, n: int = LEADERS) -> DataFrame:
+def leading_categories(order_lines: DataFrame, n: int = LEADERS) -> DataFrame:
     """The ``n`` best categories in order, with ``orders``, exact ``revenue`` and all categories' ``grand_total``."""
-    categories = _orders_and_revenue(sales.sales_per_order_and_category(market), "category")
-    return top_with_total(categories, "category", "revenue", n)
+    return top_with_total(_orders_and_revenue(order_lines, "category"), "category", "revenue", n)
 
 
 def top_categories(market: Marketplace, n: int = LEADERS) -> DataFrame:
     """The categories with most revenue and their share of all revenue. An order counts in each of its categories."""
     share = rounded_ratio(100 * F.col("revenue"), F.col("grand_total"), 1)
-    return leading_categories(market, n).select("category", "orders", _revenue(), share.alias("revenue_share_pct"))
+    leaders = leading_categories(sales.sales_per_order_and_category(market), n)
+    return leaders.select("category", "orders", _revenue(), share.alias("revenue_share_pct"))
 
 
 def run_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,8 @@ def category_concentration(market: Marketplace, n: int = LEADERS) -> DataFrame:
     revenue = F.col("revenue")
     # The window sees the n leaders only.
     so_far = Window.orderBy(*largest_first("revenue", "category")).rowsBetween(Window.unboundedPreceding, 0)
-    leaders = leading_categories(market, n).withColumn("held", F.when(revenue.isNotNull(), F.sum(revenue).over(so_far)))
+    held = F.when(revenue.isNotNull(), F.sum(revenue).over(so_far))
+    leaders = leading_categories(sales.sales_per_order_and_category(market), n).withColumn("held", held)
     return leaders.orderBy(*largest_first("revenue", "category")).select(
         "category",
         rounded_ratio(revenue, F.col("orders"), 2).alias("revenue_per_order"),
@@ -102,11 +103,15 @@ def run_category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_concentration(Marketplace.from_parquet(spark, data_dir))
 
 
+def leading_states(order_sales: DataFrame, n: int = LEADERS) -> DataFrame:
+    """The ``n`` best customer states in order, with ``orders`` and exact ``revenue``."""
+    states = _orders_and_revenue(order_sales, "customer_state")
+    return states.orderBy(*largest_first("revenue", "customer_state")).limit(n)
+
+
 def top_states(market: Marketplace, n: int = LEADERS) -> DataFrame:
     """The customer states with most revenue. States are exact text, and null is a state of its own."""
-    states = _orders_and_revenue(sales.customer_sales(market), "customer_state")
-    leaders = states.orderBy(*largest_first("revenue", "customer_state")).limit(n)
-    return leaders.select("customer_state", "orders", _revenue())
+    return leading_states(sales.customer_sales(market), n).select("customer_state", "orders", _revenue())
 
 
 def run_top_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,6 @@ MIGRATION_START = date(2018, 3, 1)
 NEW_CUSTOMER = "New"
 
 
-def main_categories(market: Marketplace, items: DataFrame) -> DataFrame:
-    """Each order with the ``category`` of its dearest item among ``items``; null if that product is unknown."""
-    dearest = first_per_key(items, ["order_id"], [F.col("price").desc_nulls_last(), "order_item_id"])
-    return sales.with_category(dearest, market, "left").select("order_id", "category")
-
-
 def winback_targets(market: Marketplace) -> DataFrame:
     """The 'High-Value At Risk' people by spend, each with their only order: what it was and how it went."""
     order_columns = ["order_id", "customer_state", "delay_days"]
@@ -35,8 +29,9 @@ def winback_targets(market: Marketplace) -> DataFrame:
     at_risk = rfm.segment_people(rfm.purchase_history(orders)).where(F.col("segment") == rfm.HIGH_VALUE_AT_RISK)
     by_spend = OrderedGroups.of(at_risk.select(PERSON, "monetary", "recency"), [], [F.desc("monetary"), PERSON])
     targets = lookup(orders.select(PERSON, *order_columns), by_spend.with_position("priority").rows, PERSON)
-    described = targets.join(main_categories(market, market.order_items), "order_id", "left")
-    return rfm.published(sales.with_review_score(described, market, "left")).select(
+    dearest_items = first_per_key(market.order_items, ["order_id"], [F.col("price").desc_nulls_last(), "order_item_id"])
+    reviewed = sales.with_review_score(targets.join(dearest_items, "order_id"), market, "left")
+    return rfm.published(sales.with_category(reviewed, market, "left")).select(
         PERSON,
         "priority",
         "monetary",

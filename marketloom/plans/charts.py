@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import percent, ratio, round_half_even
-from marketloom.functions.times import midnight
+from marketloom.functions.times import midnight, month_start
 from marketloom.marketplace import Marketplace
+from marketloom.operators.combine import lookup
 from marketloom.plans import business, rfm, sales
+from marketloom.schemas import TIME
 
 # The months that the trend chart shows by default; those before and after are incomplete.
 FIRST_MONTH = "2017-01"
@@ -28,22 +30,39 @@ def purchased_within(first_month: str, last_month: str) -> Column:
     return (purchased_at >= midnight(date.fromisoformat(f"{first_month}-01"))) & (purchased_at < midnight(after_last))
 
 
+def revenue_cells(market: Marketplace) -> DataFrame:
+    """Revenue by month, state and category: a short table from which all three revenue charts can be drawn.
+
+    The purchase time is the start of its month. Sales of unknown products have a null ``category``, and
+    ``has_customer`` tells a missing customer row from a missing state.
+    """
+    orders = sales.with_customer(sales.delivered_orders(market), market, "left").select(
+        "order_id",
+        month_start(F.col(sales.PURCHASED_AT)).cast(TIME).alias(sales.PURCHASED_AT),
+        "customer_state",
+        F.col(sales.PERSON).isNotNull().alias("has_customer"),
+    )
+    lines = sales.item_totals(sales.with_category(market.order_items, market, "left"), "category")
+    cells = lookup(lines, orders, "order_id").groupBy(sales.PURCHASED_AT, "customer_state", "has_customer", "category")
+    return cells.agg(F.sum("revenue").alias("revenue"))
+
+
 def monthly_revenue_chart(
-    market: Marketplace, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH, digits: int | None = 0
+    sold: DataFrame, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH, digits: int | None = 0
 ) -> DataFrame:
-    """Revenue of the months with sales in an inclusive range."""
-    months = business.revenue_by_month(sales.sales_per_order(market).where(purchased_within(first_month, last_month)))
+    """Revenue of the months with sales in an inclusive range, from rows with a purchase time and ``revenue``."""
+    months = business.revenue_by_month(sold.where(purchased_within(first_month, last_month)))
     return months.select("month", round_half_even(F.col("revenue"), digits).alias("revenue")).orderBy("month")
 
 
 def run_report_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the data of the revenue trend chart."""
-    return monthly_revenue_chart(Marketplace.from_parquet(spark, data_dir))
+    return monthly_revenue_chart(sales.sales_per_order(Marketplace.from_parquet(spark, data_dir)))
 
 
-def top_categories_chart(market: Marketplace, n: int = business.LEADERS, digits: int | None = 1) -> DataFrame:
-    """Revenue of the leading categories, and their share of all revenue."""
-    return business.leading_categories(market, n).select(
+def top_categories_chart(sold: DataFrame, n: int = business.LEADERS, digits: int | None = 1) -> DataFrame:
+    """Revenue of the leading categories and their share of all, from rows with ``category`` and ``revenue``."""
+    return business.leading_categories(sold, n).select(
         "category",
         round_half_even(F.col("revenue"), digits).alias("revenue"),
         round_half_even(percent(F.col("revenue"), F.col("grand_total")), digits).alias("share_pct"),
@@ -52,19 +71,19 @@ def top_categories_chart(market: Marketplace, n: int = business.LEADERS, digits:
 
 def run_report_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the data of the category chart."""
-    return top_categories_chart(Marketplace.from_parquet(spark, data_dir))
+    return top_categories_chart(sales.sales_per_order_and_category(Marketplace.from_parquet(spark, data_dir)))
 
 
-def top_states_chart(market: Marketplace, n: int = business.LEADERS, digits: int | None = 0) -> DataFrame:
-    """Revenue of the leading customer states."""
-    return business.top_states(market, n).select(
+def top_states_chart(sold: DataFrame, n: int = business.LEADERS, digits: int | None = 0) -> DataFrame:
+    """Revenue of the leading states, from rows with ``customer_state`` and ``revenue``."""
+    return business.leading_states(sold, n).select(
         F.col("customer_state").alias("state"), round_half_even(F.col("revenue"), digits).alias("revenue")
     )
 
 
 def run_report_top_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the data of the state chart."""
-    return top_states_chart(Marketplace.from_parquet(spark, data_dir))
+    return top_states_chart(sales.customer_sales(Marketplace.from_parquet(spark, data_dir)))
 
 
 def delay_review_chart(market: Marketplace, digits: int | None = 2) -> DataFrame:

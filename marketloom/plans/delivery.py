@@ -137,10 +137,10 @@ def run_approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataF
 
 def slow_transit_by_state(market: Marketplace, share: float) -> DataFrame:
     """Per customer state, the shortest time from handover to delivery that ``share`` of its deliveries kept."""
-    transits = sales.delivered_orders(market).withColumn(
+    transits = sales.delivered_orders(market, [HANDED_OVER_AT, DELIVERED_AT]).withColumn(
         "seconds", seconds_between(F.col(HANDED_OVER_AT), F.col(DELIVERED_AT))
     )
-    known = sales.with_customer(transits, market).where((F.col("seconds") >= 0) & F.col("customer_state").isNotNull())
+    known = sales.with_customer(transits.where(F.col("seconds") >= 0), market)
     slow = exact_quantiles(known, ["customer_state"], "seconds", [share], band_width=SECONDS_PER_DAY, interpolate=False)
     return slow.select("customer_state", F.make_dt_interval(secs=F.col("quantiles")[0]).alias("slow_transit"))
 

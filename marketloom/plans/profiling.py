@@ -21,9 +21,14 @@ PREVIEW_ROWS = 2
 SKETCH_PRECISION = 14
 
 
+def by_table(results: Tables) -> DataFrame:
+    """Stack one result per table behind a ``table_name`` column."""
+    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
+
+
 def per_table(tables: Tables, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``measure`` to every table and stack the results behind a ``table_name`` column."""
-    return stack(measure(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    """Apply ``measure`` to every table and stack the results."""
+    return by_table({name: measure(rows) for name, rows in tables.items()})
 
 
 def _per_column(rows: DataFrame, measures: Callable[[Column, str], Sequence[Column]]) -> Column:

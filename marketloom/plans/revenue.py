@@ -128,12 +128,14 @@ def run_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def installments_by_order_value(market: Marketplace) -> DataFrame:
     """Orders, value and mean installments per payment type, within each fifth of the orders by amount paid."""
-    parts = materialize(payments_per_order_and_type(market.payments))
-    values = parts.groupBy("order_id").agg(F.sum("paid").alias("value")).where(F.col("value").isNotNull())
-    quintiles = exact_quantiles(values, [], "value", QUINTILE_SHARES, band_width=1000).first()
+    # An order has one row per payment type here, however many payments it has.
+    by_order = Window.partitionBy("order_id")
+    of_order = {"value": F.sum("paid").over(by_order), "part": F.row_number().over(by_order.orderBy("payment_type"))}
+    parts = materialize(payments_per_order_and_type(market.payments).withColumns(of_order))
+    quintiles = exact_quantiles(parts.where(F.col("part") == 1), [], "value", QUINTILE_SHARES, band_width=1000).first()
     band = bin_number(F.col("value"), quintiles.quantiles if quintiles else [])
     return (
-        lookup(parts, values, "order_id")
+        parts.where(F.col("value").isNotNull())
         .groupBy(band.alias("value_band"), "payment_type")
         .agg(
             F.count("*").alias("orders"),

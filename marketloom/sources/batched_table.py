@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.functions.sql_text import quoted
 from marketloom.operators.combine import lookup
 from marketloom.operators.leaders import first_per_key
 from marketloom.schemas import ddl
@@ -29,11 +30,6 @@ _FOLDER_NAME = re.compile(rf"(\d+)-({_CHANGES}|{_SNAPSHOT})")
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def newest_batch_wins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge rule: a key's row replaces the one from any earlier batch."""
-    return first_per_key(rows, keys, [F.desc(BATCH)])
-
-
 def greatest_wins(version: Column) -> Merge:
     """Merge rule: the row with the greatest ``version`` stays, in whatever batch it came."""
     return lambda rows, keys: first_per_key(rows, keys, [version.desc()])
@@ -62,7 +58,7 @@ class AppendTable:
 
     def _complete_folders(self, before: float = math.inf) -> Iterator[tuple[int, str]]:
         """Number and kind of each complete folder, newest first."""
-        for name in reversed(files.entry_names(self.spark, self.path)):
+        for name in files.names_descending(self.spark, self.path):
             parts = _FOLDER_NAME.fullmatch(name)
             if parts and int(parts[1]) < before and files.is_complete(self.spark, f"{self.path}/{name}"):
                 yield int(parts[1]), parts[2]
@@ -71,7 +67,8 @@ class AppendTable:
         return f"{self.path}/{batch:012d}-{kind}"
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
+        columns = self.columns.items()
+        return rows.selectExpr(*(f"cast({quoted(name)} AS {kind}) {quoted(name)}" for name, kind in columns))
 
     def _stamped(self, batch: int, rows: DataFrame) -> DataFrame:
         return self._conformed(rows).withColumn(BATCH, F.lit(batch).cast("bigint"))
@@ -90,14 +87,14 @@ class KeyedTable(AppendTable):
 
     A batch costs its own size, not the table's: it is stored as it is, and readers merge the recent
     batches into the last snapshot. The first batch, and then every ``snapshot_every``-th, writes a
-    new snapshot instead. Folders older than the last snapshot are no longer read, and are left to
-    the storage's retention rule.
+    new snapshot instead. Nothing is ever deleted here; :meth:`obsolete_folders` tells what may be.
 
     ``merge`` reduces rows to at most one per key, and must not care how they were cut into batches.
+    Without it, a batch must hold each key once, and its rows replace the earlier ones.
     """
 
     keys: Sequence[str]
-    merge: Merge = newest_batch_wins
+    merge: Merge | None = None
     snapshot_every: int = 16
 
     def commit(self, batch: int, rows: DataFrame) -> None:
@@ -105,10 +102,11 @@ class KeyedTable(AppendTable):
         folders = self._current_folders()
         if folders and batch <= folders[0][0]:
             return
-        if 0 < len(folders) < self.snapshot_every:
-            self._write(batch, _CHANGES, self._merged(self._stamped(batch, rows)))
+        arrived = self._stamped(batch, rows)
+        if len(folders) >= self.snapshot_every:
+            self._write(batch, _SNAPSHOT, self._merged(self._scan(folders).unionByName(arrived)))
         else:
-            self._write(batch, _SNAPSHOT, self._merged(self._scan(folders).unionByName(self._stamped(batch, rows))))
+            self._write(batch, _CHANGES if folders else _SNAPSHOT, self._merged(arrived) if self.merge else arrived)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make ``rows``, which hold each key once, the whole table, unless the batch has been taken before."""
@@ -136,8 +134,14 @@ class KeyedTable(AppendTable):
         stored = self._scan(self._current_folders(before=batch))
         return self._merged(lookup(stored, wanted.select(*self.keys), self.keys, "semi", match_nulls=True))
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last batch will use again."""
+        needed = self._current_folders(before=self.last_batch())
+        return [self._folder(*folder) for folder in self._complete_folders(before=needed[-1][0])] if needed else []
+
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self._conformed(self.merge(rows, self.keys))
+        merged = self.merge(rows, self.keys) if self.merge else first_per_key(rows, self.keys, [F.desc(BATCH)])
+        return self._conformed(merged)
 
     def _current_folders(self, before: float = math.inf) -> list[tuple[int, str]]:
         """The folders from the newest back to the last snapshot."""

@@ -37,9 +37,9 @@ def screen_order_updates(updates: DataFrame) -> Screened:
     return Screened(updates.where(reason.isNull()), updates.withColumn("reason", reason).dropna(subset="reason"))
 
 
-def read_review_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_review_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """Review CSV files in a folder as a feed of ``file_name`` and ``csv_text``."""
-    whole_files = spark.read.text(folder, wholetext=True)
+    whole_files = (spark.readStream if as_stream else spark.read).text(folder, wholetext=True)
     return whole_files.select("_metadata.file_name", F.col("value").alias("csv_text"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -38,12 +40,11 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise OccupiedOutputError(f"{folder} holds files that no Spark job wrote, so it is not replaced")
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the files and folders directly inside ``folder``; none if it is missing."""
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside ``folder``, last first; none if it is missing. Each is fetched only when asked for."""
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Unlike a plain listing, the matches of a pattern come sorted.
+    return (entry.getPath().getName() for entry in reversed(file_system.globStatus(location.suffix("/*"))))
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

@@ -9,6 +9,7 @@ from typing import Protocol
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
 from marketloom.runtime import new_folder
@@ -31,6 +32,9 @@ class Warehouse(Protocol):
     def holds(self, spark: SparkSession, table: str) -> bool:
         """Whether the table is there to be read."""
 
+    def count(self, spark: SparkSession, table: str) -> DataFrame:
+        """One row with the table's ``rows_stored``, counted where it lies."""
+
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
@@ -78,6 +82,9 @@ class CatalogWarehouse:
     def holds(self, spark: SparkSession, table: str) -> bool:
         return files.is_complete(spark, f"{self.location}/{table}")
 
+    def count(self, spark: SparkSession, table: str) -> DataFrame:
+        return self.read(spark, table).agg(F.count("*").alias("rows_stored"))
+
     def _create_database(self, spark: SparkSession) -> None:
         statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location"
         spark.sql(statement, args={"name": self.database, "location": self.location})
@@ -116,6 +123,10 @@ class JdbcWarehouse:
             return False
         return True
 
+    def count(self, spark: SparkSession, table: str) -> DataFrame:
+        counted = self.query(spark, f"SELECT COUNT(*) AS n FROM {table}")
+        return counted.select(counted[0].cast("bigint").alias("rows_stored"))
+
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         """Have the database itself answer a statement in its own dialect."""
         return spark.read.format("jdbc").options(**self._with_connection({"query": statement})).load()

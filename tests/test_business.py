@@ -43,7 +43,7 @@ def test_growth_is_against_the_previous_month_with_sales(months_with_a_gap):
 
 
 def test_the_trend_chart_includes_both_ends_and_rounds_half_to_even(months_with_a_gap):
-    chart = charts.monthly_revenue_chart(months_with_a_gap, "2018-03", "2018-05")
+    chart = charts.monthly_revenue_chart(sales.sales_per_order(months_with_a_gap), "2018-03", "2018-05")
     assert rows_of(chart) == [("2018-03", 150.0), ("2018-04", 0.0), ("2018-05", 10.0)]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom import Marketplace
 from marketloom.jobs.load import store_cleaned
 from marketloom.operators.combine import lookup
-from marketloom.plans import business, charts, cleaning, delivery
+from marketloom.plans import business, charts, cleaning, delivery, sales
 from marketloom.sources.warehouse import CatalogWarehouse
 
 
@@ -53,7 +53,7 @@ def test_no_growing_table_is_forced_into_a_broadcast(spark, small_dir, plan_of,
 def test_a_bucketed_warehouse_joins_orders_without_a_shuffle(spark, tmp_path, small_dir, plan_of):
     bucketed = CatalogWarehouse("bucketed", str(tmp_path), order_buckets=3)
     market = Marketplace.from_warehouse(spark, store_cleaned(spark, small_dir, ("orders", "order_items"), bucketed))
-    plan = plan_of(charts.monthly_revenue_chart(market))
+    plan = plan_of(charts.monthly_revenue_chart(sales.sales_per_order(market)))
     assert "hashpartitioning(order_id" not in plan
     assert "GreaterThanOrEqual(order_purchase_timestamp,2017-01-01" in plan
 

@@ -160,6 +160,7 @@ def test_a_keyed_table_is_right_before_and_after_each_snapshot(spark, tmp_path):
         for key, version in zip(keys, versions, strict=True):
             expected[key] = max(version, expected.get(key, 0))
         assert sorted(rows_of(table.read()), key=str) == sorted(expected.items(), key=str)
+        assert len(table.obsolete_folders()) == (3 if batch == 4 else 0)
 
 
 def test_a_failed_batch_leaves_the_last_good_table_and_can_be_sent_again(spark, tmp_path):

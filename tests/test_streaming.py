@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from marketloom.entry_points import entry_points
+from marketloom.sources.feeds import read_review_folder
 from marketloom.sources.parquet import read_raw, stream_raw
 from marketloom.streaming import order_changes, reviews
 from tests.comparison import ask_duckdb, assert_same_table, defined_result, rows_of
@@ -56,6 +57,16 @@ def test_a_late_update_is_set_aside_once_although_it_is_sent_again(spark, tmp_pa
     assert_same_table(set_aside.read(), ask_duckdb(late, awkward_dir))
 
 
+def test_real_csv_files_are_ingested_once(spark, tmp_path, small_dir):
+    (tmp_path / "inbox").mkdir()
+    for file in read_tables(small_dir)["review_files"]:
+        (tmp_path / "inbox" / file["file_name"]).write_bytes(file["csv_text"].encode())
+        arriving = read_review_folder(spark, f"{tmp_path}/inbox", as_stream=True)
+        reviews.review_files_job(arriving, f"{tmp_path}/out").catch_up()
+    intake = reviews.ReviewIntake.at(spark, f"{tmp_path}/out")
+    assert_same_table(intake.reviews.read(), defined_result("review_csv_scan", small_dir))
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     add_file(tmp_path, "reviews", [review("A", 5, "2018-02-02", "newer")])
     job = reviews.latest_review_job(stream_raw(spark, str(tmp_path), "reviews"), f"{tmp_path}/out")

@@ -39,9 +39,11 @@ FROM steps
 ORDER BY month NULLS LAST;
 
 -- Q3: Which ten categories earn most, and what share of everything is that?
-WITH order_lines AS (
-    SELECT order_id, product_category_name_english AS category, sum(price) AS amount
-    FROM order_items JOIN products USING (product_id)
+WITH order_products AS (
+    SELECT order_id, product_id, sum(price) AS amount FROM order_items GROUP BY ALL
+), order_lines AS (
+    SELECT order_id, product_category_name_english AS category, sum(amount) AS amount
+    FROM order_products JOIN products USING (product_id)
     GROUP BY ALL
 ), categories AS (
     SELECT category, count(*) AS orders, sum(amount) AS amount

@@ -15,6 +15,7 @@ from marketloom.errors import IntegrityError
 from marketloom.functions.times import month_label
 from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import lookup, stack
+from marketloom.operators.salting import salted_lookup
 from marketloom.plans.sales import PERSON, PURCHASED_AT
 from marketloom.runtime import new_folder
 from marketloom.sources.parquet import replace_tables
@@ -46,8 +47,9 @@ def build_star(market: Marketplace) -> dict[str, DataFrame]:
     )
     dates = _with_calendar(orders.select("date_key", "purchase_date").dropna().distinct())
 
-    items = lookup(lookup(market.order_items, products, "product_id", "left"), sellers, "seller_id", "left")
-    facts = lookup(items, lookup(orders, customers, "customer_id", "left"), "order_id").select(
+    items = market.order_items
+    matched = salted_lookup(salted_lookup(items, products, "product_id", "left"), sellers, "seller_id", "left", items)
+    facts = salted_lookup(matched, lookup(orders, customers, "customer_id", "left"), "order_id", origin=items).select(
         "order_id",
         "order_item_id",
         "order_status",
@@ -103,7 +105,7 @@ def flatten_star(star: Mapping[str, DataFrame]) -> DataFrame:
     """Every fact with all attributes of its members."""
     rows = star[FACTS]
     for name, key in DIMENSION_KEYS.items():
-        rows = lookup(rows, star[name], key)
+        rows = salted_lookup(rows, star[name], key, origin=star[FACTS])
     return rows
 
 

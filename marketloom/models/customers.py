@@ -35,7 +35,7 @@ def described_orders(market: Marketplace) -> DataFrame:
     """Dated customer sales with ``units``, ``revenue`` and the ``category`` of the first item with a known product."""
     position = F.when(F.col("category").isNotNull(), F.col("order_item_id"))
     contents = (
-        sales.with_category(market.order_items, market, "left")
+        sales.categorised_items(market, "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("units"),

@@ -19,6 +19,7 @@ from marketloom.marketplace import Marketplace
 from marketloom.models.backtest import probability_quality, publish_backtest
 from marketloom.models.linear import LinearModel, Recipe, fit
 from marketloom.operators.combine import lookup
+from marketloom.operators.salting import salted_lookup
 from marketloom.plans import sales
 from marketloom.plans.delivery import seller_to_customer_km, with_position
 from marketloom.plans.sales import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
@@ -38,7 +39,7 @@ DURATION = replace(LATENESS, label="log_days", family="gaussian")
 def purchase_features(orders: DataFrame, market: Marketplace) -> DataFrame:
     """Add what is known at purchase to cleaned orders. An order goes by the seller of its first item."""
     contents = (
-        lookup(market.order_items, market.product_details, "product_id", "left")
+        salted_lookup(market.order_items, market.product_details, "product_id", "left")
         .groupBy("order_id")
         .agg(
             F.min_by("seller_id", "order_item_id").alias("seller_id"),

@@ -35,7 +35,7 @@ def next_category_offers(market: Marketplace, cutoff: date = CUTOFF, offers: int
     """The best ``offers`` categories, by ``position``, for everyone who bought a known product before the cut-off."""
     past = sales.delivered_orders(market).where(F.col(PURCHASED_AT) < midnight(cutoff))
     categories = (
-        sales.with_category(market.order_items, market)
+        sales.categorised_items(market)
         .groupBy("order_id", "category")
         .agg(F.min("order_item_id").alias("first_item"))
     )

@@ -70,7 +70,7 @@ def adjusted_seller_ratings(market: Marketplace, penalty: float = RATING_PENALTY
 
     An order gives one observation to each seller and category among its items.
     """
-    lines = sales.with_category(market.order_items, market).select("order_id", "seller_id", "category").distinct()
+    lines = sales.categorised_items(market).select("order_id", "seller_id", "category").distinct()
     cells = (
         lookup(lines, _scored(sales.delivered_orders(market), market), "order_id")
         .groupBy(F.col("seller_id").alias("member"), F.col("category").alias("group"))

@@ -13,6 +13,7 @@ from marketloom.functions.numbers import money
 from marketloom.functions.times import seconds_between
 from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import lookup, stack
+from marketloom.operators.salting import salted_lookup
 from marketloom.plans import charts, sales
 from marketloom.plans.profiling import per_table
 from marketloom.plans.sales import APPROVED_AT, DELIVERED_AT, ESTIMATED_AT, HANDED_OVER_AT, PURCHASED_AT
@@ -186,10 +187,13 @@ def revenue_reconciliation(
         "sellers": F.col("has_seller"),
         "monthly_chart": F.col("in_chart"),
     }
-    orders = _flag_known(sales.delivered_orders(market), market.customers, "customer_id", "has_customer")
+    customers = _flagged(market.customers, "customer_id", "has_customer")
+    orders = lookup(sales.delivered_orders(market), customers, "customer_id", "left")
     orders = orders.withColumn("in_chart", charts.purchased_within(first_month, last_month))
-    items = _flag_known(market.order_items, market.product_details, "product_id", "has_product")
-    items = _flag_known(items, market.sellers, "seller_id", "has_seller")
+    items = market.order_items
+    for members, party in ((market.product_details, "product"), (market.sellers, "seller")):
+        known = _flagged(members, f"{party}_id", f"has_{party}")
+        items = salted_lookup(items, known, f"{party}_id", "left", origin=market.order_items)
     sold = lookup(sales.item_totals(items, "has_product", "has_seller"), orders, "order_id")
 
     def split(report: str, condition: Column) -> Column:
@@ -206,8 +210,8 @@ def revenue_reconciliation(
     return sold.agg(reports.alias("reports")).select(F.inline("reports"))
 
 
-def _flag_known(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
-    return lookup(rows, members.select(key, F.lit(True).alias(flag)), key, "left")
+def _flagged(members: DataFrame, key: str, flag: str) -> DataFrame:
+    return members.select(key, F.lit(True).alias(flag))
 
 
 def run_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def winback_targets(market: Marketplace) -> DataFrame:
     targets = lookup(orders.select(PERSON, *order_columns), by_spend.with_position("priority").rows, PERSON)
     dearest_items = first_per_key(market.order_items, ["order_id"], [F.col("price").desc_nulls_last(), "order_item_id"])
     reviewed = sales.with_review_score(targets.join(dearest_items, "order_id"), market, "left")
-    return rfm.published(sales.with_category(reviewed, market, "left")).select(
+    return rfm.published(lookup(reviewed, sales.categories(market), "product_id", "left")).select(
         PERSON,
         "priority",
         "monetary",

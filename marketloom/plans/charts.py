@@ -42,7 +42,7 @@ def revenue_cells(market: Marketplace) -> DataFrame:
         "customer_state",
         F.col(sales.PERSON).isNotNull().alias("has_customer"),
     )
-    lines = sales.item_totals(sales.with_category(market.order_items, market, "left"), "category")
+    lines = sales.item_totals(sales.categorised_items(market, "left"), "category")
     cells = lookup(lines, orders, "order_id").groupBy(sales.PURCHASED_AT, "customer_state", "has_customer", "category")
     return cells.agg(F.sum("revenue").alias("revenue"))
 

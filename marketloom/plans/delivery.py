@@ -14,6 +14,7 @@ from marketloom.marketplace import Marketplace
 from marketloom.operators.calendar import fill_gaps
 from marketloom.operators.combine import lookup
 from marketloom.operators.quantiles import exact_quantiles
+from marketloom.operators.salting import salted_lookup
 from marketloom.plans import sales
 from marketloom.plans.sales import APPROVED_AT, DELIVERED_AT, ESTIMATED_AT, HANDED_OVER_AT, PURCHASED_AT
 
@@ -27,7 +28,8 @@ def delivery_by_route(market: Marketplace) -> DataFrame:
     An order counts once on each route that any of its items took.
     """
     timed = sales.delivered_orders(market, sales.DELAY_AND_DURATION_TIMES)
-    origins = lookup(market.order_items, market.sellers, "seller_id").select("order_id", "seller_state").distinct()
+    items = salted_lookup(market.order_items, market.sellers, "seller_id")
+    origins = items.select("order_id", "seller_state").distinct()
     shipments = lookup(origins, sales.with_customer(timed, market), "order_id")
     # percentile keeps one counter per distinct value, and there are few whole days however busy a route is.
     quantiles = F.percentile("delivery_days", [0.5, 0.9])
@@ -226,7 +228,7 @@ def delay_effect_by_category(market: Marketplace) -> DataFrame:
     """Mean scores of punctual and late orders in each category, their gap, and its standard error (Welch's)."""
     timed = sales.delivered_orders(market, sales.DELAY_TIMES)
     scored = sales.with_review_score(timed, market).where(F.col("review_score").isNotNull())
-    categories = sales.with_category(market.order_items, market).select("order_id", "category").distinct()
+    categories = sales.categorised_items(market).select("order_id", "category").distinct()
     on_time = F.when(~sales.is_late(), F.col("review_score"))
     late = F.when(sales.is_late(), F.col("review_score"))
     variance_of_gap = sum(F.try_divide(F.var_samp(scores), F.count(scores)) for scores in (on_time, late))

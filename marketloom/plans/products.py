@@ -32,7 +32,7 @@ def product_sales(market: Marketplace) -> DataFrame:
 
 def top_products_per_category(market: Marketplace, n: int = 10) -> DataFrame:
     """The ``n`` products with most revenue in every category, with their share of the whole category."""
-    products = materialize(sales.with_category(product_sales(market), market))
+    products = materialize(product_sales(market).join(sales.categories(market), "product_id"))
     leaders = top_per_key(products, ["category"], [F.desc("revenue"), "product_id"], n)
     totals = products.groupBy("category").agg(F.sum("revenue").alias("category_revenue"))
     share = percent(F.col("revenue"), F.col("category_revenue"))

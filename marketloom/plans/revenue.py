@@ -30,7 +30,7 @@ def revenue_dashboard(market: Marketplace) -> DataFrame:
     row per person and cell, which makes people countable.
     """
     order_lines = (
-        sales.with_category(market.order_items, market)
+        sales.categorised_items(market)
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(F.grouping("category").alias("all_categories"), F.sum("price").alias("revenue"))
     )

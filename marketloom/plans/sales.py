@@ -1,8 +1,8 @@
 """The definitions that all analyses share.
 
 *Sales* are the item rows of orders whose status is exactly 'delivered', and *revenue* is the sum of
-their prices, without freight. Items are summed per order before they meet any other table, so a huge
-order, or a row that is repeated many times, shrinks in the map tasks and weighs on no join.
+their prices, without freight. Items are summed before they meet their orders, so a huge order, or a
+row that is repeated many times, shrinks in the map tasks and does not weigh on that join.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import lookup
+from marketloom.operators.salting import salted_lookup
 
 DELIVERED = "delivered"
 SHIPPED = "shipped"
@@ -68,8 +69,7 @@ def sales_per_order_and(market: Marketplace, key: str) -> DataFrame:
 
 def sales_per_order_and_category(market: Marketplace) -> DataFrame:
     """One row per delivered order and ``category``. Items of unknown products are left out."""
-    items = with_category(market.order_items, market)
-    return lookup(item_totals(items, "category"), delivered_orders(market), "order_id")
+    return lookup(item_totals(categorised_items(market), "category"), delivered_orders(market), "order_id")
 
 
 def customer_sales(market: Marketplace) -> DataFrame:
@@ -87,10 +87,14 @@ def with_customer(orders: DataFrame, market: Marketplace, how: str = "inner") ->
     return lookup(orders, market.customers, "customer_id", how)
 
 
-def with_category(items: DataFrame, market: Marketplace, how: str = "inner") -> DataFrame:
-    """Add the product's English ``category``."""
-    categories = market.products.select("product_id", F.col("product_category_name_english").alias("category"))
-    return lookup(items, categories, "product_id", how)
+def categories(market: Marketplace) -> DataFrame:
+    """Each ``product_id`` with its English ``category``."""
+    return market.products.select("product_id", F.col("product_category_name_english").alias("category"))
+
+
+def categorised_items(market: Marketplace, how: str = "inner") -> DataFrame:
+    """The item rows with their product's ``category``."""
+    return salted_lookup(market.order_items, categories(market), "product_id", how)
 
 
 def with_review_score(orders: DataFrame, market: Marketplace, how: str = "inner") -> DataFrame:

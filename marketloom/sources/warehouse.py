@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -15,6 +16,8 @@ from marketloom.errors import MissingInputError
 from marketloom.runtime import new_folder
 from marketloom.sources import files
 
+_catalog_lock = threading.Lock()
+
 
 class Warehouse(Protocol):
     """A set of stored tables."""
@@ -60,7 +63,7 @@ class CatalogWarehouse:
         return f"{self.database}@{self.location}"
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        path = f"{self.location}/{table}"
+        path = self._path(rows.sparkSession, table)
         files.require_replaceable(rows.sparkSession, path)
         self._create_database(rows.sparkSession)
         writer = rows.write
@@ -70,7 +73,7 @@ class CatalogWarehouse:
         writer.saveAsTable(f"{self.database}.{table}", format="parquet", mode="overwrite", path=path)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        name, path = f"{self.database}.{table}", f"{self.location}/{table}"
+        name, path = f"{self.database}.{table}", self._path(spark, table)
         if not self.holds(spark, table):
             raise MissingInputError(f"The table {name} has not been stored completely at {path}")
         # A catalog without a metastore forgets its tables when the application ends.
@@ -85,9 +88,14 @@ class CatalogWarehouse:
     def count(self, spark: SparkSession, table: str) -> DataFrame:
         return self.read(spark, table).agg(F.count("*").alias("rows_stored"))
 
+    def _path(self, spark: SparkSession, table: str) -> str:
+        # The catalog would look for a relative path below its own default folder.
+        return files.absolute(spark, f"{self.location}/{table}")
+
     def _create_database(self, spark: SparkSession) -> None:
         statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location"
-        spark.sql(statement, args={"name": self.database, "location": self.location})
+        with _catalog_lock:
+            spark.sql(statement, args={"name": self.database, "location": files.absolute(spark, self.location)})
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """The command line, and what the jobs ask of their cluster."""
 
+import os
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -19,6 +21,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_catalogue_names_every_job():
+    catalogue = Path(__file__).parent.parent.joinpath("docs", "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == list(entry_points())
+
+
 def test_csv_files_are_converted_and_analysed(spark, tmp_path, small_dir):
     csv_dir = write_csv_extract(tmp_path / "csv", read_tables(small_dir))
     Path(csv_dir, "orders.csv").rename(f"{csv_dir}/all orders.csv")
@@ -30,7 +37,7 @@ def test_csv_files_are_converted_and_analysed(spark, tmp_path, small_dir):
 @pytest.mark.usefixtures("spark")
 def test_loaded_tables_answer_a_script(tmp_path, small_dir, capsys):
     tables = read_tables(small_dir)
-    target = ["--tables", f"{tmp_path}/tables", "--database", "from_command_line"]
+    target = ["--tables", os.path.relpath(tmp_path / "tables"), "--database", "from_command_line"]
     main(["refresh", write_csv_extract(tmp_path / "csv", tables), f"{tmp_path}/out", "--stop-after", "load", *target])
     (tmp_path / "script.sql").write_text("-- shops: How many are there?\nSELECT count(*) FROM sellers;")
     main(["ask", f"{tmp_path}/script.sql", f"{tmp_path}/answers", *target])

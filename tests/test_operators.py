@@ -17,8 +17,9 @@ from marketloom.operators.cooccurrence import repeated_pairs
 from marketloom.operators.geometric_median import ABSOLUTE_ERROR, RELATIVE_ERROR, geometric_medians
 from marketloom.operators.ordered import OrderedGroups, with_rank
 from marketloom.operators.quantiles import exact_quantiles
+from marketloom.operators.salting import salted_lookup
 from marketloom.operators.two_way_effects import member_effects
-from tests.comparison import rows_of, sorted_rows
+from tests.comparison import assert_same_table, rows_of, sorted_rows
 from tests.tables import frame
 
 SKEWED_KEYS = ["hot"] * 200 + [None] * 30 + ["cold"] * 9 + ["lone"]
@@ -35,6 +36,17 @@ def test_lookup_matches_keys_of_different_widths(spark):
     assert rows_of(lookup(frame(spark, key=[1]), members, "key")) == [(1, "one")]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_salted_lookup_spreads_copies_of_one_row_and_loses_nothing(spark, hot_key):
+    key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id") % 999)
+    rows = spark.range(40_000, numPartitions=26).select(key.alias("key"))
+    members = frame(spark, key=range(900), name=[f"member {number}" for number in range(900)])
+    joined = salted_lookup(rows, members, "key", "left").withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_table(joined.drop_columns("task"), rows.join(members, "key", "left"))
+    assert max(Counter(joined["task"].to_pylist()).values()) < 40_000 / 4
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("band_width", [1, 7, 10_000])
 @pytest.mark.parametrize("method", ["linear", "inverted_cdf"])

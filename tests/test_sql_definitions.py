@@ -10,6 +10,8 @@ DEFINED = sorted(sql_definitions())
 
 # The jobs that carry totals or neighbours from one partition to the next.
 SLICED = ["order_status_history", "product_concentration", "seller_scorecard", "seller_track_record", "winback_targets"]
+# Jobs that salt their joins when dimensions are too large to broadcast.
+SALTED = ["top_categories", "delivery_by_route", "revenue_reconciliation", "star_schema"]
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -20,7 +22,7 @@ def test_job_gives_the_rows_of_its_definition(spark, request, tables, name):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", SLICED)
+@pytest.mark.parametrize("name", SLICED + SALTED)
 def test_partitioning_changes_nothing(spark, awkward_dir, name):
     assert_same_table(JOBS[name](spark, awkward_dir), defined_result(name, awkward_dir))
 

@@ -13,6 +13,15 @@ from pyspark.sql import DataFrame
 PACKAGES = ("marketloom.plans", "marketloom.jobs", "marketloom.streaming", "marketloom.models")
 _PREFIX = "run_"
 
+# Jobs that deliver another job's rows by way of storage.
+_SAME_ROWS_AS = {
+    "csv_sink": "clean_all",
+    "table_sink": "clean_all",
+    "sql_source": "top_categories",
+    "rfm_export": "rfm_customers",
+    "rfm_segmentation": "rfm_summary",
+}
+
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
     """Every ``run_<name>(spark, data_dir, ...)`` of the library under its ``<name>``."""
@@ -37,9 +46,10 @@ def sql_definitions() -> dict[str, str]:
     The statements lie in the ``sql`` folder beside their jobs. They say what is right in the simplest
     way, with no thought for scale.
     """
-    return {
+    statements = {
         file.name.removesuffix(".sql"): over_cleaned_tables(file.read_text(encoding="utf-8"))
         for package in PACKAGES
         if (folder := resources.files(package).joinpath("sql")).is_dir()
         for file in sorted(folder.iterdir(), key=lambda file: file.name)
     }
+    return statements | {name: statements[other] for name, other in _SAME_ROWS_AS.items()}

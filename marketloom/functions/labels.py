@@ -19,7 +19,10 @@ def first_match(rules: Iterable[tuple[Column, object]], default: object = None)
 
 
 def bin_number(value: Column, edges: Sequence[Decimal | float]) -> Column:
-    """1 plus the number of edges strictly below the value, so equal values share a bin; null for null."""
+    """1 plus the number of edges strictly below the value, so equal values share a bin; null for null.
+
+    A decimal value must leave room for the edges' digits: against 38 digits of precision, Spark rounds them.
+    """
     edges_below = sum(((value > F.lit(edge)).cast("int") for edge in edges), F.lit(0))
     return F.when(value.isNotNull(), 1 + edges_below)
 

@@ -1,7 +1,8 @@
 """Bring stored monthly revenue up to date after late deliveries and cancellations.
 
-The table has one partition per month and keeps the extract's figure beside the current one. A
-restatement works out what the changed orders move, and rewrites only the months whose row differs.
+``baseline`` holds the extract's figures and never changes; ``monthly_revenue`` holds the current ones,
+in one partition per month. A restatement adds what the changed orders move to the baseline, and
+rewrites only the months whose stored row differs. So it also restores a month that a crash has lost.
 """
 
 from __future__ import annotations
@@ -21,52 +22,46 @@ from marketloom.sources import files
 from marketloom.sources.feeds import UPDATE_ORDER, screen_order_updates
 from marketloom.sources.parquet import read_raw, replace_table
 
-COLUMNS = {
-    "orders_before": "bigint",
-    "revenue_before": MONEY,
-    "revenue_after": MONEY,
-    "orders_added": "bigint",
-    "orders_removed": "bigint",
-    "month": "string",
-}
+BASELINE = {"month": "string", "orders_before": "bigint", "revenue_before": MONEY}
+CURRENT = {**BASELINE, "revenue_after": MONEY, "orders_added": "bigint", "orders_removed": "bigint"}
 
 
-def store_monthly_revenue(market: Marketplace, path: str) -> None:
-    """Start the table from the extract. Orders without a purchase time belong to no month."""
-    months = business.revenue_by_month(sales.sales_per_order(market)).where(F.col("month").isNotNull())
+def store_monthly_revenue(market: Marketplace, folder: str) -> None:
+    """Start both tables from the extract. Orders without a purchase time belong to no month."""
+    months = business.revenue_by_month(sales.sales_per_order(market, [sales.PURCHASED_AT]))
+    baseline = replace_table(months.select("month", "orders", money("revenue")).toDF(*BASELINE), f"{folder}/baseline")
     unmoved = F.lit(0).cast("bigint")
-    rows = months.select("orders", money("revenue"), money("revenue"), unmoved, unmoved, "month").toDF(*COLUMNS)
-    replace_table(rows, path, ["month"])
+    current = baseline.select("*", "revenue_before", unmoved, unmoved).toDF(*CURRENT)
+    replace_table(current, f"{folder}/monthly_revenue", ["month"])
 
 
-def restate_monthly_revenue(market: Marketplace, updates: DataFrame, path: str) -> None:
+def restate_monthly_revenue(market: Marketplace, updates: DataFrame, folder: str) -> None:
     """Apply all order changes since the extract. Doing so again, with or without further changes, is safe."""
-    stored = _stored(updates.sparkSession, path)
-    restated = (
-        stored.select("month", "orders_before", "revenue_before")
-        .join(_movements(market, updates), "month", "full")
-        .select(
-            F.zeroifnull("orders_before"),
-            money("revenue_before"),
-            money(money("revenue_before") + money("revenue_moved")),
-            F.zeroifnull("orders_added"),
-            F.zeroifnull("orders_removed"),
-            "month",
-        )
-        .toDF(*COLUMNS)
+    spark = updates.sparkSession
+    baseline = spark.read.schema(ddl(BASELINE)).parquet(f"{folder}/baseline")
+    stored = _stored(spark, folder)
+    # A month that only an earlier change filled must be emptied again if that change is undone.
+    months = baseline.join(stored.select("month"), "month", "full")
+    restated = months.join(_movements(market, updates), "month", "full").select(
+        "month",
+        F.zeroifnull("orders_before").alias("orders_before"),
+        money("revenue_before").alias("revenue_before"),
+        money(money("revenue_before") + money("revenue_moved")).alias("revenue_after"),
+        F.zeroifnull("orders_added").alias("orders_added"),
+        F.zeroifnull("orders_removed").alias("orders_removed"),
     )
     touched = materialize(restated.subtract(stored))
-    touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    by_month = touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month")
+    by_month.parquet(f"{folder}/monthly_revenue")
 
 
-def read_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+def read_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The months with sales before or after the changes, and what moved in each."""
-    with_sales = _stored(spark, path).where(F.col("orders_before") + F.col("orders_added") > 0)
-    return with_sales.select("month", "revenue_before", "revenue_after", "orders_added", "orders_removed")
+    return _stored(spark, folder).where(F.col("orders_before") + F.col("orders_added") > 0).drop("orders_before")
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ddl(COLUMNS)).parquet(path)
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(ddl(CURRENT)).parquet(f"{folder}/monthly_revenue").select(*CURRENT)
 
 
 def _sales_month() -> Column:
@@ -99,8 +94,8 @@ def _movements(market: Marketplace, updates: DataFrame) -> DataFrame:
 def run_monthly_revenue_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store monthly revenue unless it is there, restate it from the change feed, and show what moved."""
     market = Marketplace.from_parquet(spark, data_dir)
-    path = f"{output_dir or new_folder(spark, 'restatement')}/monthly_revenue"
-    if not files.is_complete(spark, path):
-        store_monthly_revenue(market, path)
-    restate_monthly_revenue(market, read_raw(spark, data_dir, "order_updates"), path)
-    return read_monthly_revenue(spark, path)
+    folder = output_dir or new_folder(spark, "restatement")
+    if not files.is_complete(spark, f"{folder}/baseline"):
+        store_monthly_revenue(market, folder)
+    restate_monthly_revenue(market, read_raw(spark, data_dir, "order_updates"), folder)
+    return read_monthly_revenue(spark, folder)

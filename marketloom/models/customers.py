@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.numbers import money
+from marketloom.functions.numbers import money, ratio
 from marketloom.functions.times import days, midnight, whole_days_between
 from marketloom.marketplace import Marketplace
 from marketloom.models.backtest import probability_quality, publish_backtest
@@ -17,7 +17,7 @@ from marketloom.models.linear import LinearModel, Recipe, fit
 from marketloom.plans import sales
 from marketloom.plans.retention import first_orders, returned_within, watched_for
 from marketloom.plans.sales import DELIVERED_AT, PERSON, PURCHASED_AT
-from marketloom.runtime import concurrently, materialize, new_folder
+from marketloom.runtime import materialize, new_folder
 
 REPEAT_CUTOFF, REPEAT_DAYS = date(2018, 3, 1), 90
 VALUE_CUTOFF, VALUE_DAYS = date(2018, 4, 1), 120
@@ -28,7 +28,7 @@ SECOND_ORDER = Recipe("returned", "binomial", PERSON, ("was_late", "log_days", "
 RETURN = Recipe(
     "returned", "binomial", PERSON, ("idle_years", "log_idle_days", "is_regular", "log_orders", "was_late"), **_CATEGORY
 )
-SPEND_ON_RETURN = Recipe("actual_spend", "poisson", PERSON, ("is_regular", "log_orders", "log_order_value"))
+SPEND_ON_RETURN = Recipe("log_spend", "gaussian", PERSON, ("is_regular", "log_orders", "log_order_value"))
 
 
 def described_orders(market: Marketplace) -> DataFrame:
@@ -130,13 +130,20 @@ def customer_value_forecast(
     on_days = [cutoff - timedelta(days=horizon_days * back) for back in range(past_horizons + 1)]
     snapshots = materialize(customer_snapshots(described_orders(market), on_days, horizon_days))
     past = snapshots.where(F.col("as_of") < midnight(cutoff))
-    examples = {RETURN: past, SPEND_ON_RETURN: past.where("returned")}
-    models = concurrently(snapshots.sparkSession, lambda recipe: fit(examples[recipe], recipe), examples)
-
     present = snapshots.where(F.col("as_of") == midnight(cutoff))
-    predicted = models[SPEND_ON_RETURN].predict(models[RETURN].predict(present, "chance"), "amount")
-    spend = F.col("chance") * F.col("amount")
-    return predicted.select(PERSON, "past_spend", "actual_spend", spend.alias("predicted_spend"))
+    with_chance = fit(past, RETURN).predict(present, "chance")
+    spending = _train_spend_on_return(past.where("returned"))
+    spend = F.col("chance") * F.exp(F.col("log_spend") + spending.margin)
+    return spending.predict(with_chance, "log_spend").select(
+        PERSON, "past_spend", "actual_spend", spend.alias("predicted_spend")
+    )
+
+
+def _train_spend_on_return(returners: DataFrame) -> LinearModel:
+    """Logarithms tame the huge spenders but lower the mean; the margin makes the total come out right again."""
+    model = fit(returners.withColumn("log_spend", F.log("actual_spend")), SPEND_ON_RETURN)
+    shortfall = F.log(ratio(F.sum("actual_spend"), F.sum(F.exp("expected"))))
+    return model.calibrated(returners, shortfall)
 
 
 def run_customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: date = VALUE_CUTOFF) -> DataFrame:

@@ -84,10 +84,8 @@ def train_promise(deliveries: DataFrame, share_kept: float = SHARE_KEPT) -> Line
     The model works on the logarithm, so it estimates the median, and long journeys get longer margins.
     """
     examples = _with_outcomes(deliveries)
-    model = fit(examples, DURATION)
     overrun = F.col("log_days") - F.col("expected")
-    margin = model.predict(examples, "expected").agg(F.percentile_approx(overrun, share_kept)).first()[0]
-    return replace(model, margin=margin or 0.0)
+    return fit(examples, DURATION).calibrated(examples, F.percentile_approx(overrun, share_kept))
 
 
 def predict_promise(model: LinearModel, orders: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Generalised linear models over numbers and over groups that may have millions of values, such as sellers.
+"""Linear and logistic models over numbers and over groups that may have millions of values, such as sellers.
 
 Spark ML fits the weights in a handful of passes. A group enters by the shrunken mean outcome of each
 of its values, which stays a table, so nothing in the model's small part grows with the data. Scoring
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -24,9 +24,8 @@ from marketloom.runtime import concurrently
 from marketloom.sources import files
 from marketloom.sources.parquet import replace_tables
 
-Family = Literal["gaussian", "binomial", "poisson"]
+Family = Literal["gaussian", "binomial"]
 
-_MEAN_OF_SCORE = {"gaussian": lambda score: score, "binomial": lambda score: 1 / (1 + F.exp(-score)), "poisson": F.exp}
 _FOLDS = 5
 _WEIGHTS_FILE = "weights.json"
 
@@ -63,7 +62,7 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted model. ``effects`` has a table per group, and ``margin`` is an allowance that its user may calibrate."""
+    """A fitted model. ``effects`` has a table per group, and ``margin`` is for its user to add to predictions."""
 
     family: Family
     intercept: float
@@ -74,18 +73,25 @@ class LinearModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected label as ``name``. It is never null: what is missing or new counts as average."""
-        score = sum((weight * self.spans[n].confine(n) for n, weight in self.weights.items()), F.lit(self.intercept))
+        score = F.lit(self.intercept)
+        for number, weight in self.weights.items():
+            score += weight * self.spans[number].confine(number)
         for group, effects in self.effects.items():
             rows = lookup(rows, effects.toDF(group, f"_{group}"), group, "left")
             score += F.zeroifnull(f"_{group}")
-        return rows.withColumn(name, _MEAN_OF_SCORE[self.family](score)).drop(*(f"_{group}" for group in self.effects))
+        expected = 1 / (1 + F.exp(-score)) if self.family == "binomial" else score
+        return rows.withColumn(name, expected).drop(*(f"_{group}" for group in self.effects))
+
+    def calibrated(self, examples: DataFrame, margin: Column) -> LinearModel:
+        """The model with its margin set to an aggregate over the examples and their prediction, ``expected``."""
+        return replace(self, margin=self.predict(examples, "expected").agg(margin).first()[0] or 0.0)
 
     def save(self, spark: SparkSession, folder: str) -> LinearModel:
         """Store the model in place of an earlier one and return it as stored. Until that is done, it cannot load."""
         files.write_note(spark, f"{folder}/{_WEIGHTS_FILE}", "")
         stored = replace_tables(spark, self.effects, folder)
         files.write_note(spark, f"{folder}/{_WEIGHTS_FILE}", json.dumps({**vars(self), "effects": list(stored)}))
-        return LinearModel(**{**vars(self), "effects": stored})
+        return replace(self, effects=stored)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LinearModel:

@@ -29,9 +29,10 @@ MIN_COMMENTS_PER_STEP = 2000
 def complaints(market: Marketplace, languages: Sequence[str] = ("english",)) -> DataFrame:
     """Low-scored reviews of timed deliveries that say something, with the distinct ``words`` of title and message."""
     text = F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
-    stop_words = " ".join(word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language))
-    words = F.array_except(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{2,}+"), 0), F.split(F.lit(stop_words), " "))
-    low = market.reviews.where(F.col("review_score") <= LOW_SCORE).withColumn("words", words)
+    tokens = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{2,}+"), 0))
+    stop_words = [word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language)]
+    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop_words, caseSensitive=True)
+    low = remover.transform(market.reviews.where(F.col("review_score") <= LOW_SCORE).withColumn("tokens", tokens))
     timed = sales.delivered_orders(market, sales.DELAY_TIMES)
     return (
         low.where(F.size("words") > 0)

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from marketloom.operators.combine import lookup
 from marketloom.runtime import materialize
 
+_LEADS_PER_TAIL = 16
+
 
 def repeated_pairs(members: DataFrame) -> DataFrame:
     """``item_a``, ``item_b`` and their number of shared baskets, ``together``, where that is two or more.
@@ -68,12 +70,13 @@ def _pairs_shared_by_two_baskets(rare: DataFrame) -> DataFrame:
         .groupBy("basket", "other_basket")
         .agg(F.array_sort(F.collect_list("item")).alias("shared"))
         .where(F.size("shared") >= 2)
-        .select("shared")
-        .distinct()
     )
-    later_items = F.slice("shared", F.col("index") + 2, F.size("shared"))
-    firsts = overlaps.select("shared", F.posexplode("shared").alias("index", "item"))
-    return _as_pairs(firsts.select("item", F.explode(later_items).alias("partner")))
+    # Each tail of an overlap gives the pairs of its first few items, so a long one is shared among many tasks.
+    size = F.size("shared")
+    starts = F.explode(F.sequence(F.lit(1), size - 1, F.lit(_LEADS_PER_TAIL)))
+    tails = overlaps.withColumn("start", starts).select(F.slice("shared", "start", size).alias("shared")).distinct()
+    leads = tails.select("shared", F.posexplode(F.slice("shared", 1, _LEADS_PER_TAIL)).alias("index", "item"))
+    return _as_pairs(leads.select("item", F.explode(F.slice("shared", F.col("index") + 2, size)).alias("partner")))
 
 
 def _plus_rare_baskets(candidates: DataFrame, rare: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def exact_quantiles(
     def quantile(rank: Column) -> Column:
         lower = F.min(F.when(F.col("_reached") >= F.floor(rank), F.col(value)))
         upper = F.min(F.when(F.col("_reached") >= F.ceil(rank), F.col(value)))
-        return lower + (upper - lower) * (rank % 1)
+        # Left to find a common type for the array, Spark would round off the digits that interpolation adds.
+        return (lower + (upper - lower) * (rank % 1)).cast("decimal(38,12)")
 
     quantiles = F.array(*(quantile(rank) for rank in ranks))
     return ranked.groupBy(*keys, "_size").agg(quantiles.alias("quantiles")).drop("_size")

@@ -130,7 +130,10 @@ def installments_by_order_value(market: Marketplace) -> DataFrame:
     """Orders, value and mean installments per payment type, within each fifth of the orders by amount paid."""
     # An order has one row per payment type here, however many payments it has.
     by_order = Window.partitionBy("order_id")
-    of_order = {"value": F.sum("paid").over(by_order), "part": F.row_number().over(by_order.orderBy("payment_type"))}
+    of_order = {
+        "value": F.sum("paid").over(by_order).cast(MONEY),
+        "part": F.row_number().over(by_order.orderBy("payment_type")),
+    }
     parts = materialize(payments_per_order_and_type(market.payments).withColumns(of_order))
     quintiles = exact_quantiles(parts.where(F.col("part") == 1), [], "value", QUINTILE_SHARES, band_width=1000).first()
     band = bin_number(F.col("value"), quintiles.quantiles if quintiles else [])

@@ -20,6 +20,7 @@ from marketloom.marketplace import Marketplace
 from marketloom.operators.quantiles import QUINTILE_SHARES, exact_quantiles
 from marketloom.plans.sales import PERSON, PURCHASED_AT, customer_sales
 from marketloom.runtime import materialize
+from marketloom.schemas import MONEY
 
 HIGH_VALUE_AT_RISK = "High-Value At Risk"
 LOST = "Lost"
@@ -41,7 +42,9 @@ Edges = Mapping[str, Sequence[Decimal]]
 def purchase_history(order_sales: DataFrame) -> DataFrame:
     """One row per person from one row per order: ``last_purchase``, ``frequency`` and exact ``monetary``."""
     return order_sales.groupBy(PERSON).agg(
-        F.max(PURCHASED_AT).alias("last_purchase"), F.count("*").alias("frequency"), F.sum("revenue").alias("monetary")
+        F.max(PURCHASED_AT).alias("last_purchase"),
+        F.count("*").alias("frequency"),
+        F.sum("revenue").cast(MONEY).alias("monetary"),
     )
 
 
@@ -66,7 +69,7 @@ def exact_edges(people: DataFrame, allow_repeats: bool = False) -> Edges:
     cuts = dict(exact_quantiles(values, ["measure"], "value", (0, *QUINTILE_SHARES, 1), band_width=1000).collect())
     for measure, points in cuts.items():
         if len(set(points)) < len(points) and not allow_repeats:
-            raise RepeatedEdgesError(f"The quintile edges of {measure} repeat: {', '.join(map(str, points))}")
+            raise RepeatedEdgesError(f"The quintile edges of {measure} repeat: {[float(point) for point in points]}")
     return {measure: cuts.get(measure, [])[1:-1] for measure in SCORED_MEASURES}
 
 

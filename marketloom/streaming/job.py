@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_start_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -26,7 +29,8 @@ class StreamJob:
 
     Batches count from 1, which leaves 0 for what a table holds at the start. After a stop Spark sends
     the unfinished batch again under the same number, so ``store`` must be harmless to repeat.
-    ``folder`` holds the checkpoint and the tables, on shared storage.
+    ``folder`` holds the checkpoint and the tables, on shared storage. ``keeps_state`` is false for a
+    stream without an aggregation.
     """
 
     changes: DataFrame
@@ -43,7 +47,7 @@ class StreamJob:
             .foreachBatch(self._take)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _defaults(self.changes.sparkSession, STATE_SETTINGS):
+        with _start_lock, _defaults(self.changes.sparkSession, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

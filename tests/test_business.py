@@ -8,6 +8,7 @@ import pytest
 from marketloom import Marketplace
 from marketloom.errors import RepeatedEdgesError
 from marketloom.plans import business, charts, rfm, sales
+from marketloom.plans.revenue import installments_by_order_value
 from tests.comparison import rows_of, sorted_rows
 from tests.tables import buyer, frame, item, market_of, order, review
 
@@ -113,6 +114,20 @@ def test_repeated_quintile_edges_fail_unless_they_are_allowed(spark):
     assert rfm.exact_edges(people, allow_repeats=True) == {"recency": [2, 3, 4, 5], "monetary": [1, 3, 4, 5]}
 
 
+def test_an_edge_between_two_neighbouring_cents_is_not_rounded(spark):
+    amounts = {str(cents): Decimal(1000 + cents) / 100 for cents in range(5)}
+    market = market_of(
+        spark,
+        orders=[order(key, f"2018-01-1{key}") for key in amounts],
+        order_items=[item(key, amount) for key, amount in amounts.items()],
+        customers=[buyer(key, key) for key in amounts],
+        payments=[{"order_id": key, "payment_value": amount} for key, amount in amounts.items()],
+    )
+    one_in_each = [(band,) for band in range(1, 6)]
+    assert sorted_rows(rfm.segmented_customers(market).select("M")) == one_in_each
+    assert sorted_rows(installments_by_order_value(market).select("value_band")) == one_in_each
+
+
 def test_scores_equal_the_quintiles_of_pandas(spark, medium_dir):
     people = rfm.run_rfm_scores(spark, medium_dir).toArrow().to_pandas()
     assert (people.R == 5 - pd.qcut(people.recency, 5, labels=False))[people.recency.notna()].all()

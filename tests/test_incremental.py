@@ -1,7 +1,6 @@
 """Jobs that change stored tables: they must survive a crash, a repeat and feeds that grow."""
 
 from datetime import datetime
-from decimal import Decimal
 
 import pytest
 
@@ -53,12 +52,17 @@ def test_a_restatement_rewrites_only_the_months_that_move(spark, tmp_path):
     def stored_files() -> set:
         return set(tmp_path.glob("out/monthly_revenue/*/*.parquet"))
 
-    assert restate()[1:] == [("2018-02", 20, 0, 0, 1), ("2018-03", 300, 300, 0, 0), ("2018-04", 0, Decimal(20), 1, 0)]
+    assert restate()[1:] == [("2018-02", 20, 0, 0, 1), ("2018-03", 300, 300, 0, 0), ("2018-04", 0, 20, 1, 0)]
     earlier = stored_files()
     later = [update(3, order("moved", "2018-02-05")), update(4, order("gone", "2018-03-05", status="canceled"))]
     add_file(tmp_path, "order_updates", later)
-    assert restate() == [("2018-01", 1, 1, 0, 0), ("2018-02", 20, 20, 0, 0), ("2018-03", 300, 0, 0, 1)]
-    assert [file.parent.name for file in earlier & stored_files()] == ["month=2018-01"]
+    expected = [("2018-01", 1, 1, 0, 0), ("2018-02", 20, 20, 0, 0), ("2018-03", 300, 0, 0, 1)]
+    assert restate() == expected
+    (untouched,) = earlier & stored_files()
+    assert untouched.parent.name == "month=2018-01"
+
+    untouched.unlink()
+    assert restate() == expected
 
 
 def test_the_star_check_finds_repeated_and_missing_members(spark, small_dir):

@@ -75,6 +75,14 @@ def test_the_most_promising_fifth_of_customers_brings_most_of_the_spend(spark, l
     assert people.predicted_spend.sum() == pytest.approx(actual.sum(), rel=0.25)
 
 
+def test_enormous_prices_do_not_break_the_value_forecast(spark, tmp_path, awkward_dir):
+    tables = read_tables(awkward_dir)
+    for row in tables["order_items"][::9]:
+        row["price"] = Decimal(10**11)
+    people = in_pandas(customers.run_customer_value_forecast(spark, write_tables(tmp_path, **tables)))
+    assert people.predicted_spend.between(0, np.inf, inclusive="left").all()
+
+
 def test_offers_hit_far_more_often_than_the_best_sellers(spark, large_dir):
     offered = in_pandas(offers.run_next_category_offers(spark, large_dir))
     statement = """
@@ -237,7 +245,7 @@ def test_a_linear_model_recovers_weights_and_treats_the_unseen_as_average(spark)
     assert predicted == pytest.approx([3, 6, 7, 10, 19], abs=0.15)
 
 
-@pytest.mark.parametrize(("family", "label"), [("binomial", 0), ("gaussian", 0), ("gaussian", 2), ("poisson", 2)])
+@pytest.mark.parametrize(("family", "label"), [("binomial", 0), ("binomial", 1), ("gaussian", 0), ("gaussian", 2)])
 @pytest.mark.parametrize("size", [1, 5])
 def test_examples_without_any_variety_still_give_a_model(spark, family, label, size):
     examples = frame(spark, id=range(size), number=[float("nan")] * size, group=["g"] * size, label=[label] * size)

@@ -61,6 +61,11 @@ def test_exact_quantiles_equal_numpys(spark, band_width, method):
         assert [*map(float, quantiles)] == pytest.approx(np.quantile(group, shares, method=method))
 
 
+def test_quantiles_of_the_widest_decimals_keep_their_further_digits(spark):
+    values = frame(spark, value=["0.01", "0.02"]).selectExpr("cast(value AS decimal(38, 2))")
+    assert rows_of(exact_quantiles(values, [], "value", [0, 0.6], 1)) == [([Decimal("0.01"), Decimal("0.016")],)]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_ordered_groups_carry_totals_and_neighbours_across_slices(spark):
     steps = Random(2).sample(range(1000), len(SKEWED_KEYS))

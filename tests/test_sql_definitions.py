@@ -1,5 +1,7 @@
 """Every job against the plain SQL that defines its result, as answered by DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from marketloom.entry_points import entry_points, sql_definitions
@@ -14,11 +16,22 @@ SLICED = ["order_status_history", "product_concentration", "seller_scorecard", "
 SALTED = ["top_categories", "delivery_by_route", "revenue_reconciliation", "star_schema"]
 
 
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir) -> dict[str, Future]:
+    """The result or error of each selected job. Small jobs leave Spark mostly idle, so they run side by side."""
+    names = {test.callspec.params["name"] for test in request.session.items if "outcomes" in test.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_job_gives_the_rows_of_its_definition(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_table(JOBS[name](spark, data_dir), defined_result(name, data_dir))
+def test_job_gives_the_rows_of_its_definition(outcomes, data_dir, name):
+    assert_same_table(outcomes[name].result(), defined_result(name, data_dir))
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -29,7 +42,7 @@ def test_partitioning_changes_nothing(spark, awkward_dir, name):
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(DEFINED)))
 def test_other_jobs_cope_with_empty_tables(spark, empty_dir, name):
-    fixed_rows = {"approx_column_profile": 52, "csv_sink": 8, "table_sink": 8, "review_score_drivers": 6}
+    fixed_rows = {"approx_column_profile": 52, "review_score_drivers": 6}
     assert JOBS[name](spark, empty_dir).toArrow().num_rows == fixed_rows.get(name, 0)
 
 

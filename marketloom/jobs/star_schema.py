@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketloom.errors import IntegrityError
 from marketloom.functions.times import month_label
 from marketloom.marketplace import Marketplace
-from marketloom.operators.combine import lookup, stack
+from marketloom.operators.combine import stack
 from marketloom.operators.salting import salted_lookup
 from marketloom.plans.sales import PERSON, PURCHASED_AT
 from marketloom.runtime import new_folder
@@ -49,7 +49,8 @@ def build_star(market: Marketplace) -> dict[str, DataFrame]:
 
     items = market.order_items
     matched = salted_lookup(salted_lookup(items, products, "product_id", "left"), sellers, "seller_id", "left", items)
-    facts = salted_lookup(matched, lookup(orders, customers, "customer_id", "left"), "order_id", origin=items).select(
+    placed = salted_lookup(orders, customers, "customer_id", "left")
+    facts = salted_lookup(matched, placed, "order_id", origin=items).select(
         "order_id",
         "order_item_id",
         "order_status",

@@ -18,10 +18,9 @@ from marketloom.functions.times import hours_between, midnight
 from marketloom.marketplace import Marketplace
 from marketloom.models.backtest import probability_quality, publish_backtest
 from marketloom.models.linear import LinearModel, Recipe, fit
-from marketloom.operators.combine import lookup
 from marketloom.operators.salting import salted_lookup
 from marketloom.plans import sales
-from marketloom.plans.delivery import seller_to_customer_km, with_position
+from marketloom.plans.delivery import with_distance
 from marketloom.plans.sales import DELIVERED_AT, ESTIMATED_AT, PURCHASED_AT
 from marketloom.runtime import materialize, new_folder
 
@@ -48,17 +47,14 @@ def purchase_features(orders: DataFrame, market: Marketplace) -> DataFrame:
             F.log1p(F.max("freight_value")).alias("log_freight"),
         )
     )
-    addressed = with_position(sales.with_customer(orders, market, "left"), market, "customer")
-    sellers = with_position(market.sellers, market, "seller")
-    shipped = lookup(addressed.join(contents, "order_id", "left"), sellers, "seller_id", "left")
+    shipments = sales.with_customer(orders, market, "left").join(contents, "order_id", "left")
     route = {
         "log_allowed_days": F.log1p(hours_between(F.col(PURCHASED_AT), F.col(ESTIMATED_AT)) / 24),
         "root_km": F.sqrt("km"),
         "log_km": F.log1p("km"),
         "same_state": F.col("seller_state") == F.col("customer_state"),
     }
-    featured = shipped.withColumn("km", seller_to_customer_km()).withColumns(route)
-    return featured.select(*orders.columns, *NUMBERS, *GROUPS)
+    return with_distance(shipments, market).withColumns(route).select(*orders.columns, *NUMBERS, *GROUPS)
 
 
 def _with_outcomes(deliveries: DataFrame) -> DataFrame:

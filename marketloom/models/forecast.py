@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import money, ratio
 from marketloom.functions.times import days, midnight
 from marketloom.marketplace import Marketplace
-from marketloom.plans.sales import PURCHASED_AT, customer_sales
+from marketloom.plans.sales import PURCHASED_AT, sales_per_order, with_customer
 from marketloom.runtime import materialize
 
 CUTOFF = date(2018, 7, 1)
@@ -34,8 +34,8 @@ def revenue_forecast(market: Marketplace, cutoff: date = CUTOFF, horizon_days: i
     """Real and forecast revenue on each day from the cut-off, for every state that had sales before it."""
     in_time = F.col(PURCHASED_AT) < midnight(cutoff) + days(horizon_days)
     daily = materialize(
-        customer_sales(market)
-        .where(in_time & F.col("customer_state").isNotNull())
+        with_customer(sales_per_order(market).where(in_time), market)
+        .where(F.col("customer_state").isNotNull())
         .groupBy("customer_state", F.date_diff(F.col(PURCHASED_AT).cast("date"), F.lit(cutoff)).alias("ahead"))
         .agg(money(F.sum("revenue")).alias("revenue"))
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from marketloom.errors import MissingInputError
 from marketloom.functions.numbers import nan_as_null
 from marketloom.operators.combine import lookup
-from marketloom.runtime import concurrently
+from marketloom.runtime import concurrently, stage
 from marketloom.sources import files
 from marketloom.sources.parquet import replace_tables
 
@@ -114,15 +115,15 @@ def fit(examples: DataFrame, recipe: Recipe) -> LinearModel:
 
     excess = outcome - (typical or 0.0)
     folded = rated = examples.withColumn("_fold", F.pmod(F.xxhash64(recipe.unit), F.lit(_FOLDS)))
-    for group in recipe.groups:
-        rated = lookup(rated, _rated_by_other_folds(folded, group, excess, recipe), [group, "_fold"], "left")
-    inputs = [span.confine(name) for name, span in spans.items()] + [F.zeroifnull(f"_{name}") for name in recipe.groups]
+    ratings = concurrently(examples.sparkSession, partial(_ratings, folded, excess, recipe), recipe.groups)
+    for group, table in ratings.items():
+        rated = lookup(rated, table.drop("rating"), [group, "_fold"], "left")
+    inputs = [span.confine(name) for name, span in spans.items()] + [F.zeroifnull(f"_{group}") for group in ratings]
     intercept, weights = _regress(rated, inputs, recipe, size)
 
-    rating = F.zeroifnull(F.sum(excess)) / (F.count(excess) + recipe.prior_examples)
     effects = {
-        group: examples.groupBy(group).agg((weight * rating).alias("effect"))
-        for group, weight in zip(recipe.groups, weights[len(spans) :], strict=True)
+        group: ratings[group].groupBy(group).agg((weight * F.max("rating")).alias("effect"))
+        for group, weight in zip(ratings, weights[len(spans) :], strict=True)
     }
     return LinearModel(recipe.family, intercept, dict(zip(spans, weights, strict=False)), spans, effects)
 
@@ -132,13 +133,17 @@ def _span_of(name: str) -> Column:
     return F.array(F.min(value), F.avg(value), F.max(value))
 
 
-def _rated_by_other_folds(examples: DataFrame, group: str, excess: Column, recipe: Recipe) -> DataFrame:
-    """A value's rating for each fold, without that fold: an example must not find its own outcome in its inputs."""
+def _ratings(examples: DataFrame, excess: Column, recipe: Recipe, group: str) -> DataFrame:
+    """Per value of a group and fold: the value's ``rating``, and as ``_<group>`` its rating without that fold.
+
+    Training uses the latter, so that no example finds its own outcome among its inputs.
+    """
     # The window sees one row per fold.
     all_folds = Window.partitionBy(group)
-    amount, size = F.zeroifnull(F.sum(excess)), F.count(excess)
-    rating = (F.sum(amount).over(all_folds) - amount) / (F.sum(size).over(all_folds) - size + recipe.prior_examples)
-    return examples.groupBy(group, "_fold").agg(rating.alias(f"_{group}"))
+    own_amount, own_size = F.zeroifnull(F.sum(excess)), F.count(excess)
+    amount, size = F.sum(own_amount).over(all_folds), F.sum(own_size).over(all_folds) + recipe.prior_examples
+    without_fold = (amount - own_amount) / (size - own_size)
+    return stage(examples.groupBy(group, "_fold").agg((amount / size).alias("rating"), without_fold.alias(f"_{group}")))
 
 
 def _regress(examples: DataFrame, inputs: Sequence[Column], recipe: Recipe, size: int) -> tuple[float, list[float]]:

@@ -19,7 +19,7 @@ from marketloom.operators.leaders import first_per_key, top_per_key
 from marketloom.operators.ordered import OrderedGroups
 from marketloom.plans import sales
 from marketloom.plans.sales import PERSON, PURCHASED_AT
-from marketloom.runtime import materialize
+from marketloom.runtime import materialize, stage
 
 CUTOFF = date(2018, 4, 1)
 OFFERS = 3
@@ -50,7 +50,7 @@ def next_category_offers(market: Marketplace, cutoff: date = CUTOFF, offers: int
         .groupBy("last_category", "category")
         .agg(F.count_distinct(PERSON).cast("double").alias("people"))
     )
-    sequels = _best_sequels(moves, materialize(lines.groupBy("category").count()), offers)
+    sequels = stage(_best_sequels(moves, materialize(lines.groupBy("category").count()), offers))
     latest = first_per_key(histories.rows, [PERSON], [F.desc(name) for name in _IN_TIME])
     offered = lookup(latest.withColumnRenamed("category", "last_category"), sequels, "last_category")
     return offered.select(PERSON, F.inline("offers"))

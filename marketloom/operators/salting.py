@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.combine import lookup
+from marketloom.operators.leaders import top_with_total
 
-# Any other key holds less than one row in 64.
-SALTED_KEYS = 64
+# A key is hot if it holds more than one row in 200, so there are fewer than 200 of them.
+MAX_HOT_KEYS = 200
 
 _COUNTED_SHARE = 0.01
 
@@ -24,12 +25,16 @@ def salted_lookup(
     """Like :func:`~marketloom.operators.combine.lookup`, for rows that may be copies of each other.
 
     ``members`` are broadcast if all their sources together are within the session's broadcast limit.
-    Otherwise the most frequent keys are found now, and their members are sent to every partition so that
+    Otherwise the hot keys are looked for now, and their members are sent to every partition so that
     their rows can go to any. ``origin`` is a table with the same keys as ``rows`` that is cheaper to read.
     """
     if _fits_broadcast(members):
         return lookup(rows, F.broadcast(members), key, how)
-    is_hot = F.col(key).isin(_frequent_keys(rows if origin is None else origin, key)) | F.col(key).isNull()
+    hot_keys = _hot_keys(rows if origin is None else origin, key)
+    if not hot_keys:
+        return lookup(rows, members, key, how)
+
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a random number, the partition is the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
@@ -44,7 +49,8 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _frequent_keys(rows: DataFrame, key: str) -> list:
+def _hot_keys(rows: DataFrame, key: str) -> list:
     """An estimate is enough: it decides where rows are joined, never whether."""
-    counts = rows.select(key).sample(_COUNTED_SHARE, seed=0).dropna().groupBy(key).count()
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(SALTED_KEYS)]
+    counts = rows.select(key).sample(_COUNTED_SHARE, seed=0).groupBy(key).count()
+    frequent = top_with_total(counts, key, "count", MAX_HOT_KEYS).collect()
+    return [value for value, count, total in frequent if count > max(1, total / MAX_HOT_KEYS)]

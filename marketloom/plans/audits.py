@@ -188,7 +188,7 @@ def revenue_reconciliation(
         "monthly_chart": F.col("in_chart"),
     }
     customers = _flagged(market.customers, "customer_id", "has_customer")
-    orders = lookup(sales.delivered_orders(market), customers, "customer_id", "left")
+    orders = salted_lookup(sales.delivered_orders(market), customers, "customer_id", "left")
     orders = orders.withColumn("in_chart", charts.purchased_within(first_month, last_month))
     items = market.order_items
     for members, party in ((market.product_details, "product"), (market.sellers, "seller")):

@@ -28,7 +28,9 @@ def winback_targets(market: Marketplace) -> DataFrame:
     orders = materialize(sales.customer_sales(market).select(PERSON, PURCHASED_AT, "revenue", *order_columns))
     at_risk = rfm.segment_people(rfm.purchase_history(orders)).where(F.col("segment") == rfm.HIGH_VALUE_AT_RISK)
     by_spend = OrderedGroups.of(at_risk.select(PERSON, "monetary", "recency"), [], [F.desc("monetary"), PERSON])
-    targets = lookup(orders.select(PERSON, *order_columns), by_spend.with_position("priority").rows, PERSON)
+    # Targets have one order each, so all further orders of a person can go before the join.
+    only_orders = first_per_key(orders.select(PERSON, *order_columns), [PERSON], ["order_id"])
+    targets = only_orders.join(by_spend.with_position("priority").rows, PERSON)
     dearest_items = first_per_key(market.order_items, ["order_id"], [F.col("price").desc_nulls_last(), "order_item_id"])
     reviewed = sales.with_review_score(targets.join(dearest_items, "order_id"), market, "left")
     return rfm.published(lookup(reviewed, sales.categories(market), "product_id", "left")).select(
@@ -89,7 +91,8 @@ def campaign_holdout(
         PERSON, "segment", F.xxhash64(F.lit(seed).cast("bigint"), PERSON).alias("lot")
     )
     by_lot = OrderedGroups.of(people, ["segment"], ["lot", PERSON])
-    sizes = by_lot.rows.groupBy("segment").agg(F.count("*").alias("size"))
+    # One row per segment rule.
+    sizes = F.broadcast(by_lot.rows.groupBy("segment").agg(F.count("*").alias("size")))
     is_held_out = (F.col("drawn") - 1) * one_in < F.col("size")
     return lookup(by_lot.with_position("drawn").rows, sizes, "segment").select(
         PERSON, "segment", F.when(is_held_out, "control").otherwise("offer").alias("arm")

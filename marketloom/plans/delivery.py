@@ -17,6 +17,7 @@ from marketloom.operators.quantiles import exact_quantiles
 from marketloom.operators.salting import salted_lookup
 from marketloom.plans import sales
 from marketloom.plans.sales import APPROVED_AT, DELIVERED_AT, ESTIMATED_AT, HANDED_OVER_AT, PURCHASED_AT
+from marketloom.runtime import stage
 
 DISTANCE_BANDS_KM = (0, 100, 300, 600, 1000, 2000)
 UNKNOWN_DISTANCE = -1
@@ -47,30 +48,27 @@ def run_delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_by_route(Marketplace.from_parquet(spark, data_dir))
 
 
-def with_position(rows: DataFrame, market: Marketplace, party: str) -> DataFrame:
-    """Add ``<party>_lat`` and ``<party>_lng`` for the zip prefix of the 'customer' or 'seller'; null if unknown."""
-    prefix = f"{party}_zip_code_prefix"
-    positions = market.geolocation.select(
-        F.col("geolocation_zip_code_prefix").alias(prefix),
-        F.col("geolocation_lat").alias(f"{party}_lat"),
-        F.col("geolocation_lng").alias(f"{party}_lng"),
-    )
-    return lookup(rows, positions, prefix, "left")
+def with_distance(shipments: DataFrame, market: Marketplace) -> DataFrame:
+    """Add the seller's columns and ``km``, null if unknown, to rows with ``seller_id`` and the customer's prefix."""
+    positions = stage(market.geolocation.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng"))
 
+    def located(rows: DataFrame, party: str) -> DataFrame:
+        prefix = f"{party}_zip_code_prefix"
+        return lookup(rows, positions.toDF(prefix, f"{party}_lat", f"{party}_lng"), prefix, "left")
 
-def seller_to_customer_km() -> Column:
-    """The distance between the two positions that :func:`with_position` adds."""
-    return great_circle_km(F.col("seller_lat"), F.col("seller_lng"), F.col("customer_lat"), F.col("customer_lng"))
+    sellers = located(market.sellers, "seller")
+    ends = salted_lookup(located(shipments, "customer"), sellers, "seller_id", "left", origin=market.order_items)
+    km = great_circle_km(F.col("seller_lat"), F.col("seller_lng"), F.col("customer_lat"), F.col("customer_lng"))
+    return ends.withColumn("km", km)
 
 
 def delivery_by_distance(market: Marketplace, bands_km: Sequence[int] = DISTANCE_BANDS_KM) -> DataFrame:
     """Mean distance, delivery days and freight per distance band. A shipment is one seller's part of an order."""
-    orders = with_position(sales.with_customer(sales.delivered_orders(market), market, "left"), market, "customer")
+    orders = sales.with_customer(sales.delivered_orders(market), market, "left")
     shipments = lookup(sales.item_totals(market.order_items, "seller_id"), orders, "order_id")
-    located = lookup(shipments, with_position(market.sellers, market, "seller"), "seller_id", "left")
     band = first_match(((F.col("km") >= start, start) for start in sorted(bands_km, reverse=True)), UNKNOWN_DISTANCE)
     return (
-        located.withColumn("km", seller_to_customer_km())
+        with_distance(shipments, market)
         .groupBy(band.alias("band_km"))
         .agg(
             F.count("*").alias("shipments"),

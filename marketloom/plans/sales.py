@@ -84,7 +84,7 @@ def dated_customer_sales(market: Marketplace) -> DataFrame:
 
 def with_customer(orders: DataFrame, market: Marketplace, how: str = "inner") -> DataFrame:
     """Add the columns of the order's own customer row."""
-    return lookup(orders, market.customers, "customer_id", how)
+    return salted_lookup(orders, market.customers, "customer_id", how, origin=market.orders)
 
 
 def categories(market: Marketplace) -> DataFrame:

@@ -54,8 +54,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, which is removed when the application ends.
 
-    Loops use this. A checkpoint inherits the size estimate of its plan, which the joins of every pass
-    multiply until planning itself stalls. A table's size is measured, so Spark also knows when to broadcast it.
+    A table's size is measured, whereas a checkpoint inherits the estimate of its plan. So Spark can broadcast
+    a small result without first shuffling the other side, and in a loop the estimates do not multiply from
+    pass to pass until planning stalls.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")

@@ -31,5 +31,6 @@ def named_statements(script: str) -> dict[str, str]:
 
 
 def run_script(spark: SparkSession, script: str) -> dict[str, DataFrame]:
-    """The result of each statement of a script, by name and in order."""
-    return {name: spark.sql(statement) for name, statement in named_statements(script).items()}
+    """The result of each statement of a script, by name and in order. Some, like ``CREATE VIEW``, have none."""
+    results = {name: spark.sql(statement) for name, statement in named_statements(script).items()}
+    return {name: rows for name, rows in results.items() if rows.columns}

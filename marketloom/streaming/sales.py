@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import month_label
 from marketloom.marketplace import Marketplace
+from marketloom.operators.salting import salted_lookup
 from marketloom.plans import sales
 from marketloom.plans.cleaning import clean_orders
 from marketloom.plans.sales import PERSON, PURCHASED_AT
@@ -72,7 +73,8 @@ def customer_value_job(orders: DataFrame, market: Marketplace, folder: str) -> S
 
     def store(batch: int, sold: DataFrame) -> None:
         valued = sales.item_totals(market.order_items).join(sold, "order_id")
-        purchases = sales.with_customer(valued, market).select(PERSON, PURCHASED_AT, PURCHASED_AT, F.lit(1), "revenue")
+        placed = salted_lookup(valued, market.customers, "customer_id", origin=sold)
+        purchases = placed.select(PERSON, PURCHASED_AT, PURCHASED_AT, F.lit(1), "revenue")
         people.commit(batch, purchases.toDF(PERSON, *columns))
 
     sold = clean_orders(orders).where(sales.is_delivered()).select("order_id", "customer_id", PURCHASED_AT)

@@ -39,7 +39,8 @@ def test_loaded_tables_answer_a_script(tmp_path, small_dir, capsys):
     tables = read_tables(small_dir)
     target = ["--tables", os.path.relpath(tmp_path / "tables"), "--database", "from_command_line"]
     main(["refresh", write_csv_extract(tmp_path / "csv", tables), f"{tmp_path}/out", "--stop-after", "load", *target])
-    (tmp_path / "script.sql").write_text("-- shops: How many are there?\nSELECT count(*) FROM sellers;")
+    script = "CREATE TEMP VIEW stores AS TABLE sellers;\n-- shops: How many are there?\nSELECT count(*) FROM stores;"
+    (tmp_path / "script.sql").write_text(script)
     main(["ask", f"{tmp_path}/script.sql", f"{tmp_path}/answers", *target])
     assert f" {len(tables['sellers'])}|" in capsys.readouterr().out
     assert (tmp_path / "answers" / "shops" / "_SUCCESS").exists()

@@ -49,11 +49,11 @@ def test_no_growing_table_is_forced_into_a_broadcast(spark, small_dir, plan_of,
     assert not re.search("Broadcast|Cartesian|Python", plan_of(run(spark, small_dir)))
 
 
-@pytest.mark.parametrize(("limit", "is_salted"), [("100k", False), ("4k", True)])
-def test_products_are_broadcast_only_within_the_limit(spark, small_dir, configure, plan_of, limit, is_salted):
+@pytest.mark.parametrize(("limit", "is_shuffled"), [("100k", False), ("4k", True)])
+def test_products_are_broadcast_only_within_the_limit(spark, small_dir, configure, plan_of, limit, is_shuffled):
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     plan = plan_of(sales.categorised_items(Marketplace.from_parquet(spark, small_dir)))
-    assert ("_salt" in plan) == ("hashpartitioning" in plan) == is_salted
+    assert ("hashpartitioning" in plan) == is_shuffled
 
 
 @pytest.mark.usefixtures("like_a_cluster")

@@ -6,6 +6,7 @@ import pytest
 
 from marketloom.entry_points import entry_points, sql_definitions
 from tests.comparison import assert_same_table, defined_result
+from tests.tables import read_tables, write_tables
 
 JOBS = entry_points()
 DEFINED = sorted(sql_definitions())
@@ -35,11 +36,30 @@ def test_job_gives_the_rows_of_its_definition(outcomes, data_dir, name):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", SLICED + SALTED)
+@pytest.mark.parametrize("name", SLICED)
 def test_partitioning_changes_nothing(spark, awkward_dir, name):
     assert_same_table(JOBS[name](spark, awkward_dir), defined_result(name, awkward_dir))
 
 
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory, medium_dir) -> str:
+    """A third of the orders come from one customer, and a third of the items are copies of one."""
+    tables = read_tables(medium_dir)
+    for order in tables["orders"][::3]:
+        order["customer_id"] = tables["customers"][0]["customer_id"]
+    tables["order_items"] += tables["order_items"][:1] * (len(tables["order_items"]) // 2)
+    return write_tables(tmp_path_factory.mktemp("skewed"), **tables)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("name", SALTED)
+def test_salting_changes_nothing(spark, skewed_dir, capsys, name):
+    result = JOBS[name](spark, skewed_dir)
+    result.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert_same_table(result, defined_result(name, skewed_dir))
+
+
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(DEFINED)))
 def test_other_jobs_cope_with_empty_tables(spark, empty_dir, name):
     fixed_rows = {"approx_column_profile": 52, "review_score_drivers": 6}

@@ -32,8 +32,10 @@ WITH typed_orders AS (
     SELECT *,
            order_purchase_timestamp AS purchased_at,
            strftime(order_purchase_timestamp, '%Y-%m') AS month,
-           ['1. On time / early', '2. Late 1-7 days', '3. Late 8+ days']
-               [1 + (delay_days > 0)::INT + (delay_days > 7)::INT] AS delivery_bucket
+           -- The reports' three delay buckets.
+           CASE WHEN delay_days <= 0 THEN '1. On time / early'
+                WHEN delay_days <= 7 THEN '2. Late 1-7 days'
+                WHEN delay_days > 7 THEN '3. Late 8+ days' END AS delivery_bucket
     FROM orders
     WHERE order_status = 'delivered'
 ), sales AS (
@@ -68,10 +70,13 @@ WITH typed_orders AS (
     WINDOW everyone AS (PARTITION BY period)
 ), segmentations AS (
     SELECT *,
-           CASE WHEN frequency > 1 THEN if(R > 3, 'Champions', 'Loyal')
-                WHEN R > 3 THEN 'Recent One-Time'
-                WHEN M > 3 THEN 'High-Value At Risk'
-                ELSE if(R < 3, 'Lost', 'Need Attention') END AS segment
+           -- The six customer segments; the first rule that holds wins.
+           CASE WHEN frequency >= 2 AND R >= 4 THEN 'Champions'
+                WHEN frequency >= 2 THEN 'Loyal'
+                WHEN R >= 4 THEN 'Recent One-Time'
+                WHEN M >= 4 THEN 'High-Value At Risk'
+                WHEN R <= 2 THEN 'Lost'
+                ELSE 'Need Attention' END AS segment
     FROM scored
 ), people AS (
     SELECT * EXCLUDE (period) FROM segmentations WHERE period = 'now'

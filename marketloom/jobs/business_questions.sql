@@ -90,9 +90,10 @@ FROM order_parts
 GROUP BY payment_type
 ORDER BY orders DESC, payment_type NULLS LAST;
 
--- Q6: What does a late delivery do to the review?
-SELECT elt(1 + int(delay_days > 0) + int(delay_days > 7),
-           '1. On time / early', '2. Late 1-7 days', '3. Late 8+ days') AS delivery_bucket,
+-- Q6: What does a late delivery do to the review? The three labels are the reports' delay buckets.
+SELECT CASE WHEN delay_days <= 0 THEN '1. On time / early'
+            WHEN delay_days <= 7 THEN '2. Late 1-7 days'
+            WHEN delay_days > 7 THEN '3. Late 8+ days' END AS delivery_bucket,
        count(*) AS orders,
        round(sum(review_score) * 1000 DIV nullifzero(count(review_score)), -1) / 1000 AS avg_review_score
 FROM reviews JOIN orders USING (order_id)

@@ -16,7 +16,7 @@ from marketloom.plans import sales
 from marketloom.plans.sellers import LOW_SCORE
 from marketloom.runtime import materialize
 
-TOPICS = 4
+TOPICS = 6
 NO_TOPIC = 0
 WORDS_SHOWN = 8
 
@@ -24,6 +24,8 @@ WORDS_SHOWN = 8
 VOCABULARY_SIZE = 50_000
 TRAINING_STEPS = 20
 MIN_COMMENTS_PER_STEP = 2000
+# Under a sharper prior, topics lock onto stock phrases before they find the themes that connect them.
+TOPIC_PRIOR = 0.8
 
 
 def complaints(market: Marketplace, languages: Sequence[str] = ("english",)) -> DataFrame:
@@ -60,6 +62,7 @@ def with_topic(comments: DataFrame, topics: int = TOPICS, seed: int = 0) -> Data
         maxIter=TRAINING_STEPS,
         subsamplingRate=share_per_step,
         learningOffset=1.0,
+        docConcentration=[TOPIC_PRIOR],
         optimizeDocConcentration=False,
     )
     counted = counter.transform(comments)

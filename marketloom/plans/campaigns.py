@@ -1,4 +1,4 @@
-"""Marketing's uses of the customer segments: whom to win back, who moved, and whom to hold out."""
+"""Marketing's uses of the customer segments: whom to win back, who moved, whom to hold out, and what it brought."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from marketloom.plans.sales import PERSON, PURCHASED_AT
 from marketloom.runtime import concurrently, materialize
 
 MIGRATION_START = date(2018, 3, 1)
+CAMPAIGN_LAUNCH = date(2018, 3, 1)
 NEW_CUSTOMER = "New"
 
 
@@ -123,7 +124,7 @@ def campaign_lift(arms: DataFrame, campaign_sales: DataFrame) -> DataFrame:
 
 
 def run_campaign_lift(
-    spark: SparkSession, data_dir: str, launch: date = MIGRATION_START, campaign_days: int = 90, seed: int = 0
+    spark: SparkSession, data_dir: str, launch: date = CAMPAIGN_LAUNCH, campaign_days: int = 90, seed: int = 0
 ) -> DataFrame:
     """Draw the holdout as of a launch day, and compare what both arms spent afterwards.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -79,8 +81,11 @@ class CatalogWarehouse:
         # A catalog without a metastore forgets its tables when the application ends.
         if not spark.catalog.tableExists(name):
             self._create_database(spark)
-            spark.catalog.createTable(name, path, "parquet")
-        return spark.table(name)
+            return spark.catalog.createTable(name, path, "parquet")
+        # A later load into the same database, but to another location, takes the name over.
+        described = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name}).first()[0])
+        is_ours = files.absolute(spark, unquote(described["location"])) == path
+        return spark.table(name) if is_ours else spark.read.parquet(path)
 
     def holds(self, spark: SparkSession, table: str) -> bool:
         return files.is_complete(spark, f"{self.location}/{table}")

@@ -56,7 +56,7 @@ class StreamJob:
         return self.result()
 
     def _take(self, rows: DataFrame, epoch: int) -> None:
-        # Spark saves its state by computing the batch, so that must happen once: also if no table or several read it.
+        # Spark saves its state by computing the batch, so that must happen exactly once, however many read it.
         self.store(epoch + 1, materialize(rows) if self.keeps_state else rows)
 
 

@@ -14,16 +14,17 @@ pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Clocks in this zone jumped at midnight on 2017-10-15, so any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = build_session("marketloom-tests", "local[*]", settings)
+    session = build_session("marketloom-tests", "local[8]", settings)
     yield session
     session.stop()
 

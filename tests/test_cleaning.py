@@ -20,6 +20,7 @@ from tests.tables import frame, item, market_of, order, raw_frame, review
     ],
 )
 def test_invalid_time_text_fails_the_job_and_is_named(spark, table, row):
+    # The impossible date is made up for the test.
     with pytest.raises(SparkRuntimeException, match=r"Invalid time text in \w+: 2018-02-30"):
         getattr(market_of(spark, **{table: [row]}), table).collect()
 

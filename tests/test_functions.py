@@ -42,6 +42,7 @@ def test_a_time_that_the_session_zone_skips_keeps_its_value(spark):
 
 
 def test_only_real_times_in_the_two_forms_are_valid(spark):
+    # Made-up text that is nearly a time.
     invalid = [*INVALID_TIMES, "0000-01-01", "2018-03-05\n", "2018-03-05 10:00", "2018-03-05 23:59:60", "٢٠١٨-٠٣-٠٥"]
     verdicts = evaluate(spark, times.is_invalid_time("text"), text=[None, "2018-03-05", *invalid])
     assert verdicts == [False, False] + [True] * len(invalid)

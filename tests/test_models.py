@@ -11,6 +11,7 @@ from marketloom import Marketplace
 from marketloom.errors import MissingInputError
 from marketloom.models import clusters, customers, delivery, forecast, locations, offers, ratings, topics
 from marketloom.models.linear import LinearModel, Recipe, fit
+from marketloom.plans import rfm
 from tests.comparison import ask_cleaned, assert_same_table, rows_of, sorted_rows
 from tests.tables import buyer, frame, item, market_of, order, read_tables, review, write_tables
 
@@ -131,23 +132,32 @@ def test_a_steady_weekly_rhythm_is_forecast_exactly(spark):
     assert rows.forecast_revenue.to_numpy() == pytest.approx(rows.actual_revenue.to_numpy(float))
 
 
-def test_clusters_are_tight_and_settled(spark, tmp_path, medium_dir):
-    people = in_pandas(clusters.run_customer_clusters(spark, medium_dir, str(tmp_path)))
-    points = np.column_stack([people.recency, np.log(people.frequency), np.log1p(people.monetary)])
+def tight_and_settled_centres(people: pd.DataFrame) -> np.ndarray:
+    points = np.column_stack([people.recency, np.log(people.frequency), np.log1p(people.monetary.astype(float))])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[people.cluster == number].mean(axis=0) for number in range(1, 7)])
     squares = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (squares.argmin(axis=1) + 1 == people.cluster).mean() > 0.99
     assert squares.min(axis=1).sum() < 0.28 * (points**2).sum()
+    return centres
+
+
+def test_clusters_are_tight_and_settled(spark, tmp_path, medium_dir):
+    centres = tight_and_settled_centres(in_pandas(clusters.run_customer_clusters(spark, medium_dir, str(tmp_path))))
     reported = in_pandas(spark.read.parquet(f"{tmp_path}/cluster_centres")).sort_values("cluster")
     assert reported[list(clusters.AXES)].to_numpy() == pytest.approx(centres)
 
 
-@pytest.mark.parametrize("distinct", [1, 4, 6, 7])
-def test_few_distinct_people_fill_as_many_clusters_as_they_can(spark, distinct):
+def test_clusters_from_the_summary_are_as_good(spark, large_dir):
+    people = rfm.segmented_customers(Marketplace.from_parquet(spark, large_dir))
+    tight_and_settled_centres(in_pandas(clusters.customer_clusters(people, summary_rows=10_000)))
+
+
+@pytest.mark.parametrize(("distinct", "summary_rows"), [(1, 100), (4, 100), (6, 100), (7, 100), (7, 10)])
+def test_few_distinct_people_fill_as_many_clusters_as_they_can(spark, distinct, summary_rows):
     recency = [1] * 50 + [3**power for power in range(distinct)]
     people = frame(spark, recency=recency, frequency=[1] * len(recency), monetary=[Decimal(5)] * len(recency))
-    assigned = set(rows_of(clusters.customer_clusters(people).select("recency", "cluster")))
+    assigned = set(rows_of(clusters.customer_clusters(people, summary_rows=summary_rows).select("recency", "cluster")))
     assert len(assigned) == distinct
     assert {cluster for _, cluster in assigned} == set(range(1, min(distinct, 6) + 1))
 

@@ -80,6 +80,7 @@ def test_a_stopped_refresh_runs_only_what_is_unfinished(spark, tmp_path, resume,
 
 
 def test_new_input_or_a_torn_note_starts_the_refresh_over(tmp_path, resume, csv_dir):
+    # A made-up note that breaks off, as after a crash.
     (tmp_path / "._progress.json.crc").unlink()
     (tmp_path / "_progress.json").write_text('{"finger')
     assert resume(stop_after="clean") == ["clean"]
@@ -150,3 +151,10 @@ def test_a_load_replaces_rows_and_schema(spark, warehouse, loaded, awkward_dir):
 def test_a_forgetful_catalog_finds_its_tables_again(spark, loaded):
     reopened = CatalogWarehouse("reopened", loaded.warehouse.location)
     assert reopened.read(spark, "sellers").count() == 14
+
+
+def test_two_locations_under_one_database_name_are_not_mixed_up(spark, tmp_path):
+    warehouses = [CatalogWarehouse("shared_name", f"{tmp_path}/place {number}") for number in range(2)]
+    for number, target in enumerate(warehouses):
+        target.replace("sellers", frame(spark, number=[number]))
+    assert [rows_of(target.read(spark, "sellers")) for target in warehouses] == [[(0,)], [(1,)]]

@@ -91,6 +91,7 @@ def test_columns_are_typed_by_header_name(spark, tmp_path, line_breaks):
 
 @pytest.mark.parametrize(("record", "complaint"), [("a,8.5", "Invalid number in count: 8.5"), ("a,1,2", "MALFORMED")])
 def test_a_record_that_does_not_fit_fails_the_job(spark, tmp_path, record, complaint):
+    # The records are made up and broken on purpose.
     (tmp_path / "t.csv").write_text(f"id,count\n{record}\n")
     with pytest.raises(SPARK_FAILURES, match=complaint):
         csv_files.read_csv(spark, f"{tmp_path}/t.csv", {"count": "int"}).collect()

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.combine import lookup
-from marketloom.runtime import materialize
+from marketloom.operators.salting import salted_lookup
+from marketloom.runtime import stage
 
 _LEADS_PER_TAIL = 16
 
@@ -28,7 +29,7 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
 
     ``members`` holds distinct ``basket`` and ``item`` and is read more than once. ``item_a`` is the smaller item.
     """
-    edges = materialize(_with_degrees(members))
+    edges = stage(_with_degrees(members))
     is_common = F.col("frequency") >= F.col("size")
     rare = edges.where(~is_common)
 
@@ -41,9 +42,9 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
 def _with_degrees(members: DataFrame) -> DataFrame:
     """Edges with the item's ``frequency`` and the basket's ``size``, less those that cannot be in a repeated pair."""
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") >= 2)
-    recurring = lookup(members, frequencies, "item")
+    recurring = salted_lookup(members, frequencies, "item")
     sizes = recurring.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") >= 2)
-    return lookup(recurring, sizes, "basket")
+    return salted_lookup(recurring, sizes, "basket", origin=members)
 
 
 def _as_pairs(rows: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def _pairs_led_by(common: DataFrame, edges: DataFrame) -> DataFrame:
     partners = edges.select("basket", F.col("item").alias("partner"), F.col("frequency").alias("partner_frequency"))
     frequency, partner_frequency = F.col("frequency"), F.col("partner_frequency")
     leads = (frequency > partner_frequency) | ((frequency == partner_frequency) & (F.col("item") > F.col("partner")))
-    return _as_pairs(common.join(partners, "basket").where(leads))
+    return _as_pairs(salted_lookup(partners, common, "basket").where(leads))
 
 
 def _pairs_shared_by_two_baskets(rare: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ def salted_lookup(
     ``members`` are broadcast if all their sources together are within the session's broadcast limit.
     Otherwise the hot keys are looked for now, and their members are sent to every partition so that
     their rows can go to any. ``origin`` is a table with the same keys as ``rows`` that is cheaper to read.
+    A row whose key has several members is joined to each of them.
     """
     if _fits_broadcast(members):
         return lookup(rows, F.broadcast(members), key, how)

@@ -14,7 +14,7 @@ from marketloom.operators.cooccurrence import repeated_pairs
 from marketloom.operators.leaders import top_per_key
 from marketloom.operators.ordered import OrderedGroups
 from marketloom.plans import sales
-from marketloom.runtime import materialize
+from marketloom.runtime import materialize, stage
 
 # A product is in the first class whose percentage of all revenue the better products have not yet reached.
 REVENUE_CLASSES = {"A": 80, "B": 95}
@@ -77,7 +77,7 @@ def run_product_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def _baskets(market: Marketplace) -> DataFrame:
     """The distinct products of every delivered order, as ``basket`` and ``item``."""
     sold = sales.sales_per_order_and(market, "product_id")
-    return materialize(sold.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")))
+    return stage(sold.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")))
 
 
 def products_bought_together(market: Marketplace) -> DataFrame:

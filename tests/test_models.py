@@ -61,6 +61,18 @@ def test_returning_buyers_are_predicted(spark, large_dir):
     assert roc_auc(scored.returned, scored.return_probability) > 0.68
 
 
+def test_a_buyers_later_orders_never_affect_their_probability(spark, tmp_path, medium_dir):
+    statement = """
+        SELECT order_id FROM dated_orders
+        WHERE nth > 1 AND purchased_at >= '2018-03-01' AND purchased_at < latest_purchase"""
+    later, tables = set(ask_cleaned(statement, medium_dir).order_id), read_tables(medium_dir)
+    tables["orders"] = [row for row in tables["orders"] if row["order_id"] not in later]
+    original = customers.run_repeat_purchase_model(spark, medium_dir)
+    changed = customers.run_repeat_purchase_model(spark, write_tables(tmp_path, **tables))
+    assert changed.where("returned").count() < original.where("returned").count()
+    assert_same_table(changed.drop("returned"), original.drop("returned"))
+
+
 def test_the_most_promising_fifth_of_customers_brings_most_of_the_spend(spark, large_dir):
     result = customers.run_customer_value_forecast(spark, large_dir)
     statement = """

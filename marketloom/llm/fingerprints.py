@@ -152,11 +152,11 @@ def compare_spans(text: Column, other: Column, questions: Column) -> Column:
         flat = pa.StructArray.from_arrays(list(answers.values()), list(answers), mask=pa.array(~is_valid))
         return pa.ListArray.from_arrays(bounds, flat)
 
-    return sliced_function(answer, "array<struct<equal: boolean, left: long, right: long>>")(
-        text.cast("string"),
-        other.cast("string"),
-        questions.cast("array<struct<start: long, other_start: long, length: long>>"),
-    )
+    def in_order(question: Column) -> Column:
+        return F.struct(*(question[name].cast("long").alias(name) for name in ("start", "other_start", "length")))
+
+    answers_to = sliced_function(answer, "array<struct<equal: boolean, left: long, right: long>>")
+    return answers_to(text.cast("string"), other.cast("string"), F.transform(questions, in_order))
 
 
 def _comparison(own: PrefixHashes, other: PrefixHashes) -> pa.Array:

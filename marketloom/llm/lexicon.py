@@ -20,7 +20,7 @@ STEM_BYTES = 6
 MAX_CANDIDATES = 5_000
 
 # A term must be clearly telling in all texts, and still somewhat in those that better terms leave unexplained.
-_CLEARLY, _SOMEWHAT = 3.0, 2.0
+_CLEARLY, _SOMEWHAT = 3.0, 1.0
 _TERMS_THAT_EXPLAIN = 3
 _FILTER_BITS = 16
 

@@ -59,6 +59,12 @@ def split_records(csv_text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(csv_text, F.lit(_RECORD), 1), "")
 
 
+def breaks_off(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted field, or holds a carriage return before its end."""
+    unclosed = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+    return (line.contains('"') & line.rlike(unclosed)) | (line.contains("\r") & line.rlike(r"\r(?!\z)"))
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields as they are written, quotes included."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

@@ -6,12 +6,14 @@ from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketloom.functions.labels import first_match
 from marketloom.marketplace import Marketplace
 from marketloom.plans import profiling
-from marketloom.runtime import new_folder
-from marketloom.sources import csv_files
-from marketloom.sources.parquet import raw_name, replace_tables
+from marketloom.runtime import concurrently, new_folder
+from marketloom.sources import csv_files, csv_types
+from marketloom.sources.parquet import raw_name, replace_table, replace_tables
 
 
 class ExtractProfile(NamedTuple):
@@ -43,21 +45,18 @@ def clean_extract(
 ) -> CleaningReport:
     """Write the eight cleaned tables as ``<table>_clean`` CSV, and an audit of the cleaning under ``audit``.
 
-    Repeated rows are counted but not removed. ``rows_after`` is counted in what was written, and is
-    null for the category translation, which is folded into the products.
+    Repeated rows are counted but not removed. ``rows_after`` is counted while writing, and is null for
+    the category translation, which is folded into the products.
     """
-    raw = csv_files.read_manifest(spark, manifest, single_line=single_line)
-    csv_files.write_clean(spark, Marketplace.from_raw(raw).tables(), output_dir)
-    written = csv_files.read_clean(spark, output_dir)
-    row_counts = (
-        profiling.duplicate_rows(raw)
-        .withColumnRenamed("n_rows", "rows_before")
-        .join(profiling.row_counts(written, "rows_after"), "table_name", "left")
-    )
+    raw = csv_files.parsed_once(spark, csv_files.read_manifest(spark, manifest, single_line=single_line))
+    market = Marketplace.from_raw(raw)
+    written = csv_files.write_clean(spark, market.tables(), output_dir)
+    rows_after = first_match((F.col("table_name") == table, records) for table, records in written.items())
+    row_counts = profiling.duplicate_rows(raw).withColumnRenamed("n_rows", "rows_before")
     reports = CleaningReport(
-        row_counts,
-        profiling.value_counts(written["orders"], "order_status"),
-        profiling.null_counts({"products": written["products"]}),
+        row_counts.withColumn("rows_after", rows_after.cast("bigint")),
+        profiling.value_counts(market.orders, "order_status"),
+        profiling.null_counts({"products": market.products}),
     )
     return CleaningReport(**replace_tables(spark, reports._asdict(), f"{output_dir}/audit"))
 
@@ -70,6 +69,23 @@ def convert_extract(
     replace_tables(spark, {raw_name(table): rows for table, rows in raw.items()}, data_dir)
 
 
+def infer_types(spark: SparkSession, manifest: Mapping[str, str], output_dir: str) -> DataFrame:
+    """Work out the types of CSV tables that have no declared schema, and return the profile of their columns.
+
+    It is stored as ``columns`` in ``output_dir``, and each table, with its numbers as numbers, under ``tables``.
+    """
+    texts = csv_files.parsed_once(spark, csv_files.read_manifest(spark, manifest, dict.fromkeys(manifest, {})))
+    kinds = profiling.by_table({table: csv_types.column_kinds(text) for table, text in texts.items()})
+    profile = replace_table(kinds, f"{output_dir}/columns")
+
+    def deliver(table: str) -> None:
+        typed = csv_types.with_kinds(texts[table], profile.where(F.col("table_name") == table))
+        replace_table(typed, f"{output_dir}/tables/{table}")
+
+    concurrently(spark, deliver, texts)
+    return profile
+
+
 def hand_over_as_csv(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Write cleaned tables as CSV, and return them as the receiver will read them."""
     csv_files.write_clean(spark, tables, output_dir)

@@ -46,7 +46,7 @@ def require_match(verification: DataFrame) -> None:
 
 def load_warehouse(spark: SparkSession, clean_dir: str, warehouse: Warehouse) -> DataFrame:
     """Load the eight cleaned CSV outputs, typed, in place of the stored tables, and return the verification."""
-    tables = csv_files.read_clean(spark, clean_dir)
+    tables = csv_files.parsed_once(spark, csv_files.read_clean(spark, clean_dir))
     publish(spark, tables, warehouse)
     return verify_load(spark, tables, warehouse)
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.errors import MissingColumnsError, MissingInputError
-from marketloom.functions.csv_text import missing_as_null, parse_number
+from marketloom.functions.csv_text import breaks_off, missing_as_null, parse_number
 from marketloom.functions.times import parse_time
-from marketloom.runtime import concurrently
+from marketloom.runtime import concurrently, stage
 from marketloom.schemas import CLEAN, EXTRACT, TIME
 from marketloom.sources import files
+from marketloom.sources.csv_records import parse_lines, read_lines
+from marketloom.sources.csv_types import column_kinds, with_kinds
 
 # Quotes inside a field are doubled, and backslashes and padding are plain text.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -19,31 +22,43 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _READING = {"enforceSchema": False, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of headed CSV parts in place of the earlier one. Sorted rows stay in order of part name."""
+def write_csv(rows: DataFrame, path: str) -> int:
+    """Write a folder of headed CSV parts in place of the earlier one, and return the number of records.
+
+    Sorted rows stay in order of part name.
+    """
     files.require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
+    written = Observation()
+    writer = rows.observe(written, F.count("*").alias("records")).write.mode("overwrite")
+    writer.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
+    return written.get["records"]
 
 
 def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Read a CSV file or folder as text columns. A record that does not fit the header fails the job.
-
-    A file whose fields may hold line breaks can only be read from its start, by one task. Switch
-    ``line_breaks`` off for a huge single file that has none, and Spark splits it.
+    """Read a CSV file or folder as text columns, with null for empty fields and missing markers.
 
-    All records of one file must end like its header, in LF or in CRLF. In a CRLF file, Spark reads a
-    CRLF inside a field as LF.
+    Records may end in LF or CRLF, mixed at will, and one that does not fit the header fails the job. A large file is
+    always read by many tasks. A first look tells whether any field holds a line break; then records must be
+    rejoined, and a quote may stand only in a quoted field. Switch ``line_breaks`` off to save that look.
     """
-    return spark.read.options(**_DIALECT, **_READING, multiLine=line_breaks).csv(path)
+    text = spark.read.options(**_DIALECT, **_READING).csv(path)
+    if line_breaks and not (lines := read_lines(spark, path)).where(breaks_off(F.col("line"))).isEmpty():
+        text = parse_lines(lines, text.columns)
+    return text.withColumns({name: missing_as_null(name) for name in text.columns})
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_breaks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read a CSV file or folder and give the declared ``columns`` their types, by header name.
 
-    Empty fields and missing markers become null, and further columns pass through as text. A value
-    that does not fit its type fails the job.
+    Further columns pass through as text, and a value that does not fit its type fails the job. Without a
+    declaration, every column that holds only numbers is read as numbers.
     """
     text = read_csv_text(spark, path, line_breaks)
+    if columns is None:
+        text = stage(text)
+        return with_kinds(text, column_kinds(text))
     if absent := [name for name in columns if name not in text.columns]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
     conversions = {
@@ -51,7 +66,7 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str], line_br
         for name, kind in columns.items()
         if kind != "string"
     }
-    return text.withColumns({name: missing_as_null(name) for name in text.columns}).withColumns(conversions)
+    return text.withColumns(conversions)
 
 
 def read_manifest(
@@ -62,15 +77,21 @@ def read_manifest(
 ) -> dict[str, DataFrame]:
     """Read every table of a manifest, which maps table names to paths; all missing paths are reported at once.
 
-    ``single_line`` names the tables that are known to have no line breaks inside fields.
+    ``single_line`` names the tables that are known to have no line breaks inside fields. The types of a table
+    that ``schemas`` lacks are inferred.
     """
     if absent := [f"{table} ({path})" for table, path in manifest.items() if not files.exists(spark, path)]:
         raise MissingInputError(f"Missing CSV input: {', '.join(absent)}")
     return concurrently(
-        spark, lambda table: read_csv(spark, manifest[table], schemas[table], table not in single_line), manifest
+        spark, lambda table: read_csv(spark, manifest[table], schemas.get(table), table not in single_line), manifest
     )
 
 
+def parsed_once(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Keep tables from CSV as Parquet while the application runs, for a job that reads them several times."""
+    return concurrently(spark, lambda table: stage(tables[table]), tables)
+
+
 def extract_manifest(folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
     """Where the nine raw tables lie: ``<table>.csv`` in ``folder``, unless ``file_names`` has another name."""
     return {table: f"{folder}/{(file_names or {}).get(table, f'{table}.csv')}" for table in EXTRACT}
@@ -81,10 +102,10 @@ def clean_manifest(folder: str, tables: Collection[str] = tuple(CLEAN)) -> dict[
     return {table: f"{folder}/{table}_clean" for table in tables}
 
 
-def write_clean(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Hand cleaned tables over as CSV, replacing earlier output."""
+def write_clean(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
+    """Hand cleaned tables over as CSV, replacing earlier output, and return the number of records in each."""
     paths = clean_manifest(folder, tables)
-    concurrently(spark, lambda table: write_csv(tables[table], paths[table]), tables)
+    return concurrently(spark, lambda table: write_csv(tables[table], paths[table]), tables)
 
 
 def read_clean(spark: SparkSession, folder: str, tables: Collection[str] = tuple(CLEAN)) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.functions.sql_text import quoted
 from marketloom.runtime import concurrently
 from marketloom.schemas import EXTRACT, RAW, ddl
 from marketloom.sources import files
@@ -42,7 +43,7 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Store ``rows`` at ``path`` in place of the earlier table, and return the stored table."""
     files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def replace_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketloom.errors import MissingColumnsError, MissingInputError, OccupiedOutputError
 from marketloom.functions.csv_text import MISSING_MARKERS
+from marketloom.jobs import extract
 from marketloom.schemas import EXTRACT, MONEY, TIME
 from marketloom.sources import csv_files, feeds
 from marketloom.sources.batched_table import AppendTable, KeyedTable, greatest_wins
@@ -52,19 +53,9 @@ def write_with_record_ends(file: Path, texts: list[str], record_ends: list[str])
     return str(file)
 
 
-def beyond_spark(record_ends: list[str], reason: str):
-    return pytest.param(record_ends, marks=pytest.mark.xfail(strict=True, reason=f"Spark's CSV reader {reason}"))
-
-
 @pytest.mark.parametrize(
     "record_ends",
-    [
-        ["\n"],
-        ["\n", "\n\n"],
-        beyond_spark(["\r\n"], "turns a quoted CRLF into LF in a CRLF file"),
-        beyond_spark(["\r\n", "\n\n", "\r\n\r\n"], "knows one record end per file"),
-        beyond_spark(["\n", "\r\n"], "knows one record end per file"),
-    ],
+    [["\n"], ["\n", "\n\n"], ["\r\n"], ["\r\n", "\r\n\r\n"], ["\r\n", "\n\n", "\r\n\r\n"], ["\n", "\r\n"]],
     ids=repr,
 )
 def test_files_of_other_writers_are_read_whatever_ends_their_records(spark, tmp_path, record_ends):
@@ -72,10 +63,51 @@ def test_files_of_other_writers_are_read_whatever_ends_their_records(spark, tmp_
     assert rows_of(csv_files.read_csv(spark, path, {"number": "int"})) == as_read(hard_texts())
 
 
-def test_a_crlf_file_changes_in_nothing_but_its_quoted_line_breaks(spark, tmp_path):
-    path = write_with_record_ends(tmp_path / "t.csv", hard_texts(), ["\r\n", "\r\n\r\n"])
-    expected = as_read([text.replace("\r\n", "\n") for text in hard_texts()])
-    assert rows_of(csv_files.read_csv(spark, path, {"number": "int"})) == expected
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("has_line_breaks", [True, False])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, configure, has_line_breaks):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    texts = [*hard_texts(), 'a "field" over many blocks\n' * 2000, "last"]
+    texts = [text for text in texts if has_line_breaks or not {"\n", "\r"} & set(text or "")]
+    path = write_with_record_ends(tmp_path / "t.csv", texts, ["\r\n", "\n"])
+    rows = csv_files.read_csv(spark, path, {"number": "int"})
+    found = rows.withColumn("task", F.spark_partition_id()).toArrow().sort_by("number")
+    assert rows_of(found.drop_columns("task")) == as_read(texts)
+    assert len(found["task"].unique()) > 1
+
+
+def test_a_part_with_another_header_fails_the_job(spark, tmp_path):
+    (tmp_path / "one.csv").write_text('id,note\n1,"two\nlines"\n')
+    (tmp_path / "two.csv").write_text("note,id\nx,2\n")
+    with pytest.raises(SPARK_FAILURES, match="MALFORMED.*two.csv"):
+        csv_files.read_csv_text(spark, str(tmp_path)).collect()
+
+
+def test_types_are_inferred_from_all_values(spark, tmp_path):
+    records = ["id,a.b,huge,odd,none", "007,1.5e3,1,1,", '" +8 ",-.5,9223372036854775808,Infinity,NA', ",2,,3d,"]
+    (tmp_path / "t.csv").write_text("\n".join(records))
+    manifest = {"extra": f"{tmp_path}/t.csv"}
+    assert rows_of(extract.infer_types(spark, manifest, f"{tmp_path}/out").orderBy("position")) == [
+        ("extra", "id", 1, "whole", 2, 1, 7, 8),
+        ("extra", "a.b", 2, "number", 3, 0, -0.5, 1500),
+        ("extra", "huge", 3, "number", 2, 1, 1, 2.0**63),
+        ("extra", "odd", 4, "text", 3, 0, None, None),
+        ("extra", "none", 5, "empty", 0, 3, None, None),
+    ]
+    typed = csv_files.read_manifest(spark, manifest)["extra"]
+    assert rows_of(typed)[1] == (8, -0.5, 2.0**63, "Infinity", None)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/tables/extra")) == rows_of(typed)
+
+
+@pytest.mark.parametrize("city", ["Town", '"Two\r\nLines"'])
+def test_the_profile_counts_nulls_whatever_ends_the_records(spark, tmp_path, city):
+    records = [",".join(EXTRACT["sellers"]), f"a,1,{city},SP", "b,,Town,NA", "c,3,Town,"]
+    endings = {"crlf": ["\r\n"] * 4, "lf_first": ["\n", *["\r\n"] * 3], "crlf_first": ["\r\n", *["\n"] * 3]}
+    (tmp_path / "sellers").mkdir()
+    for name, ends in endings.items():
+        (tmp_path / "sellers" / f"{name}.csv").write_bytes("".join(map(str.__add__, records, ends)).encode())
+    profile = extract.profile_extract(spark, {"sellers": f"{tmp_path}/sellers"}, f"{tmp_path}/out").missing_values
+    assert sorted_rows(profile.drop("table_name")) == [("seller_state", 9, 4, 6), ("seller_zip_code_prefix", 9, 4, 3)]
 
 
 @pytest.mark.parametrize("line_breaks", [True, False])
@@ -89,7 +121,10 @@ def test_columns_are_typed_by_header_name(spark, tmp_path, line_breaks):
     ]
 
 
-@pytest.mark.parametrize(("record", "complaint"), [("a,8.5", "Invalid number in count: 8.5"), ("a,1,2", "MALFORMED")])
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [("a,8.5", "Invalid number in count: 8.5"), *((bad, "MALFORMED") for bad in ("a,1,2", '"a\nb",1,2', '"a,1\nb,2'))],
+)
 def test_a_record_that_does_not_fit_fails_the_job(spark, tmp_path, record, complaint):
     # The records are made up and broken on purpose.
     (tmp_path / "t.csv").write_text(f"id,count\n{record}\n")

@@ -11,7 +11,7 @@ from pathlib import Path
 
 from marketloom.entry_points import entry_points
 from marketloom.errors import MarketloomError
-from marketloom.jobs import extract, refresh, reports
+from marketloom.jobs import extract, load, refresh, reports
 from marketloom.schemas import CLEAN, EXTRACT
 from marketloom.session import build_session
 from marketloom.sources.csv_files import extract_manifest
@@ -48,6 +48,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _profile(options: argparse.Namespace) -> None:
     manifest = extract_manifest(options.input_dir, dict(options.file))
+    manifest |= {table: f"{options.input_dir}/{table}.csv" for table in options.also}
     for report in extract.profile_extract(build_session(), manifest, options.output_dir, options.single_line):
         report.show(ROWS_SHOWN, truncate=160)
 
@@ -70,9 +71,21 @@ def _refresh(options: argparse.Namespace) -> None:
     )
 
 
+def _load(options: argparse.Namespace) -> None:
+    verification = load.load_warehouse(build_session(), options.clean_dir, _warehouse(options))
+    verification.show(ROWS_SHOWN)
+    load.require_match(verification)
+
+
 def _ask(options: argparse.Namespace) -> None:
     script = options.script.read_text(encoding="utf-8")
-    answers = reports.answer_questions(build_session(), _warehouse(options), options.output_dir, script, tuple(CLEAN))
+    if options.in_database and not options.jdbc:
+        raise SystemExit("marketloom: --in-database needs --jdbc")
+    request = (build_session(), _warehouse(options), options.output_dir, script)
+    if options.in_database:
+        answers = reports.ask_database(*request)
+    else:
+        answers = reports.answer_questions(*request, tuple(CLEAN))
     for name, answer in answers.items():
         print(name)
         answer.show(ROWS_SHOWN, truncate=60)
@@ -81,7 +94,8 @@ def _ask(options: argparse.Namespace) -> None:
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     if options.jdbc:
         settings = json.loads(options.jdbc.read_text(encoding="utf-8"))
-        return JdbcWarehouse(settings.pop("url"), settings)
+        url, partitioning = settings.pop("url"), settings.pop("partitioning", {})
+        return JdbcWarehouse(url, settings, partitioning=partitioning)
     return CatalogWarehouse(options.database, options.tables)
 
 
@@ -111,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     target = warehouse.add_mutually_exclusive_group(required=True)
     target.add_argument("--tables", metavar="FOLDER", help="keep the cleaned tables here, in Spark's catalog")
-    target.add_argument("--jdbc", type=Path, metavar="FILE", help="JSON with a database's url and other JDBC options")
+    target.add_argument("--jdbc", type=Path, metavar="FILE", help="JSON with url, JDBC options and partitioning")
     warehouse.add_argument("--database", default="marketloom", help="name in the catalog (default: %(default)s)")
 
     parser = argparse.ArgumentParser("marketloom", description=__doc__)
@@ -126,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     profile = commands.add_parser("profile", parents=[csv_input], help="show shapes, gaps and first rows of CSV input")
+    profile.add_argument("--also", action="append", default=[], metavar="TABLE", help="a further <table>.csv")
     profile.set_defaults(command=_profile)
 
     convert = commands.add_parser("convert", parents=[csv_input], help="turn CSV input into raw Parquet tables")
@@ -136,8 +151,13 @@ def _parser() -> argparse.ArgumentParser:
     stages.add_argument("--start-over", action="store_true", help="also redo the stages that are finished")
     stages.set_defaults(command=_refresh)
 
+    loading = commands.add_parser("load", parents=[warehouse], help="load a folder of cleaned CSV and verify it")
+    loading.add_argument("clean_dir", help="folder of the eight <table>_clean outputs")
+    loading.set_defaults(command=_load)
+
     ask = commands.add_parser("ask", parents=[warehouse], help="run a SQL script on the loaded tables")
     ask.add_argument("script", type=Path)
     ask.add_argument("output_dir")
+    ask.add_argument("--in-database", action="store_true", help="have the database run the script, in its own dialect")
     ask.set_defaults(command=_ask)
     return parser

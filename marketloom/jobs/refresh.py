@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import json
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -51,43 +50,37 @@ def full_refresh(
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
     refresh = Refresh(spark, csv_files.extract_manifest(input_dir, file_names), single_line, output_dir, warehouse)
-    # Fails on a missing file or column before anything is written.
-    csv_files.read_manifest(spark, refresh.manifest, single_line=single_line)
-
-    progress = _Progress(spark, f"{output_dir}/_progress.json", refresh.fingerprint())
-    finished = [] if start_over else progress.read()
-    wanted = list(STAGES)[: list(STAGES).index(stop_after) + 1]
-    for index, stage in enumerate(wanted):
-        if stage in finished and refresh.is_intact(stage):
+    # Reads only the headers, to fail on a missing file or column before anything is written.
+    csv_files.read_manifest(spark, refresh.manifest, single_line=refresh.manifest)
+
+    progress = _Progress(spark, f"{output_dir}/_progress", refresh.fingerprint())
+    stages = list(STAGES)
+    for index, stage in enumerate(stages[: stages.index(stop_after) + 1]):
+        if not start_over and progress.is_finished(stage) and refresh.is_intact(stage):
             logger.info("Stage %s is already finished", stage)
             continue
         # From here on, this stage and all that build on it are unfinished until they have run again.
-        progress.write(wanted[:index])
+        for outdated in reversed(stages[index:]):
+            progress.mark(outdated, finished=False)
         logger.info("Running stage %s", stage)
         refresh.run(stage)
-        finished = wanted[: index + 1]
-        progress.write(finished)
+        progress.mark(stage, finished=True)
     return refresh
 
 
 @dataclass(frozen=True)
 class _Progress:
-    """A note of the finished stages, which holds only for the inputs that they ran on."""
+    """One note per stage with the inputs that it finished on. A crash in mid-note costs only that stage."""
 
     spark: SparkSession
-    path: str
+    folder: str
     fingerprint: str
 
-    def read(self) -> list[str]:
-        try:
-            note = json.loads(files.read_note(self.spark, self.path) or "{}")
-        except json.JSONDecodeError:
-            logger.warning("%s was not written to its end; starting over", self.path)
-            return []
-        return note["finished"] if note.get("fingerprint") == self.fingerprint else []
+    def is_finished(self, stage: str) -> bool:
+        return files.read_note(self.spark, f"{self.folder}/{stage}") == self.fingerprint
 
-    def write(self, finished: list[str]) -> None:
-        files.write_note(self.spark, self.path, json.dumps({"fingerprint": self.fingerprint, "finished": finished}))
+    def mark(self, stage: str, finished: bool) -> None:
+        files.write_note(self.spark, f"{self.folder}/{stage}", self.fingerprint if finished else "unfinished")
 
 
 @dataclass(frozen=True)
@@ -102,8 +95,7 @@ class Refresh:
 
     def fingerprint(self) -> str:
         """Text that changes with the warehouse and with any input file's name, size or time. No content is read."""
-        listing = self.spark.read.format("binaryFile").load(list(self.manifest.values()))
-        of_files = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        of_files = files.fingerprint(self.spark, self.manifest.values())
         return hashlib.sha256(f"{of_files} {self.warehouse.address}".encode()).hexdigest()
 
     def run(self, stage: str) -> None:

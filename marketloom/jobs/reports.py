@@ -16,8 +16,8 @@ from marketloom.plans import business, charts, rfm
 from marketloom.runtime import concurrently, materialize, new_folder
 from marketloom.sources import csv_files
 from marketloom.sources.parquet import replace_tables
-from marketloom.sources.sql_script import run_script
-from marketloom.sources.warehouse import Warehouse, sql_session
+from marketloom.sources.sql_script import named_statements, run_script
+from marketloom.sources.warehouse import JdbcWarehouse, Warehouse, sql_session
 
 SEGMENT_TABLES = ("orders", "order_items", "customers")
 CHART_TABLES = (*SEGMENT_TABLES, "reviews", "products")
@@ -75,6 +75,12 @@ def answer_questions(
     return _in_stored_order(spark, answers, output_dir)
 
 
+def ask_database(spark: SparkSession, database: JdbcWarehouse, output_dir: str, script: str) -> dict[str, DataFrame]:
+    """Have the database itself run the queries of a script, in its own dialect. Only the answers leave it."""
+    asked = {name: database.query(spark, statement) for name, statement in named_statements(script).items()}
+    return _in_stored_order(spark, replace_tables(spark, asked, output_dir), output_dir)
+
+
 def write_chart_datasets(
     spark: SparkSession,
     warehouse: Warehouse,

@@ -1,7 +1,7 @@
 """Bring stored monthly revenue up to date after late deliveries and cancellations.
 
-``baseline`` holds the extract's figures and never changes; ``monthly_revenue`` holds the current ones,
-in one partition per month. A restatement adds what the changed orders move to the baseline, and
+``baseline`` holds the extract's figures and changes only with it; ``monthly_revenue`` holds the current
+ones, in one partition per month. A restatement adds what the changed orders move to the baseline, and
 rewrites only the months whose stored row differs. So it also restores a month that a crash has lost.
 """
 
@@ -20,7 +20,7 @@ from marketloom.runtime import materialize, new_folder
 from marketloom.schemas import MONEY, ddl
 from marketloom.sources import files
 from marketloom.sources.feeds import UPDATE_ORDER, screen_order_updates
-from marketloom.sources.parquet import read_raw, replace_table
+from marketloom.sources.parquet import raw_name, read_raw, replace_table
 
 BASELINE = {"month": "string", "orders_before": "bigint", "revenue_before": MONEY}
 CURRENT = {**BASELINE, "revenue_after": MONEY, "orders_added": "bigint", "orders_removed": "bigint"}
@@ -92,10 +92,17 @@ def _movements(market: Marketplace, updates: DataFrame) -> DataFrame:
 
 
 def run_monthly_revenue_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store monthly revenue unless it is there, restate it from the change feed, and show what moved."""
+    """Restate stored monthly revenue from the change feed, and show what moved.
+
+    Both tables are first built anew, unless an earlier run finished building them from the same files.
+    """
     market = Marketplace.from_parquet(spark, data_dir)
     folder = output_dir or new_folder(spark, "restatement")
-    if not files.is_complete(spark, f"{folder}/baseline"):
+    extract = files.fingerprint(spark, (f"{data_dir}/{raw_name(table)}" for table in ("orders", "order_items")))
+    is_intact = files.is_complete(spark, f"{folder}/baseline") and files.exists(spark, f"{folder}/monthly_revenue")
+    if not is_intact or files.read_note(spark, f"{folder}/_built_from") != extract:
+        files.write_note(spark, f"{folder}/_built_from", "unfinished")
         store_monthly_revenue(market, folder)
+        files.write_note(spark, f"{folder}/_built_from", extract)
     restate_monthly_revenue(market, read_raw(spark, data_dir, "order_updates"), folder)
     return read_monthly_revenue(spark, folder)

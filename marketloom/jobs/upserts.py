@@ -8,14 +8,14 @@ and neither loses a row nor quarantines one twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.functions.labels import bin_number
 from marketloom.operators.combine import lookup
+from marketloom.operators.ordered import OrderedGroups
 from marketloom.plans.cleaning import clean_orders, clean_reviews, review_recency
 from marketloom.runtime import new_folder
 from marketloom.sources.batched_table import AppendTable, KeyedTable, greatest_wins
@@ -47,17 +47,12 @@ def upsert_orders(cleaned: DataFrame, updates: DataFrame, folder: str, batches:
     table = KeyedTable(spark, f"{folder}/orders", dict(start.dtypes), ["order_id"], greatest_wins(version))
     table.replace(EXTRACT_BATCH, start)
 
-    def by_export_time(new: DataFrame) -> Column:
-        seconds = (F.col("exported_at") - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
-        borders = new.agg(F.percentile_approx(seconds, [index / batches for index in range(batches)])).first()[0]
-        return bin_number(seconds, (borders or [])[1:])
-
     def screen(batch: DataFrame) -> Screened:
         accepted, rejected = screen_order_updates(batch)
         return Screened(clean_orders(accepted), rejected.distinct())
 
     quarantine = AppendTable(spark, f"{folder}/quarantine", {**dict(updates.dtypes), "reason": "string"})
-    _merge_feed(updates, "update_id", by_export_time, screen, f"{folder}/inbox", table, quarantine)
+    _merge_feed(updates, ["exported_at", "update_id"], batches, screen, f"{folder}/inbox", table, quarantine)
     return Upserted(table.read(), quarantine.read())
 
 
@@ -73,34 +68,32 @@ def upsert_reviews(cleaned: DataFrame, files: DataFrame, folder: str, batches: i
     table = KeyedTable(spark, f"{folder}/reviews", dict(start.dtypes), ["order_id"], greatest_wins(version))
     table.replace(EXTRACT_BATCH, start)
 
-    def by_name(_: DataFrame) -> Column:
-        return 1 + F.pmod(F.xxhash64("file_name"), F.lit(batches))
-
     def screen(batch: DataFrame) -> Screened:
         accepted, rejected = screen_review_files(batch)
         return Screened(accepted.withColumn("origin", F.lit("file")), rejected)
 
     quarantine = AppendTable(spark, f"{folder}/quarantine", REJECTED_RECORDS)
-    _merge_feed(files, "file_name", by_name, screen, f"{folder}/inbox", table, quarantine)
+    _merge_feed(files, ["file_name"], batches, screen, f"{folder}/inbox", table, quarantine)
     return Upserted(table.read(), quarantine.read())
 
 
 def _merge_feed(
     feed: DataFrame,
-    key: str,
-    batch_of: Callable[[DataFrame], Column],
+    order: Sequence[str],
+    batches: int,
     screen: Callable[[DataFrame], Screened],
     inbox_path: str,
     table: KeyedTable,
     quarantine: AppendTable,
 ) -> None:
-    """Take the feed's unseen keys into the inbox, then merge the open batches. ``batch_of`` counts from 1."""
+    """Take the feed's unseen keys into the inbox, then merge the open batches. The key is last in ``order``."""
+    key = order[-1]
     inbox = AppendTable(feed.sparkSession, inbox_path, {**dict(feed.dtypes), "batch": "bigint"})
     new, taken = feed, EXTRACT_BATCH
     if inbox.last_batch() >= 0:
         new = lookup(feed, inbox.read().select(key).distinct(), key, "anti")
         taken = inbox.read().agg(F.max("batch")).first()[0] or EXTRACT_BATCH
-    inbox.commit(inbox.last_batch() + 1, new.withColumn("batch", taken + batch_of(new)))
+    inbox.commit(inbox.last_batch() + 1, _in_batches(new, order, batches, taken))
 
     waiting = inbox.read().where(F.col("batch") > table.last_batch())
     for number in sorted(waiting.agg(F.collect_set("batch")).first()[0]):
@@ -109,6 +102,13 @@ def _merge_feed(
         table.commit(number, accepted)
 
 
+def _in_batches(new: DataFrame, order: Sequence[str], batches: int, taken: int) -> DataFrame:
+    """Cut the keys, in order, into equal batches after number ``taken``. Only too few keys make fewer batches."""
+    keys = OrderedGroups.of(new.select(*order).distinct(), [], order)
+    batch = taken + F.ceil(F.col("position") * batches / max(keys.rows.count(), 1))
+    return lookup(new, keys.with_position("position").rows.select(order[-1], batch.alias("batch")), order[-1])
+
+
 def run_order_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the order changes into the stored orders, and return those with the change that each shows."""
     cleaned = clean_orders(read_raw(spark, data_dir, "orders"))

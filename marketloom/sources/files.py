@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from marketloom.errors import OccupiedOutputError
 
@@ -53,6 +54,12 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in reversed(file_system.globStatus(location.suffix("/*"))))
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """Text that changes with the name, size or time of any file at or below the paths. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small control file, or ``None`` if there is none."""
     file_system, location = locate(spark, path)

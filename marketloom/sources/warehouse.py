@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,9 @@ from marketloom.errors import MissingInputError
 from marketloom.runtime import new_folder
 from marketloom.sources import files
 
+# The SQLSTATE for "no such table" of PostgreSQL, MySQL, SQL Server and Db2, and Derby's for a table and a schema.
+_MISSING_TABLE_STATES = frozenset({"42P01", "42S02", "S0002", "42704", "42X05", "42Y07"})
+
 _catalog_lock = threading.Lock()
 
 
@@ -28,6 +31,10 @@ class Warehouse(Protocol):
     def address(self) -> str:
         """Text that tells this warehouse from any other."""
 
+    @property
+    def is_bucketed(self) -> bool:
+        """Whether the rows of an order lie in the same bucket of every table."""
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` in place of the table's earlier rows and schema."""
 
@@ -64,6 +71,10 @@ class CatalogWarehouse:
     def address(self) -> str:
         return f"{self.database}@{self.location}"
 
+    @property
+    def is_bucketed(self) -> bool:
+        return bool(self.order_buckets)
+
     def replace(self, table: str, rows: DataFrame) -> None:
         path = self._path(rows.sparkSession, table)
         files.require_replaceable(rows.sparkSession, path)
@@ -121,6 +132,10 @@ class JdbcWarehouse:
     def address(self) -> str:
         return self.url
 
+    @property
+    def is_bucketed(self) -> bool:
+        return False
+
     def replace(self, table: str, rows: DataFrame) -> None:
         settings = {"dbtable": table, "batchsize": self.batch_size, "numPartitions": self.max_connections}
         rows.write.format("jdbc").mode("overwrite").options(**self._with_connection(settings)).save()
@@ -132,7 +147,9 @@ class JdbcWarehouse:
     def holds(self, spark: SparkSession, table: str) -> bool:
         try:
             self.read(spark, table)
-        except (Py4JJavaError, PySparkException):
+        except Py4JJavaError as error:
+            if _MISSING_TABLE_STATES.isdisjoint(_sql_states(spark, error.java_exception)):
+                raise
             return False
         return True
 
@@ -148,6 +165,14 @@ class JdbcWarehouse:
         return {"url": self.url, "preferTimestampNTZ": True, "fetchsize": self.batch_size, **self.options, **settings}
 
 
+def _sql_states(spark: SparkSession, error: JavaObject | None) -> Iterator[str]:
+    """The codes that the database gave for an error and its causes."""
+    while error is not None:
+        if is_instance_of(spark.sparkContext._gateway, error, "java.sql.SQLException"):
+            yield error.getSQLState()
+        error = error.getCause()
+
+
 def sql_session(spark: SparkSession, warehouse: Warehouse, tables: Iterable[str]) -> SparkSession:
     """A session with the caller's settings in which SQL finds the stored tables under their plain names.
 

@@ -1,5 +1,6 @@
 """The command line, and what the jobs ask of their cluster."""
 
+import json
 import os
 import re
 from pathlib import Path
@@ -46,6 +47,25 @@ def test_loaded_tables_answer_a_script(tmp_path, small_dir, capsys):
     assert (tmp_path / "answers" / "shops" / "_SUCCESS").exists()
 
 
+def test_cleaned_files_are_loaded_into_a_database_that_answers_by_itself(spark, tmp_path, small_dir):
+    entry_points()["csv_sink"](spark, small_dir, f"{tmp_path}/clean")
+    # Derby ships with Spark and runs inside its process.
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    by_zip = {"partitionColumn": "seller_zip_code_prefix", "lowerBound": 0, "upperBound": 99_999, "numPartitions": 3}
+    settings = {"url": "jdbc:derby:memory:command_line;create=true", "partitioning": {"sellers": by_zip}}
+    (tmp_path / "database.json").write_text(json.dumps(settings))
+    target = ["--jdbc", f"{tmp_path}/database.json"]
+    main(["load", f"{tmp_path}/clean", *target])
+
+    def ask(statement: str, *options: str) -> int:
+        (tmp_path / "script.sql").write_text(statement)
+        main(["ask", f"{tmp_path}/script.sql", f"{tmp_path}/answers", *target, *options])
+        return spark.read.parquet(f"{tmp_path}/answers/statement_1").first()[0]
+
+    assert ask("SELECT count(DISTINCT task) FROM (SELECT spark_partition_id() AS task FROM sellers)") > 1
+    assert ask("SELECT COUNT(*) AS n FROM sys.systables WHERE tabletype = 'T'", "--in-database") == 8
+
+
 @pytest.mark.usefixtures("spark")
 def test_missing_input_ends_the_program_with_a_plain_message(tmp_path):
     with pytest.raises(SystemExit, match="marketloom: Missing CSV input: orders"):

@@ -7,6 +7,7 @@ import pytest
 from marketloom import Marketplace
 from marketloom.errors import IntegrityError
 from marketloom.jobs import restatement, star_schema, upserts
+from marketloom.schemas import EXTRACT
 from marketloom.sources import feeds
 from marketloom.sources.parquet import read_raw
 from tests.comparison import assert_same_table, defined_result, sorted_rows
@@ -65,6 +66,39 @@ def test_a_restatement_rewrites_only_the_months_that_move(spark, tmp_path):
     assert restate() == expected
 
 
+def test_a_restatement_survives_a_crash_between_its_tables_and_a_new_extract(spark, tmp_path, monkeypatch):
+    changes = [update(1, order("A", "2018-02-05"))]
+    data_dir = write_tables(tmp_path, orders=[order("A")], order_items=[item("A", 1)], order_updates=changes)
+    store = restatement.replace_table
+
+    def store_only_the_baseline(rows, path, *options):
+        if not path.endswith("baseline"):
+            raise OSError("power cut")
+        return store(rows, path, *options)
+
+    for revenue in (1, 21):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+            patch.setattr(restatement, "replace_table", store_only_the_baseline)
+            restatement.run_monthly_revenue_restatement(spark, data_dir, f"{tmp_path}/out")
+        restated = restatement.run_monthly_revenue_restatement(spark, data_dir, f"{tmp_path}/out")
+        assert sorted_rows(restated) == [("2018-01", revenue, 0, 0, 1), ("2018-02", 0, revenue, 1, 0)]
+        add_file(tmp_path, "order_items", [item("A", 20, position=2)])
+
+
+def test_changes_that_were_exported_together_still_make_three_batches(spark, tmp_path):
+    changes = [{**update(n, order("A")), "exported_at": datetime(2018, 10, 1 + (n == 1))} for n in (1, 2, 3, 4, 4)]
+    upserts.run_order_upsert(spark, write_tables(tmp_path, order_updates=changes), f"{tmp_path}/out")
+    inbox = spark.read.parquet(f"{tmp_path}/out/inbox/*").select("update_id", "batch")
+    assert sorted_rows(inbox) == [(1, 3), (2, 1), (3, 2), (4, 3), (4, 3)]
+
+
+def test_two_review_files_make_two_batches(spark, tmp_path):
+    files = [{"file_name": name, "csv_text": ",".join(EXTRACT["reviews"])} for name in "ab"]
+    upserts.run_review_upsert(spark, write_tables(tmp_path, review_files=files), f"{tmp_path}/out")
+    inbox = spark.read.parquet(f"{tmp_path}/out/inbox/*").select("file_name", "batch")
+    assert sorted_rows(inbox) == [("a", 1), ("b", 2)]
+
+
 def test_the_star_check_finds_repeated_and_missing_members(spark, small_dir):
     star = star_schema.build_star(Marketplace.from_parquet(spark, small_dir))
     faulty = {**star, "dim_seller": star["dim_seller"].union(star["dim_seller"]), "dim_date": star["dim_date"].limit(0)}

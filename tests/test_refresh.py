@@ -7,12 +7,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from marketloom import Marketplace
 from marketloom.errors import IntegrityError, MissingInputError
 from marketloom.jobs import extract, load, refresh, reports
 from marketloom.plans import business
-from marketloom.schemas import CLEAN
+from marketloom.schemas import CLEAN, EXTRACT
 from marketloom.sources import csv_files
 from marketloom.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 from tests.comparison import assert_same_table, defined_result, rows_of, sorted_rows
@@ -79,11 +80,11 @@ def test_a_stopped_refresh_runs_only_what_is_unfinished(spark, tmp_path, resume,
     assert_same_table(spark.read.parquet(f"{tmp_path}/report/Q7"), defined_result("top_sellers", awkward_dir))
 
 
-def test_new_input_or_a_torn_note_starts_the_refresh_over(tmp_path, resume, csv_dir):
+def test_a_torn_note_costs_one_stage_and_new_input_all(tmp_path, resume, csv_dir):
     # A made-up note that breaks off, as after a crash.
-    (tmp_path / "._progress.json.crc").unlink()
-    (tmp_path / "_progress.json").write_text('{"finger')
-    assert resume(stop_after="clean") == ["clean"]
+    (tmp_path / "_progress" / ".load.crc").unlink()
+    (tmp_path / "_progress" / "load").write_text("4f")
+    assert resume(stop_after="load") == ["load"]
     assert resume(shutil.copytree(csv_dir, f"{tmp_path}/new input"), stop_after="clean") == ["clean"]
 
 
@@ -148,6 +149,30 @@ def test_a_load_replaces_rows_and_schema(spark, warehouse, loaded, awkward_dir):
     assert_same_table(warehouse.read(spark, "orders"), defined_result("clean_orders", awkward_dir))
 
 
+def test_a_database_that_cannot_be_reached_is_not_taken_for_an_empty_one(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    with pytest.raises(Py4JJavaError, match="not found"):
+        JdbcWarehouse("jdbc:derby:memory:never_created").holds(spark, "orders")
+
+
+def test_the_audit_counts_repeats_and_gaps_from_one_parse(spark, tmp_path, monkeypatch):
+    seller, products = {"seller_id": "s", "seller_city": "NA"}, [{"product_id": "p", "product_weight_g": 1}]
+    tables = dict.fromkeys(EXTRACT, []) | {"sellers": [seller, seller, {"seller_id": "s"}], "products": products}
+    manifest, parse = csv_files.extract_manifest(write_csv_extract(tmp_path / "csv", tables)), csv_files.parsed_once
+
+    def parse_and_blank_the_files(*arguments):
+        parsed = parse(*arguments)
+        for path in manifest.values():
+            Path(path).write_text("")
+        return parsed
+
+    monkeypatch.setattr(csv_files, "parsed_once", parse_and_blank_the_files)
+    report = extract.clean_extract(spark, manifest, f"{tmp_path}/out")
+    counts = report.row_counts.where("rows_before > 0")
+    assert sorted_rows(counts) == [("products", 1, 0, 1), ("sellers", 3, 2, 3)]
+    assert [row.n_nulls for row in report.product_nulls.collect()] == [1] * 7
+
+
 def test_a_forgetful_catalog_finds_its_tables_again(spark, loaded):
     reopened = CatalogWarehouse("reopened", loaded.warehouse.location)
     assert reopened.read(spark, "sellers").count() == 14

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_LISTED_KEYS = 200
+# About 30 MB of ids.
+MAX_BROADCAST_KEYS = 500_000
+
 
 def lookup(
     rows: DataFrame, members: DataFrame, on: str | Sequence[str], how: str = "inner", match_nulls: bool = False
@@ -35,6 +39,19 @@ def lookup(
     return rows.join(keyed_members.drop(*keys), [same_hash, *same_key], how).drop(*member_keys.values())
 
 
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose non-null key is in ``batch``, which must be cheap to read again.
+
+    The batch is counted. A few keys become a filter that reaches the scan, which can then skip most of a sorted
+    table. More are broadcast, and only for a batch that is itself large is the table shuffled.
+    """
+    keys = batch.select(key).dropna()
+    size = keys.count()
+    if size <= MAX_LISTED_KEYS:
+        return table.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    return lookup(table, F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys.distinct(), key, "semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames below each other by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.sql_text import quoted
-from marketloom.operators.combine import lookup
+from marketloom.operators.combine import lookup, with_keys_of
 from marketloom.operators.leaders import first_per_key
 from marketloom.schemas import ddl
 from marketloom.sources import files
@@ -74,7 +74,10 @@ class AppendTable:
         return self._conformed(rows).withColumn(BATCH, F.lit(batch).cast("bigint"))
 
     def _write(self, batch: int, kind: str, rows: DataFrame) -> None:
-        self._stamped(batch, rows).write.mode("overwrite").parquet(self._folder(batch, kind))
+        self._arranged(self._stamped(batch, rows), kind).write.mode("overwrite").parquet(self._folder(batch, kind))
+
+    def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
+        return rows
 
     def _scan(self, folders: Sequence[tuple[int, str]]) -> DataFrame:
         schema = ddl({**self.columns, BATCH: "bigint"})
@@ -90,12 +93,15 @@ class KeyedTable(AppendTable):
     new snapshot instead. Nothing is ever deleted here; :meth:`obsolete_folders` tells what may be.
 
     ``merge`` reduces rows to at most one per key, and must not care how they were cut into batches.
-    Without it, a batch must hold each key once, and its rows replace the earlier ones.
+    Without it, a batch must hold each key once, and its rows replace the earlier ones. A row that
+    fails the SQL condition ``keep`` takes its key out of the table. Files are sorted by key, so that a
+    few keys can be found without reading all rows.
     """
 
     keys: Sequence[str]
     merge: Merge | None = None
     snapshot_every: int = 16
+    keep: str = "true"
 
     def commit(self, batch: int, rows: DataFrame) -> None:
         """Insert the new keys of a batch and update the known ones, unless it has been merged before."""
@@ -123,22 +129,28 @@ class KeyedTable(AppendTable):
         changed_keys = changes.select(*self.keys).distinct()
         untouched = lookup(snapshot, changed_keys, self.keys, "anti", match_nulls=True)
         outdated = lookup(snapshot, changed_keys, self.keys, "semi", match_nulls=True)
-        return untouched.drop(BATCH).unionByName(self._merged(outdated.unionByName(changes)))
+        return untouched.drop(BATCH).unionByName(self._merged(outdated.unionByName(changes)).where(self.keep))
 
     def rows_of(self, batch: int) -> DataFrame:
         """The rows that a complete batch wrote: its own, or all of them if it wrote a snapshot."""
         return self._scan(self._current_folders(before=batch + 1)[:1]).where(F.col(BATCH) == batch).drop(BATCH)
 
     def rows_before(self, batch: int, wanted: DataFrame) -> DataFrame:
-        """The rows of the keys in ``wanted`` as they were before ``batch``, also if that has been merged since."""
-        stored = self._scan(self._current_folders(before=batch))
-        return self._merged(lookup(stored, wanted.select(*self.keys), self.keys, "semi", match_nulls=True))
+        """The rows of the keys in ``wanted`` as they were before ``batch``, also if that has been merged since.
+
+        The table must have one key, which is never null.
+        """
+        (key,) = self.keys
+        return self._merged(with_keys_of(self._scan(self._current_folders(before=batch)), wanted, key))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither a reader nor a repeat of the last batch will use again."""
         needed = self._current_folders(before=self.last_batch())
         return [self._folder(*folder) for folder in self._complete_folders(before=needed[-1][0])] if needed else []
 
+    def _arranged(self, rows: DataFrame, kind: str) -> DataFrame:
+        return (rows.where(self.keep) if kind == _SNAPSHOT else rows).sortWithinPartitions(*self.keys)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         merged = self.merge(rows, self.keys) if self.merge else first_per_key(rows, self.keys, [F.desc(BATCH)])
         return self._conformed(merged)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.labels import first_match
@@ -12,11 +12,12 @@ from marketloom.plans import sales
 from marketloom.plans.cleaning import clean_orders
 from marketloom.plans.sales import ESTIMATED_AT
 from marketloom.runtime import new_folder
+from marketloom.schemas import TIME
 from marketloom.sources.batched_table import AppendTable, KeyedTable
 from marketloom.sources.feeds import UPDATE_ORDER, screen_order_updates
 from marketloom.sources.parquet import read_raw, stream_raw
 from marketloom.streaming.job import StreamJob
-from marketloom.streaming.state import RevisedTotals, first_arrivals, totals_table
+from marketloom.streaming.state import RevisedTotals, first_arrivals, prepared, totals_table
 
 
 def latest_change(updates: DataFrame, *columns: str) -> DataFrame:
@@ -32,18 +33,20 @@ def order_status_job(updates: DataFrame, orders: DataFrame, folder: str) -> Stre
     updated = KeyedTable(spark, f"{folder}/updated_orders", dict(changed.dtypes), ["order_id"])
     measures = {"orders": "bigint", "updated_orders": "bigint"}
     counts = totals_table(spark, f"{folder}/status_counts", {"order_status": "string"}, measures)
-    counts.commit(0, orders.select("order_status", F.lit(1), F.lit(0)).toDF(*counts.columns))
+    starts = orders.select("order_id", F.col("order_status").alias("first_status"))
+    starts = prepared(starts, f"{folder}/first_statuses", "order_id")
+    counts.commit(0, starts.select("first_status", F.lit(1), F.lit(0)).toDF(*counts.columns))
 
     def contribution(rows: DataFrame) -> DataFrame:
         """An updated order is in its current status, and no longer in the one that it started in."""
         enters = rows.select("order_status", "sign", "sign")
-        leaves = rows.drop("order_status").join(orders, "order_id").select("order_status", -F.col("sign"), F.lit(0))
+        leaves = rows.where(F.col("first_status").isNotNull()).select("first_status", -F.col("sign"), F.lit(0))
         return stack(moves.toDF(*counts.columns) for moves in (enters, leaves))
 
     def result() -> DataFrame:
         return counts.read().where(F.col("order_status").isNotNull() & (F.col("orders") > 0))
 
-    return StreamJob(changed, RevisedTotals(updated, counts, contribution).store, result, folder)
+    return StreamJob(changed, RevisedTotals(updated, counts, contribution, starts).store, result, folder)
 
 
 def run_stream_order_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,33 +93,44 @@ def run_stream_daily_order_activity(spark: SparkSession, data_dir: str, output_d
     return daily_activity_job(updates, output_dir or new_folder(spark, "order-activity")).catch_up()
 
 
-def current_alerts(orders: DataFrame) -> DataFrame:
-    """Orders that arrived late, or are still open a day past their estimate as of the latest change to any order."""
-    now = orders.agg(F.max("updated_at")).scalar()
-    is_open = F.col("order_status").isin(*sales.OPEN_STATUSES)
-    alert = first_match([(sales.is_delivered(), "delivered_late"), (is_open, "overdue")])
+def _is_open() -> Column:
+    return F.col("order_status").isin(*sales.OPEN_STATUSES)
+
+
+def _judged(orders: DataFrame, now: Column) -> DataFrame:
+    """Each order's possible ``alert``, which holds if ``days_late`` is positive."""
+    alert = first_match([(sales.is_delivered(), "delivered_late"), (_is_open(), "overdue")])
     days_late = first_match(
-        [(sales.is_delivered(), F.col("delay_days")), (is_open, whole_days_between(F.col(ESTIMATED_AT), now))]
+        [(sales.is_delivered(), F.col("delay_days")), (_is_open(), whole_days_between(F.col(ESTIMATED_AT), now))]
     )
-    return orders.select("order_id", alert.alias("alert"), days_late.alias("days_late")).where(F.col("days_late") > 0)
+    return orders.select("order_id", alert.alias("alert"), days_late.alias("days_late"))
 
 
 def late_delivery_alerts_job(updates: DataFrame, folder: str) -> StreamJob:
-    """One alert per order that missed its estimate. Updates with invalid times are ignored.
+    """One alert per order that arrived late, or is still open a day past its estimate as of the latest change.
 
-    Every batch moves the clock, so the alerts are drawn anew from the stored orders. That way an order
-    is reported although it stays silent, and an alert goes away with its cause.
+    A batch judges its own orders, and those open ones that it makes a day later by moving the clock. That way an
+    order is reported although it stays silent, and an alert goes away with its cause. Updates with invalid times
+    are ignored.
     """
     spark = updates.sparkSession
     accepted = clean_orders(screen_order_updates(updates).accepted)
-    changed = latest_change(accepted, "order_status", ESTIMATED_AT, "delay_days")
-    orders = KeyedTable(spark, f"{folder}/orders", dict(changed.dtypes), ["order_id"])
+    changed = latest_change(accepted, "order_status", ESTIMATED_AT, "delay_days").withColumn("is_open", _is_open())
+    open_orders = KeyedTable(spark, f"{folder}/open_orders", dict(changed.dtypes), ["order_id"], keep="is_open")
+    clock = KeyedTable(spark, f"{folder}/clock", {"before": TIME, "now": TIME}, ["now"])
     columns = {"order_id": "string", "alert": "string", "days_late": "bigint"}
-    alerts = KeyedTable(spark, f"{folder}/alerts", columns, ["order_id"])
+    alerts = KeyedTable(spark, f"{folder}/alerts", columns, ["order_id"], keep="days_late > 0")
 
     def store(batch: int, rows: DataFrame) -> None:
-        orders.commit(batch, rows)
-        alerts.replace(batch, current_alerts(orders.read()))
+        times = stack([clock.read().selectExpr("now AS before", "now"), rows.selectExpr("updated_at AS now")])
+        clock.replace(batch, times.agg(*(F.max(name).alias(name) for name in clock.columns)))
+        open_orders.commit(batch, rows)
+
+        readings = clock.read().selectExpr("string(before)", "string(now)").first()
+        before, now = (F.lit(reading).cast(TIME) for reading in readings)
+        was_late, is_late = (whole_days_between(F.col(ESTIMATED_AT), time) for time in (before, now))
+        silent = open_orders.read().where(is_late > F.greatest(was_late, F.lit(0))).join(rows, "order_id", "anti")
+        alerts.commit(batch, _judged(silent.unionByName(rows), now))
 
     return StreamJob(changed, store, alerts.read, folder)
 

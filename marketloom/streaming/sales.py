@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.times import month_label
 from marketloom.marketplace import Marketplace
+from marketloom.operators.combine import with_keys_of
 from marketloom.operators.salting import salted_lookup
 from marketloom.plans import sales
 from marketloom.plans.cleaning import clean_orders
@@ -18,7 +19,7 @@ from marketloom.schemas import MONEY, TIME
 from marketloom.sources.batched_table import KeyedTable
 from marketloom.sources.parquet import stream_raw
 from marketloom.streaming.job import StreamJob
-from marketloom.streaming.state import RevisedTotals, totals_table
+from marketloom.streaming.state import RevisedTotals, prepared, totals_table
 
 
 def monthly_revenue_job(items: DataFrame, market: Marketplace, folder: str) -> StreamJob:
@@ -32,7 +33,7 @@ def monthly_revenue_job(items: DataFrame, market: Marketplace, folder: str) -> S
 
     def contribution(orders: DataFrame) -> DataFrame:
         sign = F.col("sign")
-        return orders.join(months, "order_id").select(
+        return orders.where(F.col("month").isNotNull()).select(
             "month",
             (sign * F.col("units")).alias("units"),
             sign.alias("orders"),
@@ -42,7 +43,8 @@ def monthly_revenue_job(items: DataFrame, market: Marketplace, folder: str) -> S
     measures = {"units": "bigint", "orders": "bigint", "revenue": MONEY}
     monthly = totals_table(spark, f"{folder}/monthly_revenue", {"month": "string"}, measures)
     orders = KeyedTable(spark, f"{folder}/order_totals", dict(order_totals.dtypes), ["order_id"])
-    return StreamJob(order_totals, RevisedTotals(orders, monthly, contribution).store, monthly.read, folder)
+    totals = RevisedTotals(orders, monthly, contribution, prepared(months, f"{folder}/order_months", "order_id"))
+    return StreamJob(order_totals, totals.store, monthly.read, folder)
 
 
 def run_stream_monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,8 +74,8 @@ def customer_value_job(orders: DataFrame, market: Marketplace, folder: str) -> S
     )
 
     def store(batch: int, sold: DataFrame) -> None:
-        valued = sales.item_totals(market.order_items).join(sold, "order_id")
-        placed = salted_lookup(valued, market.customers, "customer_id", origin=sold)
+        valued = sales.item_totals(with_keys_of(market.order_items, sold, "order_id")).join(sold, "order_id")
+        placed = salted_lookup(valued, with_keys_of(market.customers, sold, "customer_id"), "customer_id", origin=sold)
         purchases = placed.select(PERSON, PURCHASED_AT, PURCHASED_AT, F.lit(1), "revenue")
         people.commit(batch, purchases.toDF(PERSON, *columns))
 

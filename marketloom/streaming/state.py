@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.operators.combine import with_keys_of
 from marketloom.sources.batched_table import BATCH, KeyedTable
 
 
@@ -31,6 +32,13 @@ def totals_table(spark: SparkSession, path: str, keys: Mapping[str, str], measur
     return KeyedTable(spark, path, {**keys, **measures}, list(keys), add_up, snapshot_every=1)
 
 
+def prepared(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """The static side of a job, computed on its first start only and stored in order of its unique key."""
+    table = KeyedTable(rows.sparkSession, path, dict(rows.dtypes), [key])
+    table.replace(0, rows)
+    return table.read()
+
+
 @dataclass(frozen=True)
 class RevisedTotals:
     """Totals over entities that can change, such as orders per status.
@@ -38,12 +46,14 @@ class RevisedTotals:
     Spark cannot aggregate a stream of updates again, because an update does not say what it replaces.
     So the entities are stored, and each batch takes the old contribution of its entities out of the
     totals and puts the new one in. ``contribution`` maps entities to rows of ``totals``, unaggregated,
-    with every measure multiplied by their ``sign``.
+    with every measure multiplied by their ``sign``. It sees the columns of a :func:`prepared` table
+    ``static`` too, null for an entity that has no row there. Of both tables, only the batch's keys are fetched.
     """
 
     entities: KeyedTable
     totals: KeyedTable
     contribution: Callable[[DataFrame], DataFrame]
+    static: DataFrame | None = None
 
     def store(self, batch: int, changed: DataFrame) -> None:
         """Take a batch of new or changed entities."""
@@ -51,4 +61,7 @@ class RevisedTotals:
         new = self.entities.rows_of(batch)
         old = self.entities.rows_before(batch, new)
         signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+        if self.static is not None:
+            (key,) = self.entities.keys
+            signed = signed.join(with_keys_of(self.static, new, key), key, "left")
         self.totals.commit(batch, self.contribution(signed))

@@ -1,5 +1,7 @@
 """Arrival order, batch boundaries, crashes and restarts must not show in a stream's result."""
 
+from datetime import datetime
+from functools import partial
 from random import Random
 
 import pytest
@@ -9,8 +11,9 @@ from marketloom.sources.feeds import read_review_folder
 from marketloom.sources.parquet import read_raw, stream_raw
 from marketloom.streaming import order_changes, reviews
 from tests.comparison import ask_duckdb, assert_same_table, defined_result, rows_of
+from tests.event_log import most_rows_moved
 from tests.faults import crash_while_writing
-from tests.tables import add_file, read_tables, review, write_tables
+from tests.tables import add_file, buyer, item, order, read_tables, review, write_tables
 
 # For each job: the tables that it reads as streams, and the table that it writes last in a batch.
 STREAMS = {
@@ -44,6 +47,27 @@ def test_three_shuffled_deliveries_and_a_crash_give_the_batch_result(spark, tmp_
     assert_same_table(deliver_and_run(2), defined_result(name, awkward_dir))
 
 
+@pytest.mark.parametrize("name", sorted(set(STREAMS) - {"stream_review_files"}))
+def test_a_small_batch_neither_shuffles_nor_rewrites_a_whole_table(spark, tmp_path, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    at, ids = datetime(2018, 9, 1), [str(number) for number in range(3000)]
+    orders = [order(key, delivered="2018-02-01", estimated="2018-01-20") for key in ids]
+    tables = {
+        "orders": orders,
+        "order_items": [item(key, 1) for key in ids],
+        "customers": [buyer(key, key) for key in ids],
+        "reviews": [review(key, 3) for key in ids],
+        "order_updates": [{**row, "update_id": n, "updated_at": at, "exported_at": at} for n, row in enumerate(orders)],
+    }
+    streamed, _ = STREAMS[name]
+    data_dir = write_tables(tmp_path, **tables | {table: tables[table][10:] for table in streamed})
+    catch_up = partial(entry_points()[name], spark, data_dir, f"{tmp_path}/out")
+    assert most_rows_moved(spark, tmp_path / "first", catch_up) > 2900
+    for table in streamed:
+        add_file(tmp_path, table, tables[table][:10])
+    assert 10 <= most_rows_moved(spark, tmp_path / "later", catch_up) <= 40
+
+
 def test_a_late_update_is_set_aside_once_although_it_is_sent_again(spark, tmp_path, awkward_dir):
     for _ in range(2):
         add_file(tmp_path, "order_updates", read_tables(awkward_dir)["order_updates"])

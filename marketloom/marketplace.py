@@ -19,12 +19,13 @@ class Marketplace:
     """The input of every analysis. A table is opened when it is first used.
 
     ``open_table`` returns a cleaned table by name, as ``spark.table`` does, and ``open_raw`` the raw table
-    behind it, where there is one.
+    behind it, where there is one. ``is_bucketed`` says that the tables are stored in buckets of ``order_id``.
     """
 
-    def __init__(self, open_table: OpenTable, open_raw: OpenTable | None = None):
+    def __init__(self, open_table: OpenTable, open_raw: OpenTable | None = None, is_bucketed: bool = False):
         self._table = cache(open_table)
         self._raw = open_raw
+        self.is_bucketed = is_bucketed
 
     @classmethod
     def from_raw(cls, raw: Mapping[str, DataFrame]) -> Marketplace:
@@ -40,7 +41,7 @@ class Marketplace:
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse: Warehouse) -> Marketplace:
         """Use tables that are already cleaned and stored. This is the fast way to run many analyses."""
-        return cls(partial(warehouse.read, spark))
+        return cls(partial(warehouse.read, spark), is_bucketed=warehouse.is_bucketed)
 
     def tables(self, names: tuple[str, ...] = tuple(CLEAN)) -> dict[str, DataFrame]:
         """The named tables; all eight by default."""

@@ -7,6 +7,8 @@ before a join, their hot keys are therefore spread explicitly.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ MAX_HOT_KEYS = 200
 
 _COUNTED_SHARE = 0.01
 
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+
 
 def salted_lookup(
     rows: DataFrame, members: DataFrame, key: str, how: str = "inner", origin: DataFrame | None = None
@@ -25,13 +29,17 @@ def salted_lookup(
     """Like :func:`~marketloom.operators.combine.lookup`, for rows that may be copies of each other.
 
     ``members`` are broadcast if all their sources together are within the session's broadcast limit.
-    Otherwise the hot keys are looked for now, and their members are sent to every partition so that
-    their rows can go to any. ``origin`` is a table with the same keys as ``rows`` that is cheaper to read.
+    Otherwise the hot keys are looked for, once per table and key, and their members are sent to every partition
+    so that their rows can go to any. ``origin`` is a table with the same keys as ``rows`` that is cheaper to read.
     A row whose key has several members is joined to each of them.
     """
     if _fits_broadcast(members):
         return lookup(rows, F.broadcast(members), key, how)
-    hot_keys = _hot_keys(rows if origin is None else origin, key)
+    counted = rows if origin is None else origin
+    known = _known_hot_keys.setdefault(counted, {})
+    if key not in known:
+        known[key] = _hot_keys(counted, key)
+    hot_keys = known[key]
     if not hot_keys:
         return lookup(rows, members, key, how)
 

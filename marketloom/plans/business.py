@@ -13,7 +13,6 @@ from marketloom.functions.labels import delivery_bucket
 from marketloom.functions.numbers import rounded_ratio
 from marketloom.functions.times import month_label, month_start
 from marketloom.marketplace import Marketplace
-from marketloom.operators.combine import lookup
 from marketloom.operators.leaders import largest_first, top_with_total
 from marketloom.plans import sales
 
@@ -203,7 +202,7 @@ def top_sellers(market: Marketplace, n: int = LEADERS) -> DataFrame:
     """The sellers with most revenue. Their mean review is taken over units sold, not over orders."""
     orders = sales.with_review_score(sales.delivered_orders(market), market, "left")
     sellers = (
-        lookup(sales.item_totals(market.order_items, "seller_id"), orders, "order_id")
+        sales.with_order(sales.item_totals(market.order_items, "seller_id"), orders, market)
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("orders"),

@@ -16,6 +16,7 @@ from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import lookup
 from marketloom.plans import business, rfm, sales
 from marketloom.schemas import TIME
+from marketloom.sources.parquet import read_raw
 
 # The months that the trend chart shows by default; those before and after are incomplete.
 FIRST_MONTH = "2017-01"
@@ -23,7 +24,7 @@ LAST_MONTH = "2018-08"
 
 
 def purchased_within(first_month: str, last_month: str) -> Column:
-    """Whether the purchase lies in an inclusive range of months. It compares times, so it reaches the scan."""
+    """Whether the purchase lies in an inclusive range of months. It reaches the scan of a cleaned table."""
     last = date.fromisoformat(f"{last_month}-01")
     after_last = date(last.year + last.month // 12, last.month % 12 + 1, 1)
     purchased_at = F.col(sales.PURCHASED_AT)
@@ -57,7 +58,10 @@ def monthly_revenue_chart(
 
 def run_report_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the data of the revenue trend chart."""
-    return monthly_revenue_chart(sales.sales_per_order(Marketplace.from_parquet(spark, data_dir)))
+    # Time text sorts like time, and no day of a month is the 32nd. A range of text reaches the scan of a raw table.
+    in_range = F.col(sales.PURCHASED_AT).between(FIRST_MONTH, f"{LAST_MONTH}-32")
+    orders, items = read_raw(spark, data_dir, "orders").where(in_range), read_raw(spark, data_dir, "order_items")
+    return monthly_revenue_chart(sales.sales_per_order(Marketplace.from_raw({"orders": orders, "order_items": items})))
 
 
 def top_categories_chart(sold: DataFrame, n: int = business.LEADERS, digits: int | None = 1) -> DataFrame:

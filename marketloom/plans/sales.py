@@ -62,9 +62,14 @@ def sales_per_order(market: Marketplace, known: Sequence[str] = ()) -> DataFrame
     return delivered_orders(market, known).join(item_totals(market.order_items), "order_id")
 
 
+def with_order(lines: DataFrame, orders: DataFrame, market: Marketplace) -> DataFrame:
+    """Join several rows per order to their ``orders``. Bucketed tables meet where they lie, without a shuffle."""
+    return lines.join(orders, "order_id") if market.is_bucketed else lookup(lines, orders, "order_id")
+
+
 def sales_per_order_and(market: Marketplace, key: str) -> DataFrame:
     """One row per delivered order and its ``seller_id`` or ``product_id``, with order columns and item totals."""
-    return lookup(item_totals(market.order_items, key), delivered_orders(market), "order_id")
+    return with_order(item_totals(market.order_items, key), delivered_orders(market), market)
 
 
 def sales_per_order_and_category(market: Marketplace) -> DataFrame:

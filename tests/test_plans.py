@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom import Marketplace
 from marketloom.jobs.load import store_cleaned
+from marketloom.operators import salting
 from marketloom.operators.combine import lookup
 from marketloom.plans import business, charts, cleaning, delivery, sales
 from marketloom.sources.warehouse import CatalogWarehouse
@@ -37,6 +38,23 @@ def test_a_filter_on_known_times_reaches_the_scan_of_their_text(spark, small_dir
     assert "review_comment_message" not in plan
 
 
+def test_the_range_of_months_reaches_the_scan_of_time_text(spark, small_dir, configure, plan_of):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = plan_of(charts.run_report_monthly_revenue(spark, small_dir))
+    assert "GreaterThanOrEqual(order_purchase_timestamp,2017-01)" in plan
+    assert "LessThanOrEqual(order_purchase_timestamp,2018-08-32)" in plan
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_hot_keys_are_looked_for_once_per_table_and_key(spark, small_dir, monkeypatch):
+    searched = []
+    monkeypatch.setattr(salting, "_hot_keys", lambda _, key: searched.append(key) or [])
+    market = Marketplace.from_parquet(spark, small_dir)
+    for plan in (business.overall_kpis, business.top_states, business.top_categories, charts.revenue_cells):
+        plan(market)
+    assert searched == ["customer_id", "product_id"]
+
+
 def test_reviews_are_reduced_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(cleaning.run_clean_reviews(spark, small_dir)))
 
@@ -59,7 +77,9 @@ def test_products_are_broadcast_only_within_the_limit(spark, small_dir, configur
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_bucketed_warehouse_joins_orders_without_a_shuffle(spark, tmp_path, small_dir, plan_of):
     bucketed = CatalogWarehouse("bucketed", str(tmp_path), order_buckets=3)
-    market = Marketplace.from_warehouse(spark, store_cleaned(spark, small_dir, ("orders", "order_items"), bucketed))
+    tables = ("orders", "order_items", "reviews", "sellers")
+    market = Marketplace.from_warehouse(spark, store_cleaned(spark, small_dir, tables, bucketed))
+    assert not re.search(r"hashpartitioning\(.*order_id", plan_of(business.top_sellers(market)))
     plan = plan_of(charts.monthly_revenue_chart(sales.sales_per_order(market)))
     assert "hashpartitioning(order_id" not in plan
     assert "GreaterThanOrEqual(order_purchase_timestamp,2017-01-01" in plan

@@ -9,7 +9,7 @@ expanding each edge at its end of lower degree (Chiba and Nishizeki, 1985):
 * otherwise it is *rare* there, and is followed to its few other baskets instead.
 
 So an edge costs the smaller of its two degrees. A huge basket has only a handful of common items, and
-an item that is in every basket is never followed.
+an item that is in every basket is never followed. No basket ever lists more pairs than it has.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
     rare = edges.where(~is_common)
 
     counted = _pairs_led_by(edges.where(is_common), edges).withColumn("together", F.lit(1))
-    uncounted = _pairs_shared_by_two_baskets(rare).withColumn("together", F.lit(0))
+    uncounted = candidate_pairs(rare).withColumn("together", F.lit(0))
     candidates = counted.unionByName(uncounted).groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
     return _plus_rare_baskets(candidates, rare).where(F.col("together") >= 2)
 
@@ -59,23 +59,33 @@ def _pairs_led_by(common: DataFrame, edges: DataFrame) -> DataFrame:
     return _as_pairs(salted_lookup(partners, common, "basket").where(leads))
 
 
-def _pairs_shared_by_two_baskets(rare: DataFrame) -> DataFrame:
-    """Pairs whose items are both rare in two baskets. Every one of them is in the result.
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of items, some many times, among which are all that two baskets of ``members`` share.
 
-    So the items that two baskets share number at most about the square root of the result's size.
+    A basket lists the pairs within each of its overlaps with later baskets, or, where those would be more, its own
+    pairs once. The first is cheap for a huge basket, and the second for baskets that are much alike.
     """
-    others = rare.select("item", F.col("basket").alias("other_basket"))
-    overlaps = (
-        rare.join(others, "item")
-        .where(F.col("basket") < F.col("other_basket"))
-        .groupBy("basket", "other_basket")
-        .agg(F.array_sort(F.collect_list("item")).alias("shared"))
-        .where(F.size("shared") >= 2)
-    )
-    # Each tail of an overlap gives the pairs of its first few items, so a long one is shared among many tasks.
+    others = members.select("item", F.col("basket").alias("other_basket"))
+    meetings = salted_lookup(members, others, "item").where(F.col("basket") < F.col("other_basket"))
+    overlaps = stage(meetings.groupBy("basket", "other_basket").count().where(F.col("count") >= 2))
+
+    n_pairs = F.col("count").cast("double") * (F.col("count") - 1)
+    costs = overlaps.groupBy("basket").agg(F.sum(n_pairs).alias("in_overlaps"))
+    costly = costs.join(members.groupBy("basket").count(), "basket").where(F.col("in_overlaps") > n_pairs)
+    listed_whole = stage(costly.select("basket"))
+
+    items = F.array_sort(F.collect_list("item")).alias("shared")
+    whole = lookup(members, listed_whole, "basket", "semi").groupBy("basket").agg(items)
+    followed = salted_lookup(lookup(members, listed_whole, "basket", "anti"), others, "item", origin=members)
+    in_parts = followed.where(F.col("basket") < F.col("other_basket")).groupBy("basket", "other_basket").agg(items)
+    return _pairs_within(whole.select("shared").union(in_parts.select("shared")).where(F.size("shared") >= 2))
+
+
+def _pairs_within(lists: DataFrame) -> DataFrame:
+    """Each tail of a list gives the pairs of its first few items, so a long one is shared among many tasks."""
     size = F.size("shared")
     starts = F.explode(F.sequence(F.lit(1), size - 1, F.lit(_LEADS_PER_TAIL)))
-    tails = overlaps.withColumn("start", starts).select(F.slice("shared", "start", size).alias("shared")).distinct()
+    tails = lists.withColumn("start", starts).select(F.slice("shared", "start", size).alias("shared")).distinct()
     leads = tails.select("shared", F.posexplode(F.slice("shared", 1, _LEADS_PER_TAIL)).alias("index", "item"))
     return _as_pairs(leads.select("item", F.explode(F.slice("shared", F.col("index") + 2, size)).alias("partner")))
 

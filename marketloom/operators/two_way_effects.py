@@ -3,46 +3,32 @@
 The effects minimise the squared errors of ``mean + member effect + group effect`` plus a penalty on
 their own squares. Given the groups' effects, each member's is a shrunken mean, so members drop out
 of the equations and may be as many as they like. What remains has one unknown per group. It is
-solved directly if the groups are few, and otherwise by conjugate gradients on DataFrames.
+solved by conjugate gradients on DataFrames, so the groups may be many too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketloom.errors import NotConvergedError
 from marketloom.operators.combine import lookup
-from marketloom.runtime import materialize, stage
-
-# The matrix of the direct solution then has at most 250,000 entries.
-MAX_DIRECT_GROUPS = 500
+from marketloom.runtime import stage
 
 _TOLERANCE = 1e-11
 _MAX_STEPS = 2000
 
 
-def member_effects(cells: DataFrame, penalty: float, max_direct_groups: int = MAX_DIRECT_GROUPS) -> DataFrame:
+def member_effects(cells: DataFrame, penalty: float) -> DataFrame:
     """Each ``member`` with its ``n`` observations, their ``total``, the overall ``mean`` and its own ``effect``.
 
     ``cells`` has one row per non-null ``member`` and ``group``, with the count ``n`` and the sum ``total`` of the
     values observed there. ``penalty`` must be positive.
     """
-    cells = materialize(cells)
+    cells = stage(cells)
     mean = F.lit(cells.agg(F.sum("total") / F.sum("n")).first()[0]).cast("double")
     centred = cells.withColumn("excess", F.col("total") - mean * F.col("n"))
-    groups = centred.groupBy("group").agg((F.sum("n") + penalty).alias("diagonal"), F.sum("excess").alias("excess"))
-
-    few = groups.limit(max_direct_groups + 1).toArrow()
-    if few.num_rows <= max_direct_groups:
-        group_effects = _solve_directly(centred, few, penalty)
-    else:
-        group_effects = _solve_iteratively(centred, groups, penalty)
+    group_effects = _group_effects(centred, penalty)
 
     own_excess = F.col("excess") - F.col("n") * F.col("effect")
     return lookup(centred, group_effects, "group").groupBy("member").agg(
@@ -57,55 +43,42 @@ def _shrunken_mean(amount: Column, penalty: float) -> Column:
     return F.sum(amount) / (F.sum("n") + penalty)
 
 
-def _solve_directly(cells: DataFrame, groups: pa.Table, penalty: float) -> DataFrame:
-    """Tasks sum up what their members absorb, as a matrix over the groups with the right-hand side as last column."""
-    names, size = groups["group"].combine_chunks(), groups.num_rows
-
-    def absorbed_by(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        absorbed = np.zeros((size, size + 1))
-        for batch in batches:
-            group, n = batch["cells"].flatten().flatten()
-            counts = np.zeros((batch.num_rows, size))
-            counts[batch["cells"].value_parent_indices(), pc.index_in(group, names)] = n
-            shares = counts / (counts.sum(axis=1, keepdims=True) + penalty)
-            absorbed += shares.T @ np.column_stack([counts, batch["excess"]])
-        yield pa.record_batch({"entry": np.arange(absorbed.size), "amount": absorbed.ravel()})
-
-    # A member has at most one cell for each of the few groups.
+def _group_effects(cells: DataFrame, penalty: float) -> DataFrame:
+    """Conjugate gradients with the diagonal as preconditioner. A step is one write, which also yields four sums."""
+    n, diagonal, residual, direction, image = map(F.col, ("n", "diagonal", "residual", "direction", "image"))
     members = cells.groupBy("member").agg(
-        F.collect_list(F.struct("group", "n")).alias("cells"), F.sum("excess").alias("excess")
+        (F.sum("n") + penalty).alias("weight"), _shrunken_mean(F.col("excess"), penalty).alias("taken")
     )
-    sums = members.drop("member").mapInArrow(absorbed_by, "entry bigint, amount double").groupBy("entry")
-    amounts = sums.agg(F.sum("amount").alias("amount")).toArrow().sort_by("entry")["amount"]
-    absorbed = amounts.to_numpy().reshape(size, size + 1)
-    matrix = np.diag(groups["diagonal"].to_numpy()) - absorbed[:, :size]
-    effects = np.linalg.solve(matrix, groups["excess"].to_numpy() - absorbed[:, size])
-    return cells.sparkSession.createDataFrame(pa.table({"group": names, "effect": effects}))
-
-
-def _solve_iteratively(cells: DataFrame, groups: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients with the diagonal as preconditioner. Only two numbers per step leave the cluster."""
-    diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
-
-    def with_absorbed(vectors: DataFrame, rows: DataFrame, amount: Column) -> DataFrame:
-        taken = rows.groupBy("member").agg(_shrunken_mean(amount, penalty).alias("taken"))
-        per_group = lookup(cells, taken, "member").groupBy("group")
-        return vectors.join(per_group.agg(F.sum(F.col("n") * F.col("taken")).alias("absorbed")), "group")
-
-    def total(vectors: DataFrame, amount: Column) -> float:
-        return vectors.agg(F.sum(amount)).first()[0]
-
-    target = F.col("excess") - F.col("absorbed")
-    start = {"effect": F.lit(0.0), "residual": target, "direction": target / diagonal}
-    vectors = stage(with_absorbed(groups, cells, F.col("excess")).withColumns(start).drop("excess", "absorbed"))
-    error = first_error = total(vectors, residual * residual / diagonal)
+    groups = lookup(cells, members, "member").groupBy("group").agg(
+        (F.sum("n") + penalty).alias("own_weight"),
+        (F.sum(n - n * (n / F.col("weight"))) + penalty).alias("diagonal"),
+        F.sum(F.col("excess") - n * F.col("taken")).alias("residual"),
+    )
+    vectors = stage(groups).withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+    products = {
+        "error": residual * residual / diagonal,
+        "curvature": direction * image,
+        "cross": residual * image / diagonal,
+        "square": image * image / diagonal,
+    }
+
+    enough = None
     for _ in range(_MAX_STEPS):
-        if error <= _TOLERANCE**2 * first_error:
+        reached = lookup(cells, vectors, "group").groupBy("member")
+        taken = reached.agg(_shrunken_mean(n * direction, penalty).alias("taken"))
+        absorbed = lookup(cells, taken, "member").groupBy("group").agg(F.sum(n * F.col("taken")).alias("image"))
+        pushed = vectors.join(absorbed, "group").withColumn("image", F.col("own_weight") * direction - image)
+        sums = Observation()
+        pushed = stage(pushed.observe(sums, *(F.sum(product).alias(name) for name, product in products.items())))
+        error, curvature, cross, square = (sums.get[name] for name in products)
+        if not error:
             return vectors.select("group", "effect")
-        pushed = with_absorbed(vectors, lookup(cells, vectors, "group"), F.col("n") * direction)
-        pushed = stage(pushed.withColumn("image", diagonal * direction - F.col("absorbed")).drop("absorbed"))
-        step = error / total(pushed, direction * image)
+
+        step, enough = error / curvature, enough or _TOLERANCE**2 * error
+        next_error = error - 2 * step * cross + step**2 * square
         moved = pushed.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * image})
-        last_error, error = error, total(moved, residual * residual / diagonal)
-        vectors = moved.withColumn("direction", residual / diagonal + error / last_error * direction).drop("image")
+        # After a huge fall the predicted error is mostly rounding, so it is measured in one more step.
+        if max(next_error, _TOLERANCE * error) <= enough:
+            return moved.select("group", "effect")
+        vectors = moved.withColumn("direction", residual / diagonal + next_error / error * direction).drop("image")
     raise NotConvergedError(f"The group effects did not settle in {_MAX_STEPS} steps")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketloom.operators.calendar import fill_gaps
 from marketloom.operators.combine import lookup
 from marketloom.operators.components import connected_components
-from marketloom.operators.cooccurrence import repeated_pairs
+from marketloom.operators.cooccurrence import candidate_pairs, repeated_pairs
 from marketloom.operators.geometric_median import ABSOLUTE_ERROR, RELATIVE_ERROR, geometric_medians
 from marketloom.operators.ordered import OrderedGroups, with_rank
 from marketloom.operators.quantiles import exact_quantiles
@@ -117,6 +117,15 @@ def test_a_huge_basket_is_not_expanded_into_its_pairs(spark):
     assert sorted_rows(repeated_pairs(baskets_frame(spark, baskets))) == [(*pair, 2) for pair in baskets[1:]]
 
 
+def test_baskets_that_are_much_alike_list_no_more_pairs_than_they_have(spark):
+    random = Random(3)
+    baskets = [sorted(random.sample(range(300), 200)) for _ in range(120)]
+    counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    members = baskets_frame(spark, baskets)
+    assert candidate_pairs(members).count() <= counts.total()
+    assert sorted_rows(repeated_pairs(members)) == sorted((*pair, together) for pair, together in counts.items())
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = Random(4).sample(range(1000, 1400), 400)
     hub, ring = [(50, leaf) for leaf in range(10, 200)], [(1, 2), (2, 3), (3, 1), (2, 1)]
@@ -163,9 +172,9 @@ def test_geometric_medians_of_hard_shapes_are_within_the_error(spark):
         assert mean_distance <= least_mean_distance(shapes[name]) * (1 + RELATIVE_ERROR) + ABSOLUTE_ERROR, name
 
 
-@pytest.mark.parametrize("max_direct_groups", [500, 2])
-def test_member_effects_equal_a_dense_ridge_regression(spark, max_direct_groups):
-    random, members, groups, penalty = Random(6), 12, 5, 3.0
+@pytest.mark.parametrize("groups", [1, 5])
+def test_member_effects_equal_a_dense_ridge_regression(spark, groups):
+    random, members, penalty = Random(6), 12, 3.0
     seen = [
         (max(0, random.randrange(-12, members)), random.randrange(groups), random.randint(1, 5)) for _ in range(400)
     ]
@@ -180,5 +189,5 @@ def test_member_effects_equal_a_dense_ridge_regression(spark, max_direct_groups)
 
     member, group = zip(*cells, strict=True)
     table = frame(spark, member=member, group=group, n=[*map(len, cells.values())], total=[*map(sum, cells.values())])
-    found = sorted_rows(member_effects(table, penalty, max_direct_groups).select("member", "effect"))
+    found = sorted_rows(member_effects(table, penalty).select("member", "effect"))
     assert [effect for _, effect in found] == pytest.approx(expected[:members], abs=1e-9)

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from marketloom.marketplace import Marketplace
 from marketloom.plans import rfm
 from marketloom.plans.sales import PERSON
-from marketloom.runtime import concurrently, materialize, new_folder
+from marketloom.runtime import concurrently, new_folder
 from marketloom.sources.parquet import replace_table
 
 CLUSTERS = 6
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 3
-SUMMARY_ROWS = 100_000
-_CELLS_PER_DEVIATION = 16
 
 # A person's coordinates as SQL, before they are standardised.
 AXES = {"recency_z": "double(recency)", "frequency_z": "ln(frequency)", "monetary_z": "log1p(monetary)"}
@@ -34,22 +32,16 @@ def with_standard_point(people: DataFrame) -> DataFrame:
     )
 
 
-def customer_clusters(
-    segmented: DataFrame, clusters: int = CLUSTERS, seed: int = 0, summary_rows: int = SUMMARY_ROWS
-) -> DataFrame:
+def customer_clusters(segmented: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
     """Add the standardised point and a ``cluster`` to everyone with a recency and a spend of at least 0.
 
-    Clusters are numbered from 1 by the spend of their centre, highest first. K-means takes dozens of
-    passes, so beyond ``summary_rows`` people it runs on a weighted summary, in which everyone counts.
+    K-means runs on all of these people. Clusters are numbered from 1 by the spend of their centre, highest first.
     """
     people = with_standard_point(segmented.where(F.col("recency").isNotNull() & (F.col("monetary") >= 0)))
-    size = people.count()
-    if not size:
+    if people.isEmpty():
         return people.withColumn("cluster", F.lit(1))
-    model = _best_fit(_summarised(people, size / summary_rows), clusters, seed) if size > summary_rows else None
-    if model is None or _filled_clusters(model) < clusters:
-        model = _best_fit(people.withColumn("weight", F.lit(1.0)), clusters, seed)
 
+    model = _best_fit(people, clusters, seed)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda index: -centres[index][-1])
     number = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
@@ -60,23 +52,12 @@ def _with_features(points: DataFrame) -> DataFrame:
     return points.withColumn("features", array_to_vector(F.array(*AXES)))
 
 
-def _summarised(people: DataFrame, people_per_row: float) -> DataFrame:
-    """The mean point and ``weight`` of each cell of a grid that widens away from the middle.
-
-    Spark's seeding takes no notice of weights, so a crowded cell is divided into rows of ordinary weight.
-    """
-    grid = (F.floor(F.asinh(axis) * _CELLS_PER_DEVIATION) for axis in AXES)
-    cells = people.groupBy(*grid).agg(F.count("*").alias("people"), *(F.avg(axis).alias(axis) for axis in AXES))
-    rows = F.ceil(F.col("people") / people_per_row).cast("int")
-    return materialize(cells.select(*AXES, F.explode(F.array_repeat(F.col("people") / rows, rows)).alias("weight")))
-
-
 def _best_fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    examples = _with_features(points).select("features", "weight")
+    examples = _with_features(points).select("features")
 
     def search(start: int) -> KMeansModel:
         # Every step of the seeding finds at least one more centre, so even a few people fill all clusters.
-        settings = {"k": clusters, "initSteps": clusters - 1, "maxIter": 100, "tol": 3e-3, "weightCol": "weight"}
+        settings = {"k": clusters, "initSteps": clusters - 1, "maxIter": 100, "tol": 3e-3}
         return KMeans(seed=seed * STARTS + start, **settings).fit(examples)
 
     models = concurrently(points.sparkSession, search, range(STARTS)).values()

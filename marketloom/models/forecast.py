@@ -25,9 +25,10 @@ HORIZON_DAYS = 28
 # What a week weighs against the one after it. Shares change more slowly than the level does.
 LEVEL_MEMORY = 0.85
 SHARE_MEMORY = 0.95
-# Growth rarely lasts, so only this part of it is carried forward, and none from a short past.
+# Growth rarely lasts, so only this part of it is carried forward.
 TREND_DAMPING = 0.5
-MIN_TREND_WEEKS = 8
+# A ridge penalty on the slope. It takes 96% of the slope of two weeks, 30% of that of eight, and 4% in the long run.
+TREND_PENALTY = 10.0
 
 
 def revenue_forecast(market: Marketplace, cutoff: date = CUTOFF, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -75,10 +76,8 @@ def _market_forecast(past: DataFrame, horizon_days: int) -> list[float]:
 
     ages = np.arange(oldest + 1)
     weights = LEVEL_MEMORY**ages
-    level, decline = moments[0] / weights.sum(), 0.0
-    if len(ages) >= MIN_TREND_WEEKS:
-        normal_matrix = [[weights.sum(), weights @ ages], [weights @ ages, weights @ ages**2]]
-        level, decline = np.linalg.solve(normal_matrix, moments)
+    normal_matrix = [[weights.sum(), weights @ ages], [weights @ ages, weights @ ages**2 + TREND_PENALTY]]
+    level, decline = np.linalg.solve(normal_matrix, moments)
     return [
         float((level - TREND_DAMPING * decline * (ahead // 7 + 1)) * weekday_shares[ahead % 7] / all_weight)
         for ahead in range(horizon_days)

@@ -4,26 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.numbers import percent
 from marketloom.marketplace import Marketplace
+from marketloom.operators.combine import lookup
 from marketloom.plans import sales
 from marketloom.plans.sellers import LOW_SCORE
-from marketloom.runtime import materialize
+from marketloom.runtime import stage
 
 TOPICS = 6
 NO_TOPIC = 0
 WORDS_SHOWN = 8
 
-# The model holds one weight per topic and word, so its size is fixed by these, not by the data.
-VOCABULARY_SIZE = 50_000
-TRAINING_STEPS = 20
-MIN_COMMENTS_PER_STEP = 2000
+# Every word is hashed to one of these slots, so the model has a fixed size however many words there are.
+WORD_SLOTS = 2**16
+MIN_COMMENTS_PER_WORD = 2
+TRAINING_PASSES = 20
 # Under a sharper prior, topics lock onto stock phrases before they find the themes that connect them.
 TOPIC_PRIOR = 0.8
 
@@ -43,38 +44,53 @@ def complaints(market: Marketplace, languages: Sequence[str] = ("english",)) ->
     )
 
 
-def with_topic(comments: DataFrame, topics: int = TOPICS, seed: int = 0) -> DataFrame:
-    """Add each comment's main ``topic``, from 1, and that topic's ``top_words``, by latent Dirichlet allocation.
-
-    A comment that shares no word with any other belongs to ``NO_TOPIC``.
-    """
-    comments = materialize(comments)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2).fit(comments)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return comments.withColumns({"topic": F.lit(NO_TOPIC), "top_words": F.lit(None).cast("string")})
-
-    # The steps together see at least as many comments as there are.
-    share_per_step = min(1.0, max(1 / TRAINING_STEPS, MIN_COMMENTS_PER_STEP / comments.count()))
+def fit_topics(hashed: DataFrame, topics: int = TOPICS, seed: int = 0) -> LDAModel:
+    """Latent Dirichlet allocation of hashed ``features``. Each pass draws as many comments as there are."""
     allocation = LDA(
         k=topics,
         seed=seed,
-        maxIter=TRAINING_STEPS,
-        subsamplingRate=share_per_step,
+        maxIter=TRAINING_PASSES,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         docConcentration=[TOPIC_PRIOR],
         optimizeDocConcentration=False,
     )
-    counted = counter.transform(comments)
-    model = allocation.fit(counted)
-    described = sorted(model.describeTopics(WORDS_SHOWN).collect())
-    top_words = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-
-    mixture = F.col("mixture")
-    main = F.when(F.array_max(mixture) > 0, F.array_position(mixture, F.array_max(mixture))).otherwise(NO_TOPIC)
-    mixed = model.transform(counted).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-    assigned = mixed.select(*comments.columns, main.cast("int").alias("topic"))
-    return assigned.withColumn("top_words", F.get(F.lit(top_words), F.col("topic") - 1))
+    return allocation.fit(hashed)
+
+
+def with_topic(
+    comments: DataFrame, topics: int = TOPICS, seed: int = 0, min_comments: int = MIN_COMMENTS_PER_WORD
+) -> DataFrame:
+    """Add to each order's comment its main ``topic``, from 1, and that topic's ``top_words``.
+
+    A word in fewer than ``min_comments`` comments connects too few to mark a theme, and is ignored; 1 keeps them
+    all. A comment that has only such words belongs to ``NO_TOPIC``.
+    """
+    comments = stage(comments)
+    uses = comments.select("order_id", F.explode("words").alias("word"))
+    recurring = uses.groupBy("word").count().where(F.col("count") >= min_comments)
+    bags = lookup(uses, recurring, "word").groupBy("order_id").agg(F.collect_list("word").alias("bag"))
+    hashed = stage(HashingTF(inputCol="bag", outputCol="features", numFeatures=WORD_SLOTS).transform(bags))
+    if hashed.isEmpty():
+        return comments.withColumns({"topic": F.lit(NO_TOPIC), "top_words": F.lit(None).cast("string")})
+
+    mixture = vector_to_array(F.col("topicDistribution"))
+    main = F.array_position(mixture, F.array_max(mixture)).cast("int")
+    assigned = stage(fit_topics(hashed, topics, seed).transform(hashed).select("order_id", "bag", main.alias("topic")))
+    top_words = _top_words(assigned)
+    described = F.array(*(F.lit(top_words.get(topic)).cast("string") for topic in range(topics + 1)))
+    labelled = comments.join(assigned.drop("bag"), "order_id", "left").fillna(NO_TOPIC, ["topic"])
+    return labelled.withColumn("top_words", F.get(described, "topic"))
+
+
+def _top_words(assigned: DataFrame) -> dict[int, str]:
+    """For each topic, the words that are both frequent in its comments and rare in the others."""
+    counts = assigned.select("topic", F.explode("bag").alias("word")).groupBy("topic", "word").count()
+    weighted = counts.withColumn("weight", F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word")))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    leading = weighted.withColumn("rank", rank).where(F.col("rank") <= WORDS_SHOWN)
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "word"))).word, ", ")
+    return dict(leading.groupBy("topic").agg(listed).collect())
 
 
 def complaint_topics(market: Marketplace, topics: int = TOPICS, languages: Sequence[str] = ("english",)) -> DataFrame:

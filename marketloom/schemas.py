@@ -95,7 +95,16 @@ FEEDS: dict[str, dict[str, str]] = {
     "review_files": {"file_name": "string", "csv_text": "string"},
 }
 
-RAW = {**EXTRACT, **FEEDS}
+# One offer that was sent to a person, or held back from them.
+CAMPAIGN_CONTACTS = {
+    "contact_id": "bigint",
+    "campaign": "string",
+    "customer_unique_id": "string",
+    "arm": "string",
+    "sent_at": TIME,
+}
+
+RAW = {**EXTRACT, **FEEDS, "campaign_contacts": CAMPAIGN_CONTACTS}
 
 CLEAN: dict[str, dict[str, str]] = {
     "customers": EXTRACT["customers"],

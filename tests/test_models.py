@@ -1,6 +1,6 @@
 """Models: accuracy on held-out data, no sight of the future, saved models, and awkward input."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -9,7 +9,7 @@ import pytest
 
 from marketloom import Marketplace
 from marketloom.errors import MissingInputError
-from marketloom.models import clusters, customers, delivery, forecast, locations, offers, ratings, topics
+from marketloom.models import clusters, customers, delivery, forecast, locations, offers, ratings, topics, uplift
 from marketloom.models.linear import LinearModel, Recipe, fit
 from marketloom.plans import rfm
 from tests.comparison import ask_cleaned, assert_same_table, rows_of, sorted_rows
@@ -110,6 +110,34 @@ def test_offers_hit_far_more_often_than_the_best_sellers(spark, large_dir):
     assert returns.merge(offered).customer_unique_id.nunique() > 1.5 * by_best_sellers.customer_unique_id.nunique()
 
 
+def test_the_fifth_with_most_predicted_uplift_is_swayed_most(spark, large_dir):
+    scored = in_pandas(uplift.run_offer_uplift_model(spark, large_dir))
+
+    def observed(rows: pd.DataFrame) -> float:
+        shares = rows.groupby("arm").bought.mean()
+        return shares["offer"] - shares["control"]
+
+    assert observed(scored.nlargest(len(scored) // 5, "predicted_uplift")) > 2 * observed(scored) > 0
+    assert scored.predicted_uplift.mean() == pytest.approx(observed(scored), rel=0.4)
+
+
+def test_the_first_usable_contact_opens_sixty_days_of_response(spark, tmp_path):
+    sent = [("u", "Offer", 1), ("u", "control", 2), ("u", "offer", 2), ("v", "offer", 2), ("w", "offer", None)]
+    contacts = [
+        {"contact_id": n, "campaign": "c", "customer_unique_id": who, "arm": arm, "sent_at": d and datetime(2018, 4, d)}
+        for n, (who, arm, d) in enumerate(sent)
+    ]
+    data_dir = write_tables(
+        tmp_path,
+        campaign_contacts=contacts * 2,
+        orders=[order("A", "2018-05-31 23:59:59"), order("B", "2018-06-01")],
+        order_items=[item("A", 1), item("B", 1)],
+        customers=[buyer("A", "u"), buyer("B", "v")],
+    )
+    scored = uplift.run_offer_uplift_model(spark, data_dir)
+    assert sorted_rows(scored) == [("c", "u", "control", True, 0), ("c", "v", "offer", False, 0)]
+
+
 def test_fewer_categories_give_fewer_offers(spark):
     market = market_of(
         spark,
@@ -160,16 +188,16 @@ def test_clusters_are_tight_and_settled(spark, tmp_path, medium_dir):
     assert reported[list(clusters.AXES)].to_numpy() == pytest.approx(centres)
 
 
-def test_clusters_from_the_summary_are_as_good(spark, large_dir):
+def test_clusters_of_ten_times_as_many_people_are_as_good(spark, large_dir):
     people = rfm.segmented_customers(Marketplace.from_parquet(spark, large_dir))
-    tight_and_settled_centres(in_pandas(clusters.customer_clusters(people, summary_rows=10_000)))
+    tight_and_settled_centres(in_pandas(clusters.customer_clusters(people)))
 
 
-@pytest.mark.parametrize(("distinct", "summary_rows"), [(1, 100), (4, 100), (6, 100), (7, 100), (7, 10)])
-def test_few_distinct_people_fill_as_many_clusters_as_they_can(spark, distinct, summary_rows):
+@pytest.mark.parametrize("distinct", [1, 4, 6, 7])
+def test_few_distinct_people_fill_as_many_clusters_as_they_can(spark, distinct):
     recency = [1] * 50 + [3**power for power in range(distinct)]
     people = frame(spark, recency=recency, frequency=[1] * len(recency), monetary=[Decimal(5)] * len(recency))
-    assigned = set(rows_of(clusters.customer_clusters(people, summary_rows=summary_rows).select("recency", "cluster")))
+    assigned = set(rows_of(clusters.customer_clusters(people).select("recency", "cluster")))
     assert len(assigned) == distinct
     assert {cluster for _, cluster in assigned} == set(range(1, min(distinct, 6) + 1))
 
@@ -214,6 +242,23 @@ def test_late_orders_draw_a_complaint_theme_of_their_own(spark, large_dir):
     assert themes[["late_share_pct", "punctual_share_pct"]].sum().tolist() == pytest.approx([100, 100])
 
 
+def test_a_theme_of_the_rarest_words_is_learned_and_assigned(spark, monkeypatch):
+    trained, fit_topics = [], topics.fit_topics
+
+    def fit_and_note(hashed, *settings):
+        model = fit_topics(hashed, *settings)
+        trained.append((hashed.count(), model.getSubsamplingRate()))
+        return model
+
+    monkeypatch.setattr(topics, "fit_topics", fit_and_note)
+    # Made-up comments: 52,000 words that occur three times each, and a theme whose words occur twice.
+    words = [[f"w{n % 52}x{place}" for place in range(1000)] for n in range(156)] + [["rare", "theme"]] * 2
+    assigned = topics.with_topic(frame(spark, order_id=range(158), words=words), topics=2)
+    (topic,) = {row.topic for row in assigned.where("order_id >= 156").collect()}
+    assert topic != topics.NO_TOPIC
+    assert trained == [(158, 1.0)]
+
+
 def test_planted_themes_are_told_apart(spark):
     # Made-up comments; the value says whether the order came late.
     comments = [("The parcel is SLOW, waiting!", True), ("broken, cracked lid", False)] * 20 + [("unheard", False)]

@@ -2,69 +2,84 @@
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
 import string
+import struct
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Token, Tokenizer
+
+from marketloom.llm.words import WordCache
 
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of words with so many bytes in all.
-_REMEMBERED_BYTES = 6_000_000
-_WORDS_PER_CALL = 500
-_DIVIDER = "\a"
-_PROBE = " " + "".join(f"It's{space}a{space}{space}B2.{space}-{space}" for space in string.whitespace)
+# Latin and Cyrillic letters whose lower case is a single letter in any context.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]"
+_PLAIN_WORD = re.compile(f"({_LETTER}+)([{re.escape(string.punctuation)}]*)")
+# A byte-level vocabulary writes the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(chr(0x100 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256))
+# A text with every kind of white space, and with every plain letter and sign.
+_PROBE = " ".join(
+    [f"It's{space}a{space}{space}B2.{space}-" for space in string.whitespace]
+    + [f"{letter} w{letter}rd" for letter in re.findall(_LETTER, "".join(map(chr, range(0x500))))]
+    + [f"End{sign} end{sign}." for sign in string.punctuation]
+)
 
 
 class Encoder:
     """A tokenizer of the ``tokenizers`` library. Its file is read once, and travels with the tasks.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Each different word is then
-    encoded only once, which is several times faster.
+    Some byte-level tokenizers drop white space and case, so that a text's ids are those of its words in a row. A
+    probe tells whether this is one. Each different word is then encoded only once, which is many times faster.
     """
 
     def __init__(self, path: str | Path) -> None:
         settings = json.loads(Path(path).read_text(encoding="utf-8")) | {"truncation": None, "padding": None}
         self._definition = json.dumps(settings, ensure_ascii=False)
-        self._remembered: dict[bytes, bytes] = {}
-        self._n_bytes = 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of texts in UTF-8, without added special tokens."""
-        if not self._drops_white_space:
-            return [self._ids(text.decode()).tobytes() for text in texts]
-        if self._n_bytes > _REMEMBERED_BYTES:
-            self._remembered, self._n_bytes = {}, 0
-        split_texts = [text.split() for text in texts]
-        new_words = list(set(chain.from_iterable(split_texts)).difference(self._remembered))
-        self._n_bytes += sum(map(len, new_words))
-        for first in range(0, len(new_words), _WORDS_PER_CALL):
-            words = new_words[first : first + _WORDS_PER_CALL]
-            self._remembered.update(zip(words, self._encode_words(words), strict=True))
-        return [b"".join(map(self._remembered.__getitem__, words)) for words in split_texts]
+        return list(map(self._word_by_word if self._goes_by_words else self._whole, texts))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        return np.array_equal(self._ids(_PROBE), np.concatenate([self._ids(word) for word in _PROBE.split()]))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode words in one call, with a rare word between them. If that leaves any doubt, call once per word."""
-        divider = self._ids(_DIVIDER)
-        if len(divider) == 1:
-            ids = self._ids(f" {_DIVIDER} ".encode().join(words).decode())
-            ends = (np.flatnonzero(ids == divider) * ID_TYPE.itemsize).tolist()
-            if len(ends) == len(words) - 1:
-                encoded, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-                return [encoded[start:end] for start, end in zip(starts, [*ends, None], strict=True)]
-        return [self._ids(word.decode()).tobytes() for word in words]
+    def _tokens_of(self) -> Callable[[str], list[Token]]:
+        return self._tokenizer.model.tokenize
+
+    @cached_property
+    def _known_words(self) -> WordCache:
+        return WordCache(self._new_word)
+
+    @cached_property
+    def _goes_by_words(self) -> bool:
+        return self._word_by_word(_PROBE.encode()) == self._whole(_PROBE.encode())
+
+    def _whole(self, text: bytes) -> bytes:
+        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def _word_by_word(self, text: bytes) -> bytes:
+        return b"".join(map(self._known_words.__getitem__, text.split()))
+
+    def _new_word(self, word: bytes) -> bytes:
+        """Plain lower-case letters need no normalising or splitting, and go straight to the tokenizer's model."""
+        plain = _PLAIN_WORD.fullmatch(word.decode())
+        if not plain:
+            return self._whole(word)
+        letters = plain[1].lower().encode()
+        if letters != word:
+            return self._known_words[letters] + self._known_words[plain[2].encode()]
+        written, _ = codecs.charmap_decode(word, "strict", _BYTE_CHARACTERS)
+        return _packed([token.id for token in self._tokens_of(written)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -19,14 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.frames import id_and_text, sliced_function
-from marketloom.llm.words import utf8
+from marketloom.llm.words import WordCache, utf8
 
 UNKNOWN = 0
 
 _WORD_START, _WORD_MIDDLE = 0, 1
 _CONTINUES, _BEGINS = "##", "\N{LOWER ONE EIGHTH BLOCK}"
-# A task remembers the counts of words with so many bytes in all.
-_REMEMBERED_BYTES = 6_000_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -112,27 +110,12 @@ class PieceAutomaton:
         return n_pieces
 
 
-class _RememberedCounts(dict):
-    """The counts of recent words. It starts afresh when it is full."""
-
-    def __init__(self, automaton: PieceAutomaton) -> None:
-        self._automaton, self._n_bytes = automaton, 0
-
-    def __missing__(self, word: bytes) -> int:
-        if self._n_bytes > _REMEMBERED_BYTES:
-            self.clear()
-            self._n_bytes = 0
-        self._n_bytes += len(word)
-        self[word] = count = self._automaton.count(word)
-        return count
-
-
 def piece_counts(text: Column, automaton: PieceAutomaton) -> Column:
     """A struct of ``n_words``, ``n_tokens`` and ``n_unknown``; all are 0 for a null or blank text.
 
     Words are the runs between ASCII white space, of any length. A word that cannot be cut is one unknown token.
     """
-    remembered = _RememberedCounts(automaton)
+    remembered = WordCache(automaton.count)
 
     def compute(texts: pa.Array) -> list[tuple[int, int, int]]:
         rows = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ from marketloom.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_starts, to
 SHINGLE_WORDS = 5
 SPACE = ord(" ")
 
+_CACHED_BYTES = 8_000_000
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 # First byte and length in UTF-8 of Latin-1 signs, of general punctuation and symbols, and of emoji.
@@ -47,6 +49,21 @@ def joined_bytes(texts: pa.Array) -> tuple[bytearray, np.ndarray]:
     return bytearray(b" ").join([b"", *encoded, b" " * 8]), bounds_of(sizes + 1) + 1
 
 
+class WordCache(dict):
+    """The results of a function for recent words. It starts afresh once it has a million or so."""
+
+    def __init__(self, compute: Callable[[bytes], object]) -> None:
+        self._compute, self._n_bytes = compute, 0
+
+    def __missing__(self, word: bytes) -> object:
+        if self._n_bytes > _CACHED_BYTES:
+            self.clear()
+            self._n_bytes = 0
+        self._n_bytes += len(word)
+        self[word] = result = self._compute(word)
+        return result
+
+
 @dataclass(frozen=True)
 class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``. ``bounds`` divides the words by text, ``byte_bounds`` the bytes."""

@@ -31,6 +31,7 @@ def ids_of():
 def test_the_encoder_gives_the_ids_of_the_whole_text(name):
     random = Random(1)
     parts = [*" \n\t\r\v\f\x1c\x85\u00a0\u0301\a\0", "It", "'s", "ΟΔΟΣ", "e", "12", "!?", "😀", "<|endoftext|>", "İ"]
+    parts += ["É", "ß", "Жй", ".", ",", " ", " "]
     texts = ["".join(random.choices(parts, k=size % 30)) for size in range(400)] + ["plain words, twice plain"]
     tokenizer, encoder = Tokenizer.from_file(str(vocabulary_path(name))), Encoder(vocabulary_path(name))
     for text in texts:

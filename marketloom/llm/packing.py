@@ -85,10 +85,8 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), group_size: int = GROUP_S
     # Equal pieces are counted and then told apart, so that masses of them do not hash into one group.
     counted = stage(pieces.groupBy(*columns).count())
     n_groups = max(1, math.ceil((counted.agg(F.sum("count")).first()[0] or 0) / group_size))
-    rounds = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(group_size))))
-    copy = F.explode(F.sequence("first", F.least(F.col("first") + group_size - 1, F.col("count"))))
     group = F.pmod(F.xxhash64(*_PIECE_COLUMNS, "copy"), F.lit(n_groups))
-    dealt = rounds.withColumn("copy", copy).select(*columns, group.alias("group"))
+    dealt = _numbered_copies(counted, group_size).select(*columns, group.alias("group"))
 
     def pack_group(table: pa.Table) -> pa.Table:
         table = table.sort_by([(name, "ascending") for name in _PIECE_COLUMNS])
@@ -134,6 +132,14 @@ def place(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits) -> tuple
     return sequences, offsets
 
 
+def _numbered_copies(counted: DataFrame, run_length: int) -> DataFrame:
+    """Each row ``count`` times. All runs of copies but the first are made by other tasks."""
+    first, count = F.col("first"), F.col("count")
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(1), count, F.lit(run_length))))
+    placed = runs.where(first == 1).union(spread(runs.where((count > run_length) & (first > 1)), "first"))
+    return placed.withColumn("copy", F.explode(F.sequence(first, F.least(first + run_length - 1, count))))
+
+
 def _cuts(n_tokens: int, n_prompt_tokens: int, limits: Limits) -> Iterator[tuple[int, int, int]]:
     start = 0
     while start < n_tokens:

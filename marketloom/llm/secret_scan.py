@@ -90,16 +90,16 @@ def _secrets(text: str, guesser: Guesser, min_log10_guesses: float) -> Iterator[
         segments = guesser.cheapest(text[start:end])
         return span | {"log10_guesses": total_cost(segments), "patterns": [segment.pattern for segment in segments]}
 
-    reported = set()
+    reported_ends = {}
     for kind, (pattern, group, least_length) in FIXED_RULES.items():
         for match in pattern.finditer(text):
             if len(match[group]) >= least_length:
-                reported.add(match.span(group))
+                reported_ends.setdefault(*match.span(group))
                 yield rated(kind, *match.span(group))
 
     values = {match.span(match.lastindex) for context in _CONTEXTS for match in context.finditer(text)}
-    for start, end in values - reported:
-        if not _STAND_IN.fullmatch(text, start, end):
+    for start, end in values:
+        if end > reported_ends.get(start, 0) and not _STAND_IN.fullmatch(text, start, end):
             span = rated("credential", start, end)
             if span["log10_guesses"] >= min_log10_guesses:
                 yield span

@@ -1,5 +1,8 @@
 """The stages in a row: each one's decisions must show in what the next one gets."""
 
+from collections import Counter, defaultdict
+from itertools import chain
+
 import pytest
 
 import corpus_pipeline
@@ -8,7 +11,7 @@ from tests.llm.corpus import defined_result, records, shingle_set
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, medium_dir) -> dict[str, list[dict]]:
+def outputs(spark, large_dir) -> dict[str, list[dict]]:
     """The rows that each stage wrote in one run."""
     written, store = [], corpus_pipeline.stage
 
@@ -18,9 +21,9 @@ def outputs(spark, medium_dir) -> dict[str, list[dict]]:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(corpus_pipeline, "stage", store_and_note)
-        corpus_pipeline.run(spark, medium_dir)
+        corpus_pipeline.run(spark, large_dir)
     tables = {name: rows for (name, _), rows in zip(corpus_pipeline.STAGES, written, strict=True)}
-    tables |= {name: read_table(spark, medium_dir, name) for name in ("documents", "labels")}
+    tables |= {name: read_table(spark, large_dir, name) for name in ("documents", "labels")}
     return {name: records(rows) for name, rows in tables.items()}
 
 
@@ -31,21 +34,25 @@ def ids(rows) -> set[int]:
 def test_toxic_documents_go_and_clean_ones_stay(outputs):
     toxic = ids(row for row in outputs["labels"] if row["toxic"])
     clean = ids(outputs["labels"]) - toxic
-    assert len(toxic - ids(outputs["toxicity"])) > 0.7 * len(toxic)
+    assert len(toxic - ids(outputs["toxicity"])) > 0.9 * len(toxic)
     assert len(clean & ids(outputs["toxicity"])) > 0.99 * len(clean)
 
 
 def test_exactly_the_documents_with_a_near_copy_are_thinned_out(outputs):
     sets = {row["doc_id"]: shingle_set(row["text"]) for row in outputs["toxicity"]}
-    kept = ids(outputs["near_dedup"])
+    kept, holders = ids(outputs["near_dedup"]), defaultdict(list)
+    for doc_id, own in sets.items():
+        for shingle in own:
+            holders[shingle].append(doc_id)
     for doc_id, own in sets.items():
-        sized = (item for item in sets.items() if item[0] != doc_id and 0.8 <= len(item[1]) / len(own) <= 1.25)
-        partners = {other_id for other_id, other in sized if 9 * len(own & other) >= 4 * (len(own) + len(other))}
+        shared = Counter(chain.from_iterable(map(holders.get, own)))
+        partners = {other for other, count in shared.items() if 9 * count >= 4 * (len(own) + len(sets[other]))}
+        partners.discard(doc_id)
         assert not partners & kept if doc_id in kept else partners
 
 
-def test_exactly_the_documents_with_a_test_item_go(outputs, medium_dir):
-    contaminated = ids(defined_result("contamination", medium_dir).to_pylist())
+def test_exactly_the_documents_with_a_test_item_go(outputs, large_dir):
+    contaminated = ids(defined_result("contamination", large_dir).to_pylist())
     assert contaminated & ids(outputs["near_dedup"])
     assert outputs["decontamination"] == [row for row in outputs["near_dedup"] if row["doc_id"] not in contaminated]
 

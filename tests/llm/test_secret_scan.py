@@ -85,6 +85,7 @@ def test_other_values_count_only_if_they_are_hard_to_guess(spark):
         "db://app:r8Kz-wq3Nd@host/x": ["r8Kz-wq3Nd"],
         "pwd => 'tin owl 4 oaks'": ["tin owl 4 oaks"],
         "Authorization: Bearer h4Jd92.kQz81": ["h4Jd92.kQz81"],
+        "Set password=Vq7mLx2pT.": ["Vq7mLx2pT."],
         "The password is unquestionably required.": [],
         "db://user:password@host": [],
         "pwd = 'changeme'": [],

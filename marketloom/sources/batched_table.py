@@ -48,21 +48,29 @@ class AppendTable:
         return next((number for number, _ in self._complete_folders()), -1)
 
     def commit(self, batch: int, rows: DataFrame) -> None:
-        """Add a batch, unless it has been added before."""
-        if batch > self.last_batch():
-            self._write(batch, _CHANGES, rows)
+        """Add a batch, unless it has been added before. An earlier one that failed and was not sent again is empty."""
+        last = self.last_batch()
+        if batch <= last:
+            return
+        begun = next((number for number, _ in self._folders()), last)
+        if last < begun < batch:
+            self._write(begun, _CHANGES, rows.limit(0))
+        self._write(batch, _CHANGES, rows)
 
     def read(self) -> DataFrame:
-        """All rows of all complete batches."""
-        return self._scan(list(self._complete_folders())).drop(BATCH)
+        """All rows of all complete batches. Only the newest can be incomplete, so the others are not checked."""
+        return self._scan(list(self._folders(before=self.last_batch() + 1))).drop(BATCH)
 
-    def _complete_folders(self, before: float = math.inf) -> Iterator[tuple[int, str]]:
-        """Number and kind of each complete folder, newest first."""
+    def _folders(self, before: float = math.inf) -> Iterator[tuple[int, str]]:
+        """Number and kind of each folder, newest first."""
         for name in files.names_descending(self.spark, self.path):
             parts = _FOLDER_NAME.fullmatch(name)
-            if parts and int(parts[1]) < before and files.is_complete(self.spark, f"{self.path}/{name}"):
+            if parts and int(parts[1]) < before:
                 yield int(parts[1]), parts[2]
 
+    def _complete_folders(self, before: float = math.inf) -> Iterator[tuple[int, str]]:
+        return (folder for folder in self._folders(before) if files.is_complete(self.spark, self._folder(*folder)))
+
     def _folder(self, batch: int, kind: str) -> str:
         return f"{self.path}/{batch:012d}-{kind}"
 

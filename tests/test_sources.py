@@ -22,6 +22,7 @@ from marketloom.sources.parquet import replace_table
 from marketloom.sources.sql_script import named_statements
 from tests.awkward import COMMENTS
 from tests.comparison import rows_of, sorted_rows
+from tests.faults import crash_while_writing
 from tests.tables import frame
 
 SPARK_FAILURES = (PySparkException, Py4JJavaError)
@@ -186,6 +187,16 @@ def test_an_appended_batch_counts_once(spark, tmp_path):
     assert sorted_rows(table.read()) == [(0,), (1,)]
 
 
+def test_a_failed_batch_that_is_not_sent_again_never_shows(spark, tmp_path):
+    table = AppendTable(spark, f"{tmp_path}/log", {"a": "bigint"})
+    table.commit(0, frame(spark, a=[0]))
+    with crash_while_writing("log"):
+        table.commit(1, frame(spark, a=[1]))
+    assert rows_of(table.read()) == [(0,)]
+    table.commit(2, frame(spark, a=[2]))
+    assert sorted_rows(table.read()) == [(0,), (2,)]
+
+
 def test_a_keyed_table_is_right_before_and_after_each_snapshot(spark, tmp_path):
     columns = {"key": "string", "version": "bigint"}
     table = KeyedTable(spark, str(tmp_path), columns, ["key"], greatest_wins(F.col("version")), snapshot_every=3)

@@ -155,8 +155,18 @@ def window_minima(
     # A text's last block is filled up with its last shingle.
     places = np.minimum(bounds[rows] + block * ranges(0, n_blocks) + np.arange(block)[:, None], bounds[rows + 1] - 1)
     blocks = shingles[places]
-    minima = np.column_stack([(blocks * factor).min(axis=0) for factor in odd_constants(max(n_hashes.values()))])
+    factors = odd_constants(max(n_hashes.values()))
+    # A few minima per shingle at a time, so that small blocks take no more memory than large ones.
+    for first in range(0, len(factors), 4 * block):
+        minima = np.column_stack([(blocks * factor).min(axis=0) for factor in factors[first : first + 4 * block]])
+        wanted = {level: count - first for level, count in n_hashes.items() if count > first}
+        yield from _doubled(minima, n_blocks, first_level, wanted)
 
+
+def _doubled(
+    minima: np.ndarray, n_blocks: np.ndarray, first_level: int, n_hashes: Mapping[int, int]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    rows = owners(bounds_of(n_blocks))
     for level in range(first_level, max(n_hashes) + 1):
         numbers = ranges(0, n_blocks)
         minima = np.minimum(minima, minima[np.arange(len(rows)) + (numbers < n_blocks[rows] - 1)])

@@ -67,7 +67,7 @@ def duplicate_classes(
 
     members = stage(_bucket_members(originals, hyperminhash.band_width(threshold, miss_rate)))
     in_large_bucket = F.col("size") > small_bucket
-    proposed = _all_pairs(members.where(~in_large_bucket)).union(_pairs_with_leaders(members.where(in_large_bucket)))
+    proposed = _bucket_mates(members.where(~in_large_bucket)).union(_pairs_with_leaders(members.where(in_large_bucket)))
     member_texts = stage(with_ids(texts, members).distinct())
     likely = _likely(proposed.distinct(), with_ids(originals, members), threshold)
     classes = connected_components(_confirmed(likely, member_texts, least, shingle_words), "doc_id", "other_id")
@@ -133,7 +133,8 @@ def _bucket_members(sketches: DataFrame, band_width: int) -> DataFrame:
     return lookup(bands, buckets.where(F.col("size") > 1), "bucket")
 
 
-def _all_pairs(small_buckets: DataFrame) -> DataFrame:
+def _bucket_mates(small_buckets: DataFrame) -> DataFrame:
+    """Each member with every earlier one. The buckets' size is bounded, so the pairs grow only with their number."""
     groups = small_buckets.groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("ids"))
     ends = groups.select("ids").distinct().select(F.explode("ids").alias("doc_id"), "ids")
     return ends.select("doc_id", F.explode(F.filter("ids", lambda other: other < F.col("doc_id"))).alias("other_id"))

@@ -2,14 +2,20 @@ WITH texts AS (
     SELECT 'document' AS side, doc_id AS id, text FROM documents
     UNION ALL
     SELECT 'item', item_id, text FROM benchmark
-), words AS (
+), lists AS (
     SELECT side, id, regexp_extract_all(
         lower(text), '[^[:space:][:punct:]\x{80}-\x{BF}\x{2000}-\x{2FFF}\x{10000}-\x{3FFFF}]+'
     ) AS words
     FROM texts
+), words AS (
+    SELECT side, id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM lists
 ), shingles AS (
-    SELECT DISTINCT side, id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM words WHERE len(words) > 0
+    SELECT DISTINCT side, id,
+           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+               AS shingle
+    FROM words
+    WINDOW w AS (PARTITION BY side, id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE side = 'item'
 )

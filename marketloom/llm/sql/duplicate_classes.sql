@@ -1,11 +1,17 @@
-WITH RECURSIVE words AS (
+WITH RECURSIVE lists AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM lists
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM words WHERE len(words) > 0
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+               AS shingle
+    FROM words
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), pairs AS (

@@ -1,5 +1,6 @@
 """The stages in a row: each one's decisions must show in what the next one gets."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import chain
 
@@ -60,5 +61,9 @@ def test_exactly_the_documents_with_a_test_item_go(outputs, large_dir):
 def test_secrets_are_masked_and_all_that_is_left_is_packed(outputs):
     assert ids(outputs["packing"]) == ids(outputs["secret_scan"]) == ids(outputs["decontamination"])
     assert list(outputs["secret_scan"][0]) == list(outputs["documents"][0])
-    assert any("AKIA" in row["text"] for row in outputs["decontamination"])
-    assert not any("AKIA" in row["text"] for row in outputs["secret_scan"])
+    before, after = (
+        [value for row in outputs[name] for value in re.findall(r'token = "(\S{6,}?)"', row["text"])]
+        for name in ("decontamination", "secret_scan")
+    )
+    assert len(set(before)) > 10
+    assert after == ["[SECRET]"] * len(before)

@@ -11,19 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketloom.entry_points import over_cleaned_tables, sql_definitions
-from marketloom.schemas import RAW
-from marketloom.sources.parquet import raw_name
 
 Result = DataFrame | pa.Table
 
 
 def ask_duckdb(statement: str, data_dir: str) -> pa.Table:
-    """Run a statement with the raw tables of a folder as views."""
+    """Run a statement with the tables of a folder as views."""
     with duckdb.connect() as connection:
-        for table in RAW:
-            path = Path(data_dir, raw_name(table))
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW raw_{table} AS FROM read_parquet('{pattern}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return connection.sql(statement).to_arrow_table()
 
 

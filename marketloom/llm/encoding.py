@@ -7,6 +7,7 @@ import json
 import re
 import string
 import struct
+import weakref
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
@@ -57,7 +58,9 @@ class Encoder:
 
     @cached_property
     def _known_words(self) -> WordCache:
-        return WordCache(self._new_word)
+        # Without a cycle back to this encoder, the cache is freed as soon as its task ends.
+        encoder = weakref.proxy(self)
+        return WordCache(lambda word: encoder._new_word(word))
 
     @cached_property
     def _goes_by_words(self) -> bool:

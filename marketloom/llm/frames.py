@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +18,8 @@ from marketloom.runtime import stage
 
 # Arrays over this much text stay in the processor's cache, and a worker's memory stays small.
 SLICE_BYTES = 1 << 19
+# Both the JVM and Python keep the memory of their largest Arrow batch, several times over. Spark's own limit is 64 MB.
+BATCH_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 # 32 MB of ids.
 MAX_BROADCAST_IDS = 4_000_000
 
@@ -41,6 +43,7 @@ def map_slices(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str, sized_by: Sequence[str] = ("text",)
 ) -> DataFrame:
     """Apply ``compute`` to small slices of the rows. It returns any number of rows, as columns by name."""
+    _prefer_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,6 +56,7 @@ def map_slices(
 
 def sliced_function(compute: Callable[..., Values], returns: str) -> Callable[..., Column]:
     """A column function that applies ``compute`` to slices with little text. It returns a value per row."""
+    _prefer_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
@@ -64,6 +68,12 @@ def sliced_function(compute: Callable[..., Values], returns: str) -> Callable[..
     return over_batch
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """A session's own choice takes precedence."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
+
 def as_lists(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Lists of 64-bit hashes as an array of Spark's signed longs."""
     return pa.ListArray.from_arrays(bounds, flat.view(np.int64))

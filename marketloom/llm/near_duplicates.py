@@ -69,7 +69,8 @@ def duplicate_classes(
     in_large_bucket = F.col("size") > small_bucket
     proposed = _bucket_mates(members.where(~in_large_bucket)).union(_pairs_with_leaders(members.where(in_large_bucket)))
     member_texts = stage(with_ids(texts, members).distinct())
-    likely = _likely(proposed.distinct(), with_ids(originals, members), threshold)
+    # Stored, so that no task needs two Python workers at once.
+    likely = stage(_likely(proposed.distinct(), with_ids(originals, members), threshold))
     classes = connected_components(_confirmed(likely, member_texts, least, shingle_words), "doc_id", "other_id")
 
     copies = lookup(linkable, originals.select("digest", F.col("doc_id").alias("other_id")), "digest")

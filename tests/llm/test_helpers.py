@@ -38,6 +38,16 @@ def test_slices_cover_all_rows_and_stay_small():
     assert max(len("".join(filter(None, part[1:]))) for part in parts) <= frames.SLICE_BYTES
 
 
+def test_texts_reach_python_in_small_batches(spark):
+    def batch_bytes(texts: pa.Array) -> list[int]:
+        return [texts.get_total_buffer_size()] * len(texts)
+
+    rows = spark.range(200, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 100_000, "x").alias("text"))
+    mapped = frames.map_slices(rows, lambda part: {"size": batch_bytes(part["text"])}, "size long")
+    for sizes in (mapped, rows.select(frames.sliced_function(batch_bytes, "long")("text"))):
+        assert max(rows_of(sizes))[0] < 3_000_000
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_many_ids_are_not_broadcast(spark, monkeypatch, capsys):
     monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", 1)

@@ -27,8 +27,10 @@ BLOCK_ELEMENTS = 400_000
 _LEAST_WEIGHT = 400
 _COLUMNS_AT_ONCE = 2048
 
+Counts = np.ndarray | int
 
-def is_similar(shared: np.ndarray | int, size: np.ndarray | int, other_size: np.ndarray | int, least: Fraction):
+
+def is_similar(shared: Counts, size: Counts, other_size: Counts, least: Fraction) -> np.ndarray | bool:
     """Whether sets with so many shared elements have a Jaccard similarity of at least ``least``, without rounding."""
     return shared * least.denominator >= (size + other_size - shared) * least.numerator
 

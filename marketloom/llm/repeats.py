@@ -156,7 +156,9 @@ def _compare(suffixes: pa.Table, min_words: int) -> pa.Table:
     left, right = (_SuffixArray(keys, suffixes[side], reach) for side in ("left", "right"))
     is_split, factors = suffixes["n_splits"].to_numpy() > 1, odd_constants(reach).view(np.int64)
 
-    def marks(rows: np.ndarray, first: np.ndarray, last: np.ndarray, state: np.ndarray, windows=None) -> pa.Table:
+    def marks(
+        rows: np.ndarray, first: np.ndarray, last: np.ndarray, state: np.ndarray, windows: np.ndarray | None = None
+    ) -> pa.Table:
         numbers = {"first": places[rows] - reach + first, "last": places[rows] - reach + last, "state": state}
         return pa.table(
             {name: suffixes[name].take(rows) for name in ("doc_id", "version")}

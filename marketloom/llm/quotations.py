@@ -6,7 +6,8 @@
 3. A message answers the message that it quotes at the shallowest level, which makes a forest of replies.
 4. The forest is read depth first: a reply and its own replies come before the next reply to the same message.
 
-Only built-in functions are used. No step holds a conversation, or the replies to one message, in one task.
+Only built-in functions are used. Each text is read and parsed once, and shuffled once, without its quotes. No step
+holds a conversation, or the replies to one message, in one task.
 """
 
 from __future__ import annotations
@@ -14,15 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.llm.reply_order import with_reply_order
 from marketloom.llm.spans import let
-from marketloom.operators.combine import lookup, stack
+from marketloom.operators.combine import lookup
 from marketloom.operators.ordered import OrderedGroups
 from marketloom.runtime import stage
 
 MIN_PASSAGE_CHARS = 12
 TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
-_MARKS = r"^[ \t>]*"
 # The line that introduces a quote, in English, German, French and Spanish.
 _ATTRIBUTION = r"(?:wrote|writes|said|schrieb[^:]{0,80}|a écrit ?|escribió):\s*$"
 _SENTENCE_END = r"[.!?]\s|[。！？]"
@@ -50,96 +51,55 @@ def link_quotations(
     Of several messages quoted at one level, the one quoted most is the parent, and then the latest. A null text
     counts as empty, a null role is formatted as ``unknown``, and null is a ``conv_id`` like any other.
     """
-    role, text = F.col("role").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = messages.select("conv_id", "turn", role, text.alias("text"), F.xxhash64(text, role).alias("digest"))
-    key = ["conv_id", "turn", "digest"]
-    parsed = stage(keyed.select(*key, _passages(F.col("text"), min_passage_chars).alias("passages")).distinct())
-    by_turn = OrderedGroups.of(parsed.select(*key), ["conv_id"], [F.asc_nulls_last("turn"), "digest"])
-    numbered = stage(by_turn.with_position("message_no").rows)
+    parsed = stage(_parsed(messages, min_passage_chars))
+    keys = parsed.select("key.*").distinct()
+    by_turn = OrderedGroups.of(keys, ["conv_id"], [F.asc_nulls_last("turn"), "digest"]).with_position("message_no")
+    numbered = stage(by_turn.rows.select(F.struct(*keys.columns).alias("key"), *_MESSAGE))
 
-    quotes = _quoted_messages(lookup(parsed, numbered, key, match_nulls=True))
+    quotes = _quoted_messages(parsed.select("key", "passages").dropDuplicates(["key"]).join(numbered, "key"))
     previous = F.when(F.lit(follow_turns) & (F.col("message_no") > 1), F.col("message_no") - 1)
-    linked = stage(
-        lookup(numbered, quotes, _MESSAGE, "left", match_nulls=True).select(
-            *key,
-            "message_no",
-            F.coalesce("quoted_no", previous).alias("parent_no"),
-            F.when(F.col("quoted_no").isNotNull(), "quote").when(previous.isNotNull(), "turn").alias("linked_by"),
-            *(F.zeroifnull(name).alias(name) for name in ("quote_depth", "n_quoted", "n_linked")),
-        )
+    linked = lookup(numbered, quotes, _MESSAGE, "left", match_nulls=True).select(
+        *numbered.columns,
+        F.coalesce("quoted_no", previous).alias("parent_no"),
+        F.when(F.col("quoted_no").isNotNull(), "quote").when(previous.isNotNull(), "turn").alias("linked_by"),
+        *(F.zeroifnull(name).alias(name) for name in ("quote_depth", "n_quoted", "n_linked")),
     )
 
-    placed = lookup(linked, reply_order(linked), _MESSAGE, match_nulls=True)
-    own_words = keyed.select(*key, "role", without_quotes(F.col("text")).alias("text")).distinct()
-    return lookup(own_words, placed, key, match_nulls=True).select(
-        *("conv_id", "thread_no", "position", "turn", "role", "message_no", "parent_no", "depth", "linked_by"),
+    own_words = parsed.select("key", "role", "text").dropDuplicates(["key"])
+    return own_words.join(with_reply_order(linked), "key").select(
+        *("conv_id", "thread_no", "position", "key.turn", "role", "message_no", "parent_no", "depth", "linked_by"),
         *("quote_depth", "n_quoted", "n_linked", "text"),
         F.format_string(template, F.coalesce("role", F.lit("unknown")), "text").alias("formatted"),
     )
 
 
-def without_quotes(text: Column) -> Column:
-    """A text without its quoted lines, the lines that introduce them, and blank lines at either end."""
-    kept = F.array_join(F.filter(_lines(text), lambda line: line.level == 0).line, "\n")
-    return F.btrim(kept, F.lit("\n"))
-
+def _parsed(messages: DataFrame, min_passage_chars: int) -> DataFrame:
+    """Each row's ``role``, own ``text`` and ``passages``, under a ``key`` that only its copies share.
 
-def reply_order(messages: DataFrame) -> DataFrame:
-    """The ``thread_no``, depth-first ``position`` from 0 and ``depth`` of each message in a forest of ``parent_no``.
-
-    A walk around a tree enters and leaves each message once. Every step knows the one before it, and pointer
-    jumping adds up all steps back to the first in a number of passes that is logarithmic in the largest thread.
+    The key is a struct, whose null fields compare as equal. So one shuffle serves to drop copies and then to join.
     """
-    nodes = messages.select(*_MESSAGE, "parent_no")
-    replies = nodes.where(F.col("parent_no").isNotNull())
-    siblings = OrderedGroups.of(replies, ["conv_id", "parent_no"], ["message_no"])
-    elders = siblings.with_previous("elder", F.col("message_no")).rows
-    youngest = replies.groupBy("conv_id", "parent_no").agg(F.max("message_no")).toDF(*_MESSAGE, "youngest")
-    known = lookup(stack([elders, nodes.where("parent_no IS NULL")]), youngest, _MESSAGE, "left", match_nulls=True)
-
-    # Entering a message is the step with its number, and leaving it the step with the negative one.
-    def step(number: Column, earlier: Column, entered: int) -> Column:
-        return F.struct(
-            number.alias("step"),
-            earlier.alias("earlier"),
-            F.lit(entered).cast("long").alias("entered"),
-            F.lit(1 - entered).cast("long").alias("exited"),
-            F.col("message_no").alias("first"),
-        )
+    role, text = F.col("role").cast("string"), F.coalesce(F.col("text").cast("string"), F.lit(""))
 
-    entering = step(F.col("message_no"), F.coalesce(-F.col("elder"), F.col("parent_no")), 1)
-    leaving = step(-F.col("message_no"), F.coalesce(-F.col("youngest"), F.col("message_no")), 0)
-    steps = stage(known.select("conv_id", F.inline(F.array(entering, leaving))))
+    def both(lines: Column) -> Column:
+        return F.struct(_own_text(lines).alias("text"), _passages(lines, min_passage_chars).alias("passages"))
 
-    is_open, arrived = F.col("earlier").isNotNull(), []
-    while not steps.where(is_open & (F.col("step") > 0)).isEmpty():
-        behind = stack([steps, *arrived]).select(
-            "conv_id", F.col("step").alias("earlier"), F.struct("earlier", "entered", "exited", "first").alias("behind")
-        )
-        arrived.append(steps.where(~is_open))
-        jumped = lookup(steps.where(is_open), behind, ["conv_id", "earlier"], match_nulls=True)
-        sums = [(F.col(name) + F.col(f"behind.{name}")).alias(name) for name in ("entered", "exited")]
-        steps = stage(jumped.select("conv_id", "step", "behind.earlier", *sums, "behind.first"))
+    key = F.struct("conv_id", "turn", F.xxhash64(text, role).alias("digest"))
+    return messages.select(key.alias("key"), role.alias("role"), F.inline(F.transform(F.array(_lines(text)), both)))
 
-    return (
-        stack([steps, *arrived])
-        .where(F.col("step") > 0)
-        .select(
-            "conv_id",
-            F.col("step").alias("message_no"),
-            F.col("first").alias("thread_no"),
-            (F.col("entered") - 1).alias("position"),
-            (F.col("entered") - F.col("exited") - 1).alias("depth"),
-        )
-    )
+
+def _own_text(lines: Column) -> Column:
+    """The lines that are not quoted, without blank ones at either end."""
+    return F.btrim(F.array_join(F.filter(lines, lambda line: line.level == 0).line, "\n"), F.lit("\n"))
 
 
 def _lines(text: Column) -> Column:
     """Each ``line`` with its ``level`` and its ``body`` after the marks, but for those that introduce a quote."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">"))
-        return F.struct(line.alias("line"), level.alias("level"), F.ltrim(line, F.lit(" \t>")).alias("body"))
+        body = F.ltrim(line, F.lit(" \t>"))
+        marks = F.left(line, F.octet_length(line) - F.octet_length(body))
+        level = F.length(F.translate(marks, " \t", ""))
+        return F.struct(line.alias("line"), level.alias("level"), body.alias("body"))
 
     def without_introductions(lines: Column) -> Column:
         def stays(line: Column, index: Column) -> Column:
@@ -148,18 +108,17 @@ def _lines(text: Column) -> Column:
 
         return F.filter(lines, stays)
 
-    return let(F.transform(F.split(text, r"\r?\n"), parse), without_introductions)
-
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return let(F.transform(lines, parse), without_introductions)
 
-def _passages(text: Column, min_chars: int) -> Column:
-    """The sentences of a text, each as its ``level`` and the ``hash`` of its letters and digits."""
 
-    def paragraphs(lines: Column) -> Column:
-        def joined(line: Column, index: Column) -> Column:
-            continues = (F.get(lines, index - 1).level == line.level) & (line.body != "")
-            return F.concat(F.when(continues, " ").otherwise(F.format_string("\n%d ", line.level)), line.body)
+def _passages(lines: Column, min_chars: int) -> Column:
+    """The sentences in the lines of a text, each as its ``level`` and the ``hash`` of its letters and digits."""
 
-        return F.array_remove(F.split(F.array_join(F.transform(lines, joined), ""), "\n"), "")
+    def joined(line: Column, index: Column) -> Column:
+        continues = (F.get(lines, index - 1).level == line.level) & (line.body != "")
+        opening = F.concat(F.lit("\n"), line.level.cast("string"), F.lit(" "))
+        return F.concat(F.when(continues, " ").otherwise(opening), line.body)
 
     def sentences(paragraph: Column) -> Column:
         def hashed(level_and_body: Column) -> Column:
@@ -175,7 +134,8 @@ def _passages(text: Column, min_chars: int) -> Column:
 
         return let(F.split(paragraph, " ", 2), hashed)
 
-    return F.flatten(F.transform(let(_lines(text), paragraphs), sentences))
+    paragraphs = F.array_remove(F.split(F.array_join(F.transform(lines, joined), ""), "\n"), "")
+    return F.flatten(F.transform(paragraphs, sentences))
 
 
 def _quoted_messages(parsed: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def breaks_off(line: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """A record's fields as they are written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.labels import first_match
 from marketloom.marketplace import Marketplace
+from marketloom.operators.combine import stack
 from marketloom.plans import profiling
-from marketloom.runtime import concurrently, new_folder
+from marketloom.runtime import concurrently, new_folder, stage
+from marketloom.schemas import EXTRACT
 from marketloom.sources import csv_files, csv_types
 from marketloom.sources.parquet import raw_name, replace_table, replace_tables
 
@@ -35,8 +37,14 @@ def profile_extract(
     spark: SparkSession, manifest: Mapping[str, str], output_dir: str, single_line: Collection[str] = ()
 ) -> ExtractProfile:
     """Store each raw table's shape and missing values, and its first two rows, in ``output_dir``."""
-    raw = csv_files.read_manifest(spark, manifest, single_line=single_line)
-    reports = ExtractProfile(profiling.missing_value_profile(raw), profiling.table_previews(raw))
+
+    def measure(table: str, rows: DataFrame) -> DataFrame:
+        # In one query, so that records with line breaks are shuffled only once for both reports.
+        return stage(stack([profiling.missing_value_profile({table: rows}), profiling.table_previews({table: rows})]))
+
+    both = stack(csv_files.map_manifest(spark, manifest, measure, EXTRACT, single_line).values())
+    is_preview = F.col("record").isNotNull()
+    reports = ExtractProfile(both.where(~is_preview).drop("record"), both.where(is_preview)["table_name", "record"])
     return ExtractProfile(**replace_tables(spark, reports._asdict(), output_dir))
 
 
@@ -48,7 +56,7 @@ def clean_extract(
     Repeated rows are counted but not removed. ``rows_after`` is counted while writing, and is null for
     the category translation, which is folded into the products.
     """
-    raw = csv_files.parsed_once(spark, csv_files.read_manifest(spark, manifest, single_line=single_line))
+    raw = csv_files.parsed_once(spark, manifest, EXTRACT, single_line)
     market = Marketplace.from_raw(raw)
     written = csv_files.write_clean(spark, market.tables(), output_dir)
     rows_after = first_match((F.col("table_name") == table, records) for table, records in written.items())
@@ -74,7 +82,7 @@ def infer_types(spark: SparkSession, manifest: Mapping[str, str], output_dir: st
 
     It is stored as ``columns`` in ``output_dir``, and each table, with its numbers as numbers, under ``tables``.
     """
-    texts = csv_files.parsed_once(spark, csv_files.read_manifest(spark, manifest, dict.fromkeys(manifest, {})))
+    texts = csv_files.parsed_once(spark, manifest, dict.fromkeys(manifest, {}))
     kinds = profiling.by_table({table: csv_types.column_kinds(text) for table, text in texts.items()})
     profile = replace_table(kinds, f"{output_dir}/columns")
 

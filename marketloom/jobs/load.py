@@ -4,17 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.errors import IntegrityError
 from marketloom.marketplace import Marketplace
 from marketloom.plans import profiling
-from marketloom.runtime import concurrently, materialize
+from marketloom.runtime import concurrently
 from marketloom.schemas import CLEAN
 from marketloom.sources import csv_files
 from marketloom.sources.warehouse import CatalogWarehouse, Warehouse
 
+_VERIFICATION = pa.schema(
+    {
+        "table_name": pa.string(),
+        "rows_sent": pa.int64(),
+        "rows_stored": pa.int64(),
+        "matches": pa.bool_(),
+        "n_time_columns": pa.int32(),
+    }
+)
+
 
 def publish(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
     """Replace each table on its own. There is no transaction across tables."""
@@ -22,19 +33,18 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: War
 
 
 def verify_load(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Per table: the rows sent, the rows found in the warehouse, whether they match, and the stored time columns."""
+    """Per table: the rows sent, the rows found in the warehouse, whether they match, and the stored time columns.
+
+    All is counted now, so that the result describes this load and not a later one.
+    """
 
-    def inspect(name: str) -> DataFrame:
-        time_columns = sum(kind.startswith("timestamp") for _, kind in warehouse.read(spark, name).dtypes)
-        return warehouse.count(spark, name).withColumn("n_time_columns", F.lit(time_columns))
+    def inspect(name: str) -> dict:
+        sent, stored = tables[name].count(), warehouse.count(spark, name).first().rows_stored
+        n_times = sum(kind.startswith("timestamp") for _, kind in warehouse.read(spark, name).dtypes)
+        return dict(zip(_VERIFICATION.names, (name, sent, stored, sent == stored, n_times), strict=True))
 
-    found = profiling.by_table(concurrently(spark, inspect, tables))
-    matches = F.col("rows_sent") == F.col("rows_stored")
-    counts = profiling.row_counts(tables, "rows_sent").join(found, "table_name")
-    # Counted now, so that the verdict describes this load and not a later one.
-    return materialize(
-        counts.select("table_name", "rows_sent", "rows_stored", matches.alias("matches"), "n_time_columns")
-    )
+    found = concurrently(spark, inspect, tables)
+    return spark.createDataFrame(pa.Table.from_pylist(list(found.values()), _VERIFICATION))
 
 
 def require_match(verification: DataFrame) -> None:
@@ -45,8 +55,11 @@ def require_match(verification: DataFrame) -> None:
 
 
 def load_warehouse(spark: SparkSession, clean_dir: str, warehouse: Warehouse) -> DataFrame:
-    """Load the eight cleaned CSV outputs, typed, in place of the stored tables, and return the verification."""
-    tables = csv_files.parsed_once(spark, csv_files.read_clean(spark, clean_dir))
+    """Load the eight cleaned CSV outputs, typed, in place of the stored tables, and return the verification.
+
+    All files are parsed first, so a broken one leaves every stored table as it was.
+    """
+    tables = csv_files.parsed_once(spark, csv_files.clean_manifest(clean_dir), CLEAN)
     publish(spark, tables, warehouse)
     return verify_load(spark, tables, warehouse)
 

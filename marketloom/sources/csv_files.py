@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Unless it is given another, the reader takes NUL for an escape character and drops it from the text.
 _READING = {"enforceSchema": False, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
 
+Schemas = Mapping[str, Mapping[str, str]]
+
 
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write a folder of headed CSV parts in place of the earlier one, and return the number of records.
@@ -69,27 +71,39 @@ def read_csv(
     return text.withColumns(conversions)
 
 
-def read_manifest(
+def map_manifest(
     spark: SparkSession,
     manifest: Mapping[str, str],
-    schemas: Mapping[str, Mapping[str, str]] = EXTRACT,
+    action: Callable[[str, DataFrame], DataFrame],
+    schemas: Schemas = EXTRACT,
     single_line: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """Read every table of a manifest, which maps table names to paths; all missing paths are reported at once.
+    """Read every table of a manifest and hand it to ``action`` with its name. No table waits for another.
 
-    ``single_line`` names the tables that are known to have no line breaks inside fields. The types of a table
-    that ``schemas`` lacks are inferred.
+    A manifest maps table names to paths; all missing paths are reported at once. ``single_line`` names the tables
+    that are known to have no line breaks inside fields. The types of a table that ``schemas`` lacks are inferred.
     """
     if absent := [f"{table} ({path})" for table, path in manifest.items() if not files.exists(spark, path)]:
         raise MissingInputError(f"Missing CSV input: {', '.join(absent)}")
-    return concurrently(
-        spark, lambda table: read_csv(spark, manifest[table], schemas.get(table), table not in single_line), manifest
-    )
 
+    def read_and_act(table: str) -> DataFrame:
+        return action(table, read_csv(spark, manifest[table], schemas.get(table), table not in single_line))
+
+    return concurrently(spark, read_and_act, manifest)
 
-def parsed_once(spark: SparkSession, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Keep tables from CSV as Parquet while the application runs, for a job that reads them several times."""
-    return concurrently(spark, lambda table: stage(tables[table]), tables)
+
+def read_manifest(
+    spark: SparkSession, manifest: Mapping[str, str], schemas: Schemas = EXTRACT, single_line: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The tables of :func:`map_manifest` as they are read. Each use parses them anew."""
+    return map_manifest(spark, manifest, lambda _, rows: rows, schemas, single_line)
+
+
+def parsed_once(
+    spark: SparkSession, manifest: Mapping[str, str], schemas: Schemas = EXTRACT, single_line: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """The same tables, kept as Parquet while the application runs, for a job that reads them several times."""
+    return map_manifest(spark, manifest, lambda _, rows: stage(rows), schemas, single_line)
 
 
 def extract_manifest(folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:

@@ -14,38 +14,28 @@ from pyspark.sql import functions as F
 from marketloom.functions.times import days, midnight, whole_days_between
 from marketloom.marketplace import Marketplace
 from marketloom.models.linear import LinearModel, Recipe, fit
-from marketloom.operators.combine import lookup
-from marketloom.operators.leaders import first_per_key
-from marketloom.plans import sales
+from marketloom.plans.campaigns import RESPONSE_DAYS, participants, sales_of
 from marketloom.plans.sales import PERSON, PURCHASED_AT
 from marketloom.runtime import new_folder, stage
 from marketloom.sources.parquet import read_raw
 
-CUTOFF, RESPONSE_DAYS = date(2018, 4, 1), 60
-ARMS = ("offer", "control")
+CUTOFF = date(2018, 4, 1)
 
 _TRAITS = ("idle_years", "is_unknown", "is_regular", "log_spend")
 PURCHASE = Recipe("bought", "binomial", PERSON, (*_TRAITS, "offered", *(f"offered_{trait}" for trait in _TRAITS)))
 
 
-def participants(contacts: DataFrame) -> DataFrame:
-    """Each person's first contact in each campaign, among those with a time and an arm that is exactly one of two."""
-    usable = contacts.where(F.col("sent_at").isNotNull() & F.col("arm").isin(*ARMS))
-    first = first_per_key(usable, ["campaign", PERSON], [F.asc("sent_at"), F.asc("contact_id")])
-    return first.select("campaign", PERSON, "arm", "sent_at")
-
-
 def with_history(people: DataFrame, market: Marketplace, response_days: int = RESPONSE_DAYS) -> DataFrame:
     """Add to distinct rows of a person and ``sent_at`` what their earlier sales say, and whether they then ``bought``.
 
-    The days of response begin at ``sent_at``. A person has a row per campaign, so few rows meet each sale.
+    The days of response begin at ``sent_at``. ``people`` is read twice.
     """
-    sold = sales.dated_customer_sales(market).select(PERSON, PURCHASED_AT, "revenue")
+    contact = [PERSON, "sent_at"]
     purchased_at, sent_at = F.col(PURCHASED_AT), F.col("sent_at")
     is_past, is_response = purchased_at < sent_at, purchased_at < sent_at + days(response_days)
-    return (
-        lookup(people, sold, PERSON, "left")
-        .groupBy(*people.columns)
+    histories = (
+        sales_of(people.select(*contact).distinct(), market)
+        .groupBy(*contact)
         .agg(
             (F.count_if(~is_past & is_response) > 0).alias("bought"),
             (F.min(F.when(is_past, whole_days_between(purchased_at, sent_at))) / 365).alias("idle_years"),
@@ -54,6 +44,7 @@ def with_history(people: DataFrame, market: Marketplace, response_days: int = RE
             F.log1p(F.sum(F.when(is_past, F.col("revenue")))).alias("log_spend"),
         )
     )
+    return people.join(histories, contact, "left").fillna({"bought": False, "is_unknown": True, "is_regular": False})
 
 
 def _assuming(histories: DataFrame, is_offered: Column) -> DataFrame:
@@ -80,7 +71,7 @@ def run_offer_uplift_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Learn from earlier campaigns whom an offer sways, save the model, and score the later participants."""
-    people = participants(read_raw(spark, data_dir, "campaign_contacts"))
+    people = stage(participants(read_raw(spark, data_dir, "campaign_contacts")))
     histories = stage(with_history(people, Marketplace.from_parquet(spark, data_dir)))
     model = train_uplift(histories, cutoff).save(spark, f"{output_dir or new_folder(spark, 'uplift')}/model")
     scored = predict_uplift(model, histories.where(F.col("sent_at") >= midnight(cutoff)))

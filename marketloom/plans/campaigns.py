@@ -16,11 +16,14 @@ from marketloom.operators.leaders import first_per_key
 from marketloom.operators.ordered import OrderedGroups
 from marketloom.plans import rfm, sales
 from marketloom.plans.sales import PERSON, PURCHASED_AT
-from marketloom.runtime import concurrently, materialize
+from marketloom.runtime import concurrently, materialize, stage
+from marketloom.sources.parquet import read_raw
 
 MIGRATION_START = date(2018, 3, 1)
 CAMPAIGN_LAUNCH = date(2018, 3, 1)
 NEW_CUSTOMER = "New"
+ARMS = ("offer", "control")
+RESPONSE_DAYS = 60
 
 
 def winback_targets(market: Marketplace) -> DataFrame:
@@ -107,19 +110,20 @@ def campaign_lift(arms: DataFrame, campaign_sales: DataFrame) -> DataFrame:
     the campaign. People who bought nothing count with a spend of 0.
     """
     spent = campaign_sales.groupBy(PERSON).agg(money(F.sum("revenue")).cast("double").alias("spend"))
-    in_arm = {arm: F.col("arm") == arm for arm in ("offer", "control")}
+    return _compare_arms(arms.join(spent, PERSON, "left"), "segment")
+
+
+def _compare_arms(people: DataFrame, group: str) -> DataFrame:
+    """``people`` have an ``arm`` and a ``spend``, which is null for those who bought nothing."""
+    in_arm = {arm: F.col("arm") == arm for arm in ARMS}
     spend = {arm: F.when(is_in, F.zeroifnull("spend")) for arm, is_in in in_arm.items()}
     variance_of_lift = sum(F.try_divide(F.var_samp(values), F.count(values)) for values in spend.values())
-    return (
-        arms.join(spent, PERSON, "left")
-        .groupBy("segment")
-        .agg(
-            *(F.count_if(is_in).alias(f"{arm}_people") for arm, is_in in in_arm.items()),
-            *(F.count_if(is_in & F.col("spend").isNotNull()).alias(f"{arm}_buyers") for arm, is_in in in_arm.items()),
-            *(F.avg(values).alias(f"{arm}_spend") for arm, values in spend.items()),
-            (F.avg(spend["offer"]) - F.avg(spend["control"])).alias("lift"),
-            F.sqrt(variance_of_lift).alias("lift_std_error"),
-        )
+    return people.groupBy(group).agg(
+        *(F.count_if(is_in).alias(f"{arm}_people") for arm, is_in in in_arm.items()),
+        *(F.count_if(is_in & F.col("spend").isNotNull()).alias(f"{arm}_buyers") for arm, is_in in in_arm.items()),
+        *(F.avg(values).alias(f"{arm}_spend") for arm, values in spend.items()),
+        (F.avg(spend["offer"]) - F.avg(spend["control"])).alias("lift"),
+        F.sqrt(variance_of_lift).alias("lift_std_error"),
     )
 
 
@@ -134,3 +138,41 @@ def run_campaign_lift(
     purchased_at, start = F.col(PURCHASED_AT), midnight(launch)
     arms = campaign_holdout(rfm.segment_people(rfm.purchase_history(orders.where(purchased_at < start))), seed)
     return campaign_lift(arms, orders.where((purchased_at >= start) & (purchased_at < start + days(campaign_days))))
+
+
+def participants(contacts: DataFrame) -> DataFrame:
+    """Each person's first contact in each campaign, among those with a time and an arm that is exactly one of two."""
+    usable = contacts.where(F.col("sent_at").isNotNull() & F.col("arm").isin(*ARMS))
+    first = first_per_key(usable, ["campaign", PERSON], [F.asc("sent_at"), F.asc("contact_id")])
+    return first.select("campaign", PERSON, "arm", "sent_at")
+
+
+def sales_of(people: DataFrame, market: Marketplace) -> DataFrame:
+    """The time and ``revenue`` of each sale beside every row of its buyer, who has one per campaign at most.
+
+    This is an inner join, because an outer one could not split the sales of a very busy buyer over several tasks.
+    """
+    return lookup(sales.dated_customer_sales(market).select(PERSON, PURCHASED_AT, "revenue"), people, PERSON)
+
+
+def campaign_results(contacts: DataFrame, market: Marketplace, response_days: int = RESPONSE_DAYS) -> DataFrame:
+    """The measures of :func:`campaign_lift` for each campaign that was really sent.
+
+    Each of the :func:`participants` is followed for ``response_days`` from their own contact, that instant included.
+    A sale counts for every campaign in whose days it falls. The lift is null without people in both arms, and its
+    standard error without two in each.
+    """
+    people = stage(participants(contacts))
+    purchased_at, sent_at = F.col(PURCHASED_AT), F.col("sent_at")
+    spent = (
+        sales_of(people, market)
+        .where((purchased_at >= sent_at) & (purchased_at < sent_at + days(response_days)))
+        .groupBy("campaign", PERSON)
+        .agg(F.zeroifnull(F.sum("revenue")).cast("double").alias("spend"))
+    )
+    return _compare_arms(people.join(spent, ["campaign", PERSON], "left"), "campaign")
+
+
+def run_campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each past campaign's offer added over its control group."""
+    return campaign_results(read_raw(spark, data_dir, "campaign_contacts"), Marketplace.from_parquet(spark, data_dir))

@@ -63,6 +63,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ],
         "order_updates": draw.with_copies([draw.update(number) for number in range(_ORDERS)]),
         "review_files": [draw.review_file(number) for number in range(8)],
+        "campaign_contacts": draw.with_copies([draw.contact(number) for number in range(4 * _ORDERS)]),
     }
 
 
@@ -148,6 +149,16 @@ class _Draw(Random):
         row = self.order(f"o{self.randrange(_ORDERS - 40, _ORDERS + 10)}")
         return {"update_id": number, **row, **damage, "updated_at": changed_at, "exported_at": exported_at}
 
+    def contact(self, number: int) -> dict:
+        sent_at = datetime.fromisoformat(self.choice(_DAYS)) - timedelta(days=self.choice((0, 60)))
+        return {
+            "contact_id": number,
+            "campaign": self.choice(("spring", "Spring", "autumn")) if number > 2 else f"trial {number}",
+            "customer_unique_id": self.key("u", _ORDERS),
+            "arm": self.pick(("offer", "offer", "control", "control", "Offer", " control")),
+            "sent_at": self.pick([sent_at]),
+        }
+
     def review_file(self, number: int) -> dict:
         text = io.StringIO()
         csv.writer(text).writerow(EXTRACT["reviews"])

@@ -248,3 +248,24 @@ def test_seller_churn(run):
         ("2018-02", 1, 0, 0, 1, 9),
         ("2018-03", 1, 0, 1, None, None),
     ]
+
+
+def test_campaign_results(run):
+    sent = [("u", "offer", 2), ("u", "control", 3), ("v", "offer", 2), ("w", "Offer", 1), ("w", "control", 2)]
+    sent += [("x", "control", 2), ("y", "offer", None)]
+    contacts = [
+        {"contact_id": n, "campaign": "c", "customer_unique_id": who, "arm": arm, "sent_at": d and datetime(2018, 4, d)}
+        for n, (who, arm, d) in enumerate(sent)
+    ]
+    assert run(
+        "campaign_results",
+        campaign_contacts=[*contacts, *contacts, contacts[0] | {"contact_id": 9, "campaign": "without control"}],
+        **purchases(
+            ("u", "2018-04-02", 10),
+            ("u", "2018-05-31 23:59:59", 20),
+            ("v", "2018-04-01 23:59:59", 99),
+            ("v", "2018-06-01", 99),
+            ("w", "2018-04-10", None),
+            ("y", "2018-04-10", 99),
+        ),
+    ) == [("c", 2, 2, 1, 1, 15, 0, 15, 15), ("without control", 1, 0, 1, 0, 30, None, None, None)]

@@ -5,19 +5,21 @@ A term is a whole word in lower case, or a stem: the first six bytes of a word f
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import mix
-from marketloom.llm.frames import from_lists, sliced_function
+from marketloom.llm.frames import sliced_function
 from marketloom.llm.words import Words
+from marketloom.runtime import stage
 
 STEM_BYTES = 6
-MAX_CANDIDATES = 5_000
 
 # A term must be clearly telling in all texts, and still somewhat in those that better terms leave unexplained.
 _CLEARLY, _SOMEWHAT = 3.0, 1.0
@@ -55,13 +57,14 @@ def term_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), mix(words.heads(STEM_BYTES))
 
 
-def learn_lexicons(sample: DataFrame, n_folds: int, max_candidates: int = MAX_CANDIDATES) -> list[Lexicon]:
+def learn_lexicons(sample: DataFrame, n_folds: int) -> list[Lexicon]:
     """Learn the terms that mark label 1: once without each fold, and last from all rows.
 
-    ``sample`` is a bounded table of ``doc_id``, ``text``, ``label`` and ``fold``. Spark counts all its terms, and
-    only the ``max_candidates`` most telling ones leave the cluster. A term's weight is a cautious estimate of the
-    share of its texts that have label 1.
+    ``sample`` is a bounded table of a unique ``doc_id``, ``text``, ``label`` and ``fold``. Copies of a text count
+    once. Spark counts and ranks all terms, and every telling one is fetched, one partition of the ranking at a time.
+    A term's weight is a cautious estimate of the share of its texts that have label 1.
     """
+    sample = _without_copies(sample)
     is_marked, folds = F.col("label") == 1, range(n_folds + 1)
     counts = [
         F.array(*(F.count_if((F.col("fold") != fold) & is_marked) for fold in folds)).alias("marked"),
@@ -73,15 +76,33 @@ def learn_lexicons(sample: DataFrame, n_folds: int, max_candidates: int = MAX_CA
 
     terms_of = sliced_function(_distinct_terms, "array<binary>")
     held = sample.select("doc_id", "label", "fold", F.explode(terms_of("text")).alias("term"))
-    share = _cautious_share(F.col("marked")[n_folds], F.col("all")[n_folds], _CLEARLY)
-    telling = held.groupBy("term").agg(*counts).where(share >= least_share)
-    candidates = telling.orderBy(share.desc(), "term").limit(max_candidates).toArrow()
 
-    names = sample.sparkSession.createDataFrame(candidates.select(["term"]), "term binary")
+    def share(left_out: Column | int) -> Column:
+        return _cautious_share(F.col("marked")[left_out], F.col("all")[left_out], _CLEARLY)
+
+    telling = stage(held.groupBy("term").agg(*counts).where(share(n_folds) >= least_share))
     marked_texts = F.collect_list(F.struct("doc_id", "fold")).alias("texts")
-    found = held.where(is_marked).join(F.broadcast(names), "term").groupBy("term").agg(marked_texts).toArrow()
-    candidates = candidates.sort_by("term").append_column("texts", found.sort_by("term")["texts"])
-    return [_cover(candidates, fold, least_share) for fold in folds]
+    found = held.where(is_marked).join(telling, "term", "left_semi").groupBy("term").agg(marked_texts)
+    left_out = F.col("left_out")
+    per_fold = telling.join(found, "term").withColumn("left_out", F.explode(F.lit(list(folds))))
+    candidates = per_fold.select(
+        "left_out",
+        "term",
+        share(left_out).alias("share"),
+        (F.col("all")[left_out] - F.col("marked")[left_out]).alias("n_unmarked"),
+        F.filter("texts", lambda text: text.fold != left_out).doc_id.alias("texts"),
+    )
+    ranked = stage(candidates.where(F.col("share") >= least_share)).orderBy("left_out", F.desc("share"), "term")
+    by_fold = groupby(ranked.toLocalIterator(prefetchPartitions=True), lambda row: row.left_out)
+    weights = {fold: _cover(rows, least_share) for fold, rows in by_fold}
+    return [Lexicon(weights.get(fold, {})) for fold in folds]
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The first row of each text, with the label that most of its copies have, and 1 in a tie."""
+    majority = (F.avg("label") >= 0.5).cast("int").alias("label")
+    firsts = sample.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"), majority)
+    return sample.drop("label").join(F.broadcast(stage(firsts.select("doc_id", "label"))), "doc_id")
 
 
 def _distinct_terms(texts: pa.Array) -> list[list[bytes]]:
@@ -95,28 +116,23 @@ def _cautious_share(hits: Column | np.ndarray, trials: Column | np.ndarray, z: f
     return (hits + z * z / 2 - z * (hits * (trials - hits) / (trials + 1e-9) + z * z / 4) ** 0.5) / (trials + z * z)
 
 
-def _cover(candidates: pa.Table, left_out: int, least_share: float) -> Lexicon:
+def _cover(ranked: Iterable[Row], least_share: float) -> dict[bytes, float]:
     """Take terms, the most telling first, as long as they tell about texts that earlier ones do not explain.
 
-    This keeps out the innocent words of a marked text that has many copies.
+    This keeps out the innocent words of a marked text that has many near copies.
     """
-    marked, seen = (np.array([row[left_out] for row in candidates[name].to_pylist()]) for name in ("marked", "all"))
-    shares = _cautious_share(marked, seen, _CLEARLY)
-    texts, bounds = from_lists(candidates["texts"].combine_chunks())
-    _, numbers = np.unique(texts.field("doc_id").to_numpy(), return_inverse=True)
-    n_terms = np.zeros(len(numbers), int)
-    n_terms[numbers[texts.field("fold").to_numpy() == left_out]] = _TERMS_THAT_EXPLAIN
-
-    weights = {}
-    for index in np.argsort(-shares, kind="stable")[: np.sum(shares >= least_share)]:
-        term, own = candidates["term"][index].as_py(), numbers[bounds[index] : bounds[index + 1]]
+    weights, stems, n_terms, explained = {}, set(), Counter(), set()
+    for row in ranked:
+        term = bytes(row.term)
         stem = term[:STEM_BYTES]
         # A word and its stem stand in the same places, so they explain a text only once.
-        if stem + b"*" in weights or (term.endswith(b"*") and any(word.startswith(stem) for word in weights)):
-            weights[term] = float(shares[index])
-            continue
-        fresh = np.sum(n_terms[own] < _TERMS_THAT_EXPLAIN)
-        if _cautious_share(fresh, fresh + seen[index] - marked[index], _SOMEWHAT) >= least_share:
-            weights[term] = float(shares[index])
-            n_terms[own] += 1
-    return Lexicon(weights)
+        is_counted = stem + b"*" in weights or (term.endswith(b"*") and stem in stems)
+        if not is_counted:
+            fresh = set(row.texts) - explained
+            if _cautious_share(len(fresh), len(fresh) + row.n_unmarked, _SOMEWHAT) < least_share:
+                continue
+            n_terms.update(fresh)
+            explained.update(text for text in fresh if n_terms[text] >= _TERMS_THAT_EXPLAIN)
+        weights[term] = row.share
+        stems.add(stem)
+    return weights

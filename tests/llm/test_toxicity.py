@@ -57,6 +57,19 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     assert records(drop_toxic(unseen, model)) == records(unseen)[2:]
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "near"])
+def test_hundreds_of_copies_of_two_long_texts_crowd_out_no_insult(spark, ending):
+    random = Random(2)
+    short = [" ".join(random_words(random, 40, 3000) + [INSULTS[n % 4]] * (n < 160)) for n in range(1600)]
+    long = [" ".join([f"{letter}{n}" for n in range(3000)] + INSULTS[:3]) for letter in "xy"]
+    texts = short + [text + ending.format(n) for text in long for n in range(200)]
+    labels = frame(spark, doc_id=[*range(2000)], toxic=[int(not 160 <= n < 1600) for n in range(2000)])
+    weights = ToxicityModel.fit(documents(spark, texts), labels).insults.weights
+    assert {term.decode() for term in weights} == {*INSULTS, "grubni*"}
+    n_different = 40 + (400 if ending else 2)
+    assert weights[b"snork"] == pytest.approx(n_different / (n_different + 9))
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = ToxicityModel.fit(documents(spark, []), frame(spark, doc_id=[1], toxic=[1]))
     scored = documents(spark, ODD_TEXTS).select("doc_id", model.score(F.col("text")).alias("score"))

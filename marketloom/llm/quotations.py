@@ -2,7 +2,8 @@
 
 1. Lines are read with their level of ``>`` marks. Lines of one level are rejoined and cut into sentences, the
    passages, which are normalised and hashed. So a quote may be partial or wrapped anew.
-2. Each quoted passage is joined to the first message of its conversation that has it as its own text.
+2. Each quoted passage is joined to the first message of its conversation that has it as its own text. A short
+   one may recur by chance, so it counts only if exactly one earlier message has it, or has its whole paragraph.
 3. A message answers the message that it quotes at the shallowest level, which makes a forest of replies.
 4. The forest is read depth first: a reply and its own replies come before the next reply to the same message.
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.reply_order import with_reply_order
 from marketloom.llm.spans import let
-from marketloom.operators.combine import lookup
+from marketloom.operators.combine import lookup, stack
 from marketloom.operators.ordered import OrderedGroups
 from marketloom.runtime import stage
 
@@ -28,6 +29,7 @@ TEMPLATE = "<|%s|>\n%s<|end|>\n"
 _ATTRIBUTION = r"(?:wrote|writes|said|schrieb[^:]{0,80}|a écrit ?|escribió):\s*$"
 _SENTENCE_END = r"[.!?]\s|[。！？]"
 _MESSAGE = ["conv_id", "message_no"]
+_PASSAGE = ["conv_id", "hash"]
 
 
 def link_quotations(
@@ -44,10 +46,13 @@ def link_quotations(
     - ``parent_no``, ``depth``: the message that it answers, and the number of such steps up to ``thread_no``.
     - ``linked_by``: ``quote``, or ``turn`` for a message that quotes no earlier one and is taken to answer the one
       before it. Without ``follow_turns`` such a message starts a thread, as suits an unsorted mail archive.
-    - ``quote_depth``, ``n_quoted``, ``n_linked``: the deepest level and the number of its quoted passages of at
-      least ``min_passage_chars`` characters, and how many of them were found in an earlier message.
+    - ``quote_depth``, ``n_quoted``, ``n_linked``: the deepest level and the number of its quoted passages, and how
+      many of them were traced to an earlier message.
     - ``text`` without quotes and their introductions, and ``formatted``: role and text put into ``template``.
 
+    A passage of under ``min_passage_chars`` letters and digits is traced only if exactly one earlier message has it.
+    A paragraph of nothing but such passages is also looked for as a whole, by the same rule, and so is one of signs.
+
     Of several messages quoted at one level, the one quoted most is the parent, and then the latest. A null text
     counts as empty, a null role is formatted as ``unknown``, and null is a ``conv_id`` like any other.
     """
@@ -113,7 +118,11 @@ def _lines(text: Column) -> Column:
 
 
 def _passages(lines: Column, min_chars: int) -> Column:
-    """The sentences in the lines of a text, each as its ``level`` and the ``hash`` of its letters and digits."""
+    """The sentences in the lines of a text, each as its ``level`` and the ``hash`` of its letters and digits.
+
+    A paragraph of several sentences, all short, adds an entry for itself that ``covers`` so many of them. Its hash is
+    the ``paragraph`` of that entry and of those sentences.
+    """
 
     def joined(line: Column, index: Column) -> Column:
         continues = (F.get(lines, index - 1).level == line.level) & (line.body != "")
@@ -122,15 +131,12 @@ def _passages(lines: Column, min_chars: int) -> Column:
 
     def sentences(paragraph: Column) -> Column:
         def hashed(level_and_body: Column) -> Column:
-            level = level_and_body[0].cast("int").alias("level")
+            level, body = level_and_body[0].cast("int"), level_and_body[1]
             plain = F.transform(
-                F.split(F.lower(level_and_body[1]), _SENTENCE_END),
+                F.split(F.lower(body), _SENTENCE_END),
                 lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""),
             )
-            return F.transform(
-                F.filter(plain, lambda sentence: F.length(sentence) >= min_chars),
-                lambda sentence: F.struct(level, F.xxhash64(sentence).alias("hash")),
-            )
+            return let(F.array_remove(plain, ""), lambda found: _paragraph_passages(level, body, found, min_chars))
 
         return let(F.split(paragraph, " ", 2), hashed)
 
@@ -138,21 +144,62 @@ def _passages(lines: Column, min_chars: int) -> Column:
     return F.flatten(F.transform(paragraphs, sentences))
 
 
+def _paragraph_passages(level: Column, body: Column, sentences: Column, min_chars: int) -> Column:
+    """One paragraph's share of :func:`_passages`. Without letters and digits, its signs are one short passage."""
+    alone = F.lit(None).cast("long")
+
+    def entry(text: Column, short: Column, paragraph: Column, covers: Column) -> Column:
+        fields = {"level": level, "hash": F.xxhash64(text), "is_short": short, "paragraph": paragraph, "covers": covers}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def is_short(sentence: Column) -> Column:
+        return F.length(sentence) < min_chars
+
+    def each(paragraph: Column) -> Column:
+        return F.transform(sentences, lambda sentence: entry(sentence, is_short(sentence), paragraph, F.lit(0)))
+
+    def with_whole(paragraph: Column) -> Column:
+        return F.concat(each(paragraph), F.array(entry(whole, F.lit(True), paragraph, F.size(sentences))))
+
+    whole, signs = F.array_join(sentences, " "), F.array_remove(F.array(F.regexp_replace(body, r"(?U)\s+", "")), "")
+    return (
+        F.when(F.size(sentences) == 0, F.transform(signs, lambda text: entry(text, F.lit(True), alone, F.lit(0))))
+        .when((F.size(sentences) > 1) & F.forall(sentences, is_short), let(F.xxhash64(whole), with_whole))
+        .otherwise(each(alone))
+    )
+
+
+def _originals(own: DataFrame) -> DataFrame:
+    """The first message that has each passage, ``origin``, and for a short passage the second one, ``rival``."""
+    short = own.where("is_short").select(*_PASSAGE, "message_no")
+    ends = short.groupBy(*_PASSAGE).agg(F.min("message_no").alias("earliest"), F.max("message_no").alias("latest"))
+    repeats = lookup(short, ends.where("earliest < latest"), _PASSAGE, match_nulls=True).where("message_no > earliest")
+    number = F.col("message_no")
+    both = stack([own.select(*_PASSAGE, number.alias("origin")), repeats.select(*_PASSAGE, number.alias("rival"))])
+    return both.groupBy(*_PASSAGE).agg(F.min("origin").alias("origin"), F.min("rival").alias("rival"))
+
+
 def _quoted_messages(parsed: DataFrame) -> DataFrame:
     """For each message with quotes, their counts and the message that it answers, ``quoted_no``."""
     passages = parsed.select(*_MESSAGE, F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("conv_id", "hash").agg(F.min("message_no").alias("origin"))
-    found = lookup(passages.where("level > 0"), originals, ["conv_id", "hash"], "left", match_nulls=True)
-    earlier = F.when(F.col("origin") < F.col("message_no"), F.col("origin")).alias("origin")
-    is_linked = F.col("origin").isNotNull()
+    originals = _originals(passages.where("level = 0"))
+    found = lookup(passages.where("level > 0"), originals, _PASSAGE, "left", match_nulls=True)
+    is_only = F.col("rival").isNull() | (F.col("rival") >= F.col("message_no"))
+    earlier = F.when((F.col("origin") < F.col("message_no")) & is_only, F.col("origin")).alias("origin")
+    is_linked, n_sentences = F.col("origin").isNotNull(), F.count_if(F.col("covers") == 0)
     return (
-        found.groupBy(*_MESSAGE, "level", earlier)
-        .count()
+        found.select(*_MESSAGE, "level", earlier, "paragraph", "covers")
+        .repartition(*_MESSAGE)
+        .groupBy(*_MESSAGE, "level", "origin", "paragraph")
+        # A paragraph that is found whole accounts for all its sentences, whether or not they were found alone.
+        .agg(n_sentences.alias("quoted"), F.greatest(n_sentences, F.sum("covers")).alias("traced"))
+        .groupBy(*_MESSAGE, "level", "origin")
+        .agg(F.sum("quoted").alias("quoted"), F.sum("traced").alias("traced"))
         .groupBy(*_MESSAGE)
         .agg(
-            F.max(F.when(is_linked, F.struct(-F.col("level"), "count", "origin"))).origin.alias("quoted_no"),
+            F.max(F.when(is_linked, F.struct(-F.col("level"), "traced", "origin"))).origin.alias("quoted_no"),
             F.max("level").alias("quote_depth"),
-            F.sum("count").alias("n_quoted"),
-            F.sum(F.when(is_linked, F.col("count"))).alias("n_linked"),
+            F.sum("quoted").alias("n_quoted"),
+            F.sum(F.when(is_linked, F.col("traced"))).alias("n_linked"),
         )
     )

@@ -69,5 +69,25 @@ def test_a_forest_with_a_hub_and_a_chain_is_recovered_from_an_archive(spark, con
     assert [tuple(row.values()) for row in records(linked, "thread_no", "position")] == wanted
 
 
+def test_short_quotes_link_to_the_only_earlier_message_that_has_them(spark):
+    thread = [
+        ("Yes. At noon.", None, None, 0, 0),
+        ("No. Too soon.", 1, "turn", 0, 0),
+        ("> At noon.\nNo. At noon.", 1, "quote", 1, 1),
+        ("> Too soon.\nYes. Yes. Fine. Fine.", 2, "quote", 1, 1),
+        # By now two messages have each of these sentences, but only one has both.
+        ("> At noon.\nThen we shall have to hurry.", 4, "turn", 1, 0),
+        ("> YES. At\n> noon.\n👍", 1, "quote", 2, 2),
+        ("> > Then we shall have to hurry.\n> Fine.\nGood.", 4, "quote", 2, 2),
+        ("> 👍\nThanks.", 6, "quote", 1, 1),
+        ("> Later.\nWho?", 8, "turn", 1, 0),
+        ("> No. Too soon.\nLater.", 2, "quote", 2, 2),
+    ]
+    rows = [(conv_id, turn, "user", row[0]) for conv_id in (1, None) for turn, row in enumerate(thread)]
+    found = records(link_quotations(messages(spark, rows)), "conv_id", "message_no")
+    shown = ("parent_no", "linked_by", "n_quoted", "n_linked")
+    assert [tuple(row[name] for name in shown) for row in found] == [row[1:] for row in thread] * 2
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert link_quotations(messages(spark, [])).isEmpty()

@@ -5,13 +5,16 @@ and for the partition of up to ``n`` shingles the documents are read in windows
 An item then lies wholly in one window, with a known least similarity, from which the partition's number of hash
 functions follows. An item and a document that share a minimum are compared exactly.
 
+Items with fewer words than a shingle are partitioned by their number of words. Each is a single shingle, which is
+looked up among all the documents' shingles of that width, in the same pass.
+
 The items may be many: they are joined, and all that is broadcast is a Bloom filter of at most 16 MB.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +57,7 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Returns ``doc_id``, ``item_id`` and the exact ``containment``. Case
     and punctuation are ignored. An item right at the threshold, in one piece, is overlooked with a chance of at most
-    ``miss_rate``. A text with fewer words than a shingle matches only the same words and nothing more.
+    ``miss_rate``. An item with fewer words than a shingle is found wherever all its words stand in a row.
 
     Null and blank texts match nothing, and nor do documents without an id. Where rows share an id, the best match
     counts.
@@ -62,21 +65,30 @@ def find_contamination(
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     shingles = sliced_function(lambda part: as_lists(*Words.plain(part).shingle_sets(shingle_words)), "array<long>")
+    n_words = sliced_function(lambda part: Words.plain(part).counts, "long")("text").alias("n_words")
     distinct = benchmark.select("item_id", F.col("text").cast("string")).distinct()
-    items = stage(distinct.select("*", F.sha2("text", 256).alias("item"), shingles("text").alias("item_set")))
-    items = items.where(F.size("item_set") > 0).withColumn("level", F.length(F.bin(2 * F.size("item_set") - 1)) - 1)
+    items = stage(distinct.select("*", F.sha2("text", 256).alias("item"), shingles("text").alias("item_set"), n_words))
+    short = items.where(F.col("n_words").between(1, shingle_words - 1))
+    short_widths = [width for (width,) in short.select("n_words").distinct().collect()]
+    items = items.where(F.col("n_words") >= shingle_words)
+    items = items.withColumn("level", F.length(F.bin(2 * F.size("item_set") - 1)) - 1)
     smallest = items.groupBy("level").agg(F.min(F.size("item_set"))).collect()
     n_hashes = {level: hashes_needed(size, 2 << level, threshold, miss_rate) for level, size in smallest}
 
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    item_keys = stage(_item_keys(items, n_hashes))
-    meetings = lookup(_window_keys(texts, shingle_words, n_hashes, _bloom_filter(item_keys)), item_keys, "key")
-    candidates = stage(meetings.select("doc_id", "item").distinct())
-
-    suspects = with_ids(texts, candidates).select("doc_id", shingles("text").alias("set"))
-    pairs = lookup(lookup(candidates, items.select("item", "item_id", "item_set"), "item"), suspects, "doc_id")
+    short_keys = short.select(F.explode("item_set").alias("key"), "item", F.lit(True).alias("is_whole"))
+    item_keys = stage(_item_keys(items, n_hashes).withColumn("is_whole", F.lit(False)).unionByName(short_keys))
+    doc_keys = _document_keys(texts, shingle_words, n_hashes, short_widths, _bloom_filter(item_keys))
+    candidates = stage(lookup(doc_keys, item_keys, "key").select("doc_id", "item", "is_whole").distinct())
+
+    unsure = candidates.where(~F.col("is_whole"))
+    suspects = with_ids(texts, unsure).select("doc_id", shingles("text").alias("set"))
+    pairs = lookup(lookup(unsure, items.select("item", "item_id", "item_set"), "item"), suspects, "doc_id")
     containment = F.size(F.array_intersect("set", "item_set")) / F.size("item_set")
-    matches = pairs.groupBy("doc_id", "item_id").agg(F.max(containment).alias("containment"))
+    shares = pairs.select("doc_id", "item_id", containment.alias("containment"))
+    whole = lookup(candidates.where("is_whole"), short.select("item", "item_id"), "item")
+    shares = shares.unionByName(whole.select("doc_id", "item_id", F.lit(1.0).alias("containment")))
+    matches = shares.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
     return matches.where(F.col("containment") >= threshold)
 
 
@@ -127,12 +139,20 @@ def _passing(keys: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return places
 
 
-def _window_keys(texts: DataFrame, shingle_words: int, n_hashes: Mapping[int, int], slots: np.ndarray) -> DataFrame:
+def _document_keys(
+    texts: DataFrame, shingle_words: int, n_hashes: Mapping[int, int], short_widths: Sequence[int], slots: np.ndarray
+) -> DataFrame:
+    """The minima of each text's windows and its shingles of the short widths, as far as the filter lets them pass."""
     shared_slots = texts.sparkSession.sparkContext.broadcast(slots)
 
     def compute(part: pa.RecordBatch) -> Columns:
-        found = [np.zeros((0, 2), np.int64)]
-        for level, rows, minima in window_minima(*Words.plain(part["text"]).shingles(shingle_words), n_hashes):
+        words, found = Words.plain(part["text"]), [np.zeros((0, 2), np.int64)]
+        for width in short_widths:
+            shingles, bounds = words.shingles(width)
+            keys = shingles.view(np.int64)
+            places = _passing(keys, shared_slots.value)
+            found.append(np.column_stack([owners(bounds)[places], keys[places]]))
+        for level, rows, minima in window_minima(*words.shingles(shingle_words), n_hashes):
             keys = (minima + level).view(np.int64).ravel()
             places = _passing(keys, shared_slots.value)
             found.append(np.column_stack([rows[places // minima.shape[1]], keys[places]]))

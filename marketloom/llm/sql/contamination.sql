@@ -9,13 +9,17 @@ WITH texts AS (
     FROM texts
 ), words AS (
     SELECT side, id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM lists
-), shingles AS (
-    SELECT DISTINCT side, id,
-           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
-               AS shingle
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM lists WHERE side = 'item' AND len(words) > 0
+), runs AS (
+    SELECT side, id, n_words, place,
+           [word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w] AS run
     FROM words
     WINDOW w AS (PARTITION BY side, id ORDER BY place)
-    QUALIFY place <= greatest(n_words - 4, 1)
+), shingles AS (
+    SELECT DISTINCT side, id, array_to_string(run[1:width], ' ') AS shingle
+    FROM runs, widths
+    WHERE place + width - 1 <= n_words AND (side = 'document' OR width = least(n_words, 5))
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE side = 'item'
 )

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
+
 from marketloom.llm import queries
 from marketloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.comparison import assert_same_table, sorted_rows
@@ -16,15 +18,27 @@ def test_items_of_every_size_are_found_whole_edited_and_cut(spark):
     lists = [random_words(random, 19 * n) + part + random_words(random, n % 3) for n, part in enumerate(parts)]
     texts, item_texts = [*map(" ".join, lists + items), *ODD_TEXTS], [*map(" ".join, items), None, "", "la " * 40]
     benchmark = frame(spark, item_id=[*range(len(item_texts))] * 2, text=item_texts * 2)
+    widths = [min(len((text or "").split()), 5) for text in item_texts]
     shares = (
-        (doc_id, item_id, len(held & wanted) / len(wanted))
-        for doc_id, held in enumerate(map(shingle_set, texts))
+        (doc_id, item_id, len(shingle_set(text, widths[item_id]) & wanted) / len(wanted))
+        for doc_id, text in enumerate(texts)
         for item_id, wanted in enumerate(map(shingle_set, item_texts))
         if wanted
     )
     assert sorted_rows(find_contamination(documents(spark, texts), benchmark)) == [s for s in shares if s[2] >= 0.8]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark, tmp_path):
+    benchmark = frame(spark, item_id=[1, 2, 3, 4], text=["Z", "a b", "b, c d", "d e f g"])
+    docs = documents(spark, ["A b c d e f g", "p q r z s t u", "b a zz c d e f x g a", "b", "a b"])
+    pq.write_table(benchmark.toArrow(), tmp_path / "benchmark.parquet")
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    wanted = [(0, 2, 1.0), (0, 3, 1.0), (0, 4, 1.0), (1, 1, 1.0), (4, 2, 1.0)]
+    found = find_contamination(docs, benchmark)
+    assert sorted_rows(found) == wanted
+    assert_same_table(found, defined_result("contamination", str(tmp_path)))
+
+
 def test_only_contaminated_rows_go_whatever_their_case_and_punctuation(spark):
     benchmark = frame(spark, item_id=[None, 2], text=["What is the capital of the made-up land?", None], set=[1, 2])
     leak = "Q:“what IS the capital of the made up land”—nobody knows"

@@ -31,12 +31,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets, with the counts and a digest of those that the fixed rules find."""
+    """Each document's secrets, with the counts and a digest of the fixed rules' whole matches."""
     texts = id_and_text(read_table(spark, data_dir, "documents"))
     secrets = F.col("secrets")
-    fixed = F.filter(secrets, lambda span: span.kind.isin(*secret_scan.FIXED_RULES))
+    matches = secret_scan.whole_matches(secrets)
+    fixed = F.filter(matches, lambda span: span.kind.isin(*secret_scan.FIXED_RULES))
     return texts.withColumn("secrets", secret_scan.find_secrets(F.col("text"))).select(
-        "doc_id", *_span_report(secrets, fixed, list(secret_scan.FIXED_RULES)), secrets
+        "doc_id", *_span_report(matches, fixed, list(secret_scan.FIXED_RULES)), secrets
     )
 
 

@@ -53,7 +53,10 @@ _STAND_IN = re.compile(r"\$\{.*|\$[A-Z_]+|\{\{.*|<[^<>]*>|%\w+%|[A-Za-z_.]+[(\[]
 # No rule or context matches in a text without one of these.
 _WORTH_A_LOOK = r"(?i)pass|pwd|contrase|secret|token|key|credential|bearer|authorization|://|AKIA|[0-9a-f]{24}"
 
-_SPANS = "array<struct<kind: string, start: int, end: int, log10_guesses: double, patterns: array<string>>>"
+_SPANS = (
+    "array<struct<kind: string, start: int, end: int, log10_guesses: double, patterns: array<string>,"
+    " match_start: int>>"
+)
 
 
 def find_secrets(text: Column, min_log10_guesses: float = MIN_LOG10_GUESSES, guesser: Guesser | None = None) -> Column:
@@ -62,6 +65,7 @@ def find_secrets(text: Column, min_log10_guesses: float = MIN_LOG10_GUESSES, gue
     What the fixed rules find is always reported. A span of the kind ``credential`` is added for any other value in
     a credential's place that takes at least ``10 ** min_log10_guesses`` guesses. The kinds ``assign`` and
     ``credential`` carry that logarithm and the ``patterns`` of their cheapest division; the others have null there.
+    A span covers the secret alone. Its ``match_start`` is where the name of an ``assign`` begins, else its ``start``.
     Time and memory grow in proportion to the text.
     """
     attacker = guesser or Guesser()
@@ -76,6 +80,18 @@ def find_secrets(text: Column, min_log10_guesses: float = MIN_LOG10_GUESSES, gue
     return sliced_function(scan, _SPANS)(text.cast("string"))
 
 
+def whole_matches(secrets: Column) -> Column:
+    """The spans of :func:`find_secrets` with each ``assign`` widened to take in its name, and ordered anew."""
+
+    def widened(span: Column) -> Column:
+        rank = F.array_position(F.lit(list(KINDS)), span.kind)
+        return F.struct(
+            span.match_start.alias("start"), rank.alias("rank"), span.end.alias("end"), span.kind.alias("kind")
+        )
+
+    return F.sort_array(F.transform(secrets, widened))
+
+
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_log10_guesses: float = MIN_LOG10_GUESSES) -> DataFrame:
     """Every row with all its columns, and ``mask`` in place of each secret in ``text``. A null text stays null."""
     text = F.col("text")
@@ -84,7 +100,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", min_log10_guesses: f
 
 def _secrets(text: str, guesser: Guesser, min_log10_guesses: float) -> Iterator[dict]:
     def rated(kind: str, start: int, end: int) -> dict:
-        span = {"kind": kind, "start": start, "end": end}
+        span = {"kind": kind, "start": start, "end": end, "match_start": start}
         if kind in ("access", "hex"):
             return span
         segments = guesser.cheapest(text[start:end])
@@ -95,7 +111,7 @@ def _secrets(text: str, guesser: Guesser, min_log10_guesses: float) -> Iterator[
         for match in pattern.finditer(text):
             if len(match[group]) >= least_length:
                 reported_ends.setdefault(*match.span(group))
-                yield rated(kind, *match.span(group))
+                yield rated(kind, *match.span(group)) | {"match_start": match.start()}
 
     values = {match.span(match.lastindex) for context in _CONTEXTS for match in context.finditer(text)}
     for start, end in values:

@@ -1,5 +1,6 @@
 """Guess costs and the search for secrets. Every credential here is made up for the test."""
 
+import hashlib
 import re
 from functools import cache
 from random import Random
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.llm.guess_cost import JOINT_COST, Guesser, character_cost, total_cost
+from marketloom.llm.queries import run_secret_scan
 from marketloom.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, records
 
@@ -79,6 +81,21 @@ def test_the_fixed_rules_equal_their_plain_patterns(spark):
         assert found == sorted(wanted, key=lambda span: span[1])
 
 
+def test_the_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    cases = {
+        "😀 Token = 'abc123' secret=short": "assign:2:17",
+        f"passwd:{ACCESS_KEY}": "assign:0:27,access:7:27",
+        f"{'0' * 23}api_key={'f' * 24}": "hex:0:24,assign:23:55,hex:31:55",
+        None: "",
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = records(run_secret_scan(spark, str(tmp_path)))
+    for wanted, row in zip(cases.values(), report, strict=True):
+        assert (row["spans"], row["base_sha256"]) == (wanted, hashlib.sha256(wanted.encode()).hexdigest())
+        assert all(row[f"n_{kind}"] == wanted.count(kind) for kind in ("assign", "access", "hex"))
+    assert [(span["start"], span["end"]) for span in report[0]["secrets"]] == [(11, 17)]
+
+
 def test_other_values_count_only_if_they_are_hard_to_guess(spark):
     cases = {
         "The password is Vq7#mLx2pT.": ["Vq7#mLx2pT"],

@@ -68,6 +68,7 @@ def _refresh(options: argparse.Namespace) -> None:
         single_line=options.single_line,
         stop_after=options.stop_after,
         start_over=options.start_over,
+        compressed=not options.plain_csv,
     )
 
 
@@ -149,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     stages = commands.add_parser("refresh", parents=[csv_input, warehouse], help="clean, load, segment and report")
     stages.add_argument("--stop-after", choices=refresh.STAGES, default="report")
     stages.add_argument("--start-over", action="store_true", help="also redo the stages that are finished")
+    stages.add_argument("--plain-csv", action="store_true", help="write the cleaned CSV without gzip")
     stages.set_defaults(command=_refresh)
 
     loading = commands.add_parser("load", parents=[warehouse], help="load a folder of cleaned CSV and verify it")

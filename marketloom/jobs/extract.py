@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.labels import first_match
 from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import stack
-from marketloom.plans import profiling
+from marketloom.plans import cleaning, profiling
 from marketloom.runtime import concurrently, new_folder, stage
 from marketloom.schemas import EXTRACT
 from marketloom.sources import csv_files, csv_types
@@ -39,7 +39,6 @@ def profile_extract(
     """Store each raw table's shape and missing values, and its first two rows, in ``output_dir``."""
 
     def measure(table: str, rows: DataFrame) -> DataFrame:
-        # In one query, so that records with line breaks are shuffled only once for both reports.
         return stage(stack([profiling.missing_value_profile({table: rows}), profiling.table_previews({table: rows})]))
 
     both = stack(csv_files.map_manifest(spark, manifest, measure, EXTRACT, single_line).values())
@@ -49,16 +48,21 @@ def profile_extract(
 
 
 def clean_extract(
-    spark: SparkSession, manifest: Mapping[str, str], output_dir: str, single_line: Collection[str] = ()
+    spark: SparkSession,
+    manifest: Mapping[str, str],
+    output_dir: str,
+    single_line: Collection[str] = (),
+    compressed: bool = False,
 ) -> CleaningReport:
     """Write the eight cleaned tables as ``<table>_clean`` CSV, and an audit of the cleaning under ``audit``.
 
     Repeated rows are counted but not removed. ``rows_after`` is counted while writing, and is null for
-    the category translation, which is folded into the products.
+    the category translation, which is folded into the products. ``compressed`` writes the CSV parts as gzip.
     """
     raw = csv_files.parsed_once(spark, manifest, EXTRACT, single_line)
     market = Marketplace.from_raw(raw)
-    written = csv_files.write_clean(spark, market.tables(), output_dir)
+    cleaned = market.tables() | {"reviews": cleaning.clean_stored_reviews(raw["reviews"])}
+    written = csv_files.write_clean(spark, cleaned, output_dir, compressed)
     rows_after = first_match((F.col("table_name") == table, records) for table, records in written.items())
     row_counts = profiling.duplicate_rows(raw).withColumnRenamed("n_rows", "rows_before")
     reports = CleaningReport(

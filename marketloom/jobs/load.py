@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.errors import IntegrityError
@@ -32,14 +32,18 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: War
     concurrently(spark, lambda name: warehouse.replace(name, tables[name]), tables)
 
 
-def verify_load(spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+def verify_load(
+    spark: SparkSession, tables: Mapping[str, DataFrame], warehouse: Warehouse, counts: Mapping[str, int] | None = None
+) -> DataFrame:
     """Per table: the rows sent, the rows found in the warehouse, whether they match, and the stored time columns.
 
-    All is counted now, so that the result describes this load and not a later one.
+    All is counted now, so that the result describes this load and not a later one. A caller that has
+    just counted the ``tables`` can pass those ``counts``.
     """
 
     def inspect(name: str) -> dict:
-        sent, stored = tables[name].count(), warehouse.count(spark, name).first().rows_stored
+        sent = counts[name] if counts else tables[name].count()
+        stored = warehouse.count(spark, name).first().rows_stored
         n_times = sum(kind.startswith("timestamp") for _, kind in warehouse.read(spark, name).dtypes)
         return dict(zip(_VERIFICATION.names, (name, sent, stored, sent == stored, n_times), strict=True))
 
@@ -57,11 +61,19 @@ def require_match(verification: DataFrame) -> None:
 def load_warehouse(spark: SparkSession, clean_dir: str, warehouse: Warehouse) -> DataFrame:
     """Load the eight cleaned CSV outputs, typed, in place of the stored tables, and return the verification.
 
-    All files are parsed first, so a broken one leaves every stored table as it was.
+    All files are parsed first, so a broken one leaves every stored table as it was. That pass stores nothing.
     """
-    tables = csv_files.parsed_once(spark, csv_files.clean_manifest(clean_dir), CLEAN)
+    tables = csv_files.read_clean(spark, clean_dir)
+    counts = concurrently(spark, lambda name: _count_parsed(tables[name]), tables)
     publish(spark, tables, warehouse)
-    return verify_load(spark, tables, warehouse)
+    return verify_load(spark, tables, warehouse, counts)
+
+
+def _count_parsed(rows: DataFrame) -> int:
+    """Unlike a plain count, this computes every field, and so fails on one that does not fit its type."""
+    parsed = Observation()
+    rows.observe(parsed, F.count("*").alias("records")).write.format("noop").mode("overwrite").save()
+    return parsed.get["records"]
 
 
 def store_cleaned(

@@ -40,16 +40,18 @@ def full_refresh(
     single_line: Collection[str] = (),
     stop_after: str = "report",
     start_over: bool = False,
+    compressed: bool = True,
 ) -> Refresh:
     """Clean, load, segment, chart and report. The result leads to the stored outputs.
 
     Stages that an earlier run finished on the same input files and warehouse are skipped, unless
     ``start_over`` is set. ``file_names`` and ``single_line`` describe the CSV files, as in
-    :mod:`marketloom.sources.csv_files`.
+    :mod:`marketloom.sources.csv_files`. The cleaned CSV goes to the load as gzip parts, unless ``compressed`` is off.
     """
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
-    refresh = Refresh(spark, csv_files.extract_manifest(input_dir, file_names), single_line, output_dir, warehouse)
+    manifest = csv_files.extract_manifest(input_dir, file_names)
+    refresh = Refresh(spark, manifest, single_line, output_dir, warehouse, compressed)
     # Reads only the headers, to fail on a missing file or column before anything is written.
     csv_files.read_manifest(spark, refresh.manifest, single_line=refresh.manifest)
 
@@ -92,18 +94,19 @@ class Refresh:
     single_line: Collection[str]
     output_dir: str
     warehouse: Warehouse
+    compressed: bool = True
 
     def fingerprint(self) -> str:
-        """Text that changes with the warehouse and with any input file's name, size or time. No content is read."""
+        """Text that changes with the warehouse, the compression and any input file's name, size or time."""
         of_files = files.fingerprint(self.spark, self.manifest.values())
-        return hashlib.sha256(f"{of_files} {self.warehouse.address}".encode()).hexdigest()
+        return hashlib.sha256(f"{of_files} {self.warehouse.address} {self.compressed}".encode()).hexdigest()
 
     def run(self, stage: str) -> None:
         """Run a stage on what the earlier ones stored."""
         spark, folder = self.spark, f"{self.output_dir}/{stage}"
         match stage:
             case "clean":
-                extract.clean_extract(spark, self.manifest, folder, self.single_line)
+                extract.clean_extract(spark, self.manifest, folder, self.single_line, self.compressed)
             case "load":
                 load.require_match(load.load_warehouse(spark, f"{self.output_dir}/clean", self.warehouse))
             case "rfm":

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketloom.jobs.load import store_cleaned
 from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import stack
-from marketloom.plans import business, charts, rfm
+from marketloom.plans import business, charts, rfm, sales
 from marketloom.runtime import concurrently, materialize, new_folder
 from marketloom.sources import csv_files
 from marketloom.sources.parquet import replace_tables
@@ -23,6 +23,10 @@ SEGMENT_TABLES = ("orders", "order_items", "customers")
 CHART_TABLES = (*SEGMENT_TABLES, "reviews", "products")
 QUESTION_TABLES = (*CHART_TABLES, "payments", "sellers")
 
+# Ids that link the tables and show in no report. The person shows only among the segmented customers.
+LINKING_IDS = ("order_id", "customer_id", "product_id")
+UNSHOWN_IDS = (*LINKING_IDS, sales.PERSON)
+
 # For the one-table overviews: which column of each result fills which column of the overview.
 QUESTION_COLUMNS = {
     "Q1": {"orders": "total_orders", "figure": "revenue"},
@@ -70,7 +74,7 @@ def answer_questions(
     tables: tuple[str, ...] = QUESTION_TABLES,
 ) -> dict[str, DataFrame]:
     """Run a SQL script, by default the standing questions, on stored ``tables`` and store each answer in its order."""
-    session = sql_session(spark, warehouse, tables)
+    session = sql_session(spark, warehouse, tables, packed_ids=() if script else UNSHOWN_IDS)
     answers = replace_tables(session, run_script(session, script or business_questions()), output_dir)
     return _in_stored_order(spark, answers, output_dir)
 
@@ -90,7 +94,7 @@ def write_chart_datasets(
     leaders: int = business.LEADERS,
 ) -> dict[str, DataFrame]:
     """Store one dataset per chart, in drawing order, in place of the earlier ones."""
-    market = Marketplace.from_warehouse(spark, warehouse)
+    market = Marketplace.from_warehouse(spark, warehouse).packing(UNSHOWN_IDS)
     cells = materialize(charts.revenue_cells(market))
     datasets = {
         "monthly_revenue": charts.monthly_revenue_chart(cells, first_month, last_month),
@@ -114,7 +118,7 @@ def export_segments(spark: SparkSession, market: Marketplace, output_dir: str) -
 
     Repeated quintile edges stop the job before it touches the earlier exports.
     """
-    people = rfm.segmented_customers(market)
+    people = rfm.segmented_customers(market.packing(LINKING_IDS))
     # One row per segment, so one file keeps the order for whoever opens it.
     summary = materialize(rfm.segment_summary(people)).coalesce(1)
     exports = SegmentExports(rfm.published(people), summary, rfm.repeat_rate(people), charts.segments_chart(summary))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketloom.functions.ids import with_packed_ids
 from marketloom.plans.cleaning import clean_table
 from marketloom.schemas import CLEAN, PRODUCT_RENAMES
 from marketloom.sources.parquet import read_raw
@@ -43,6 +44,10 @@ class Marketplace:
         """Use tables that are already cleaned and stored. This is the fast way to run many analyses."""
         return cls(partial(warehouse.read, spark), is_bucketed=warehouse.is_bucketed)
 
+    def packing(self, ids: Collection[str]) -> Marketplace:
+        """The same tables with shorter ``ids``, for an analysis that does not show them. Buckets are left in use."""
+        return self if self.is_bucketed else Marketplace(lambda name: with_packed_ids(self._table(name), ids))
+
     def tables(self, names: tuple[str, ...] = tuple(CLEAN)) -> dict[str, DataFrame]:
         """The named tables; all eight by default."""
         return {name: self._table(name) for name in names}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.numbers import nan_as_null
 from marketloom.functions.times import parse_time, whole_days_between
 from marketloom.operators.combine import lookup
+from marketloom.operators.copies import set_apart_repeats
 from marketloom.operators.leaders import first_per_key
 from marketloom.schemas import ITEM_TIMES, ORDER_TIMES, PRODUCT_RENAMES, REVIEW_TIMES
 from marketloom.sources.parquet import read_raw
@@ -71,6 +72,12 @@ def clean_reviews(reviews: DataFrame) -> DataFrame:
     return first_per_key(parse_timestamps(reviews, REVIEW_TIMES), ["order_id"], [review_recency().desc()])
 
 
+def clean_stored_reviews(reviews: DataFrame) -> DataFrame:
+    """:func:`clean_reviews` for a table that is cheap to read again. An order's only review is not shuffled."""
+    only, rivals = set_apart_repeats(reviews, ["order_id"])
+    return parse_timestamps(only, REVIEW_TIMES).unionByName(clean_reviews(rivals))
+
+
 def run_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest review of each order."""
     return clean_reviews(read_raw(spark, data_dir, "reviews", further_columns=True))

@@ -1,6 +1,6 @@
 """A first look at any set of tables: sizes, gaps, copies and distinct values.
 
-Tables are passed as a mapping from name to DataFrame. Each profile reads every table once.
+Tables are passed as a mapping from name to DataFrame. Each profile reads every table once, except that of the copies.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from marketloom.marketplace import Marketplace
 from marketloom.operators.combine import stack
+from marketloom.operators.copies import set_apart_repeats
+from marketloom.runtime import concurrently
 from marketloom.sources.parquet import read_extract, read_raw
 
 Tables = Mapping[str, DataFrame]
@@ -105,14 +107,20 @@ def run_table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_rows(tables: Tables) -> DataFrame:
-    """Each table's ``n_rows``, and the ``n_duplicates`` among them that equal another; null equals null."""
+    """Each table's ``n_rows``, and the ``n_duplicates`` among them that equal another; null equals null.
 
-    def count_copies(rows: DataFrame) -> DataFrame:
-        copies = rows.groupBy(*(rows[index] for index in range(len(rows.columns)))).agg(F.count("*").alias("_copies"))
-        n_rows = F.zeroifnull(F.sum("_copies"))
-        return copies.agg(n_rows.alias("n_rows"), (n_rows - F.count("*")).alias("n_duplicates"))
+    Rows are compared exactly, but only those that share their hash with another are shuffled whole.
+    """
+
+    def count_copies(name: str) -> DataFrame:
+        rows = tables[name]
+        columns = [rows[index] for index in range(len(rows.columns))]
+        _, suspects = set_apart_repeats(rows, columns)
+        copies = suspects.groupBy(*columns).agg((F.count("*") - 1).alias("_copies")).select("_copies")
+        counts = stack([rows.agg(F.count("*").alias("n_rows")), copies])
+        return counts.agg(*(F.zeroifnull(F.sum(count)) for count in counts.columns)).toDF("n_rows", "n_duplicates")
 
-    return per_table(tables, count_copies)
+    return by_table(concurrently(next(iter(tables.values())).sparkSession, count_copies, tables))
 
 
 def run_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

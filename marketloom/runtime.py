@@ -16,6 +16,8 @@ from marketloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 9
+# For whole tables as Parquet. They are mostly ids, which Spark's default codec leaves at full length.
+TABLE_COMPRESSION = "zstd"
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -51,7 +53,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, which is removed when the application ends.
 
     A table's size is measured, whereas a checkpoint inherits the estimate of its plan. So Spark can broadcast
@@ -60,12 +62,19 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    frame.write.mode("errorifexists").parquet(folder)
+    writer = frame.write.mode("errorifexists")
+    (writer.option("compression", compression) if compression else writer).parquet(folder)
     file_system, own_folder = files.locate(spark, folder)
     file_system.deleteOnExit(own_folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def with_fixed_splits(frame: DataFrame) -> DataFrame:
+    """A scan that reads the same blocks each time. Otherwise Spark cuts files anew when executors come or go."""
+    spark = frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.rdd(), frame._jdf.schema()), spark)
+
+
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Submit one independent Spark action per item, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

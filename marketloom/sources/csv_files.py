@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.errors import MissingColumnsError, MissingInputError
 from marketloom.functions.csv_text import breaks_off, missing_as_null, parse_number
 from marketloom.functions.times import parse_time
-from marketloom.runtime import concurrently, stage
+from marketloom.runtime import TABLE_COMPRESSION, concurrently, stage
 from marketloom.schemas import CLEAN, EXTRACT, TIME
 from marketloom.sources import files
 from marketloom.sources.csv_records import parse_lines, read_lines
@@ -20,18 +20,22 @@ from marketloom.sources.csv_types import column_kinds, with_kinds
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Unless it is given another, the reader takes NUL for an escape character and drops it from the text.
 _READING = {"enforceSchema": False, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+# A compressed part is read by one task.
+RECORDS_PER_COMPRESSED_PART = 250_000
 
 Schemas = Mapping[str, Mapping[str, str]]
 
 
-def write_csv(rows: DataFrame, path: str) -> int:
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> int:
     """Write a folder of headed CSV parts in place of the earlier one, and return the number of records.
 
-    Sorted rows stay in order of part name.
+    Sorted rows stay in order of part name. ``compressed`` parts are gzip files, which every reader here takes too.
     """
     files.require_replaceable(rows.sparkSession, path)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("records")).write.mode("overwrite")
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=RECORDS_PER_COMPRESSED_PART)
     writer.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
     return written.get["records"]
 
@@ -40,8 +44,8 @@ def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> D
     """Read a CSV file or folder as text columns, with null for empty fields and missing markers.
 
     Records may end in LF or CRLF, mixed at will, and one that does not fit the header fails the job. A large file is
-    always read by many tasks. A first look tells whether any field holds a line break; then records must be
-    rejoined, and a quote may stand only in a quoted field. Switch ``line_breaks`` off to save that look.
+    read by many tasks unless it is gzipped. A first look tells whether any field holds a line break; then records must
+    be rejoined, and a quote may stand only in a quoted field. Switch ``line_breaks`` off to save that look.
     """
     text = spark.read.options(**_DIALECT, **_READING).csv(path)
     if line_breaks and not (lines := read_lines(spark, path)).where(breaks_off(F.col("line"))).isEmpty():
@@ -103,7 +107,7 @@ def parsed_once(
     spark: SparkSession, manifest: Mapping[str, str], schemas: Schemas = EXTRACT, single_line: Collection[str] = ()
 ) -> dict[str, DataFrame]:
     """The same tables, kept as Parquet while the application runs, for a job that reads them several times."""
-    return map_manifest(spark, manifest, lambda _, rows: stage(rows), schemas, single_line)
+    return map_manifest(spark, manifest, lambda _, rows: stage(rows, TABLE_COMPRESSION), schemas, single_line)
 
 
 def extract_manifest(folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
@@ -116,10 +120,12 @@ def clean_manifest(folder: str, tables: Collection[str] = tuple(CLEAN)) -> dict[
     return {table: f"{folder}/{table}_clean" for table in tables}
 
 
-def write_clean(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
+def write_clean(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, compressed: bool = False
+) -> dict[str, int]:
     """Hand cleaned tables over as CSV, replacing earlier output, and return the number of records in each."""
     paths = clean_manifest(folder, tables)
-    return concurrently(spark, lambda table: write_csv(tables[table], paths[table]), tables)
+    return concurrently(spark, lambda table: write_csv(tables[table], paths[table], compressed), tables)
 
 
 def read_clean(spark: SparkSession, folder: str, tables: Collection[str] = tuple(CLEAN)) -> dict[str, DataFrame]:

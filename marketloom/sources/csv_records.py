@@ -1,20 +1,25 @@
 """Reading CSV whose fields hold line breaks, with many tasks to a file.
 
 Tasks read blocks of lines. A block begins inside a quoted field if an odd number of quotes came before it, and its
-lines up to the closing quote then go to the block in which their record began. So one shuffle rejoins all records,
-and no task gets much more than a block.
+lines up to the closing quote then go to the block in which their record began. Only those lines are moved, at most
+one record's for each block. All others are rejoined by the task that reads them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.csv_text import split_fields, unquote
-from marketloom.operators.combine import lookup
-from marketloom.runtime import stage
+from marketloom.runtime import stage, with_fixed_splits
+
+_BLOCK = ["file", "block"]
+_BLANK = ("", "\r")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,8 +35,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The records of :func:`read_lines` as text columns. A header or record that does not fit fails the job."""
     fields, record = F.col("fields"), F.col("record")
-    # Stored, because Spark may cut the files differently on a second read.
-    records = _records(stage(lines)).withColumn("fields", F.explode(F.array(split_fields(record))))
+    records = _records(with_fixed_splits(lines)).withColumn("fields", F.explode(F.array(split_fields(record))))
     is_whole = (F.size(fields) == len(names)) & (F.array_join(fields, ",") == record)
     # Spark makes up a name for an empty header field, and appends a number to a repeated one.
     has_names = F.forall(F.zip_with(F.lit(list(names)), F.transform(fields, unquote), F.startswith), lambda same: same)
@@ -42,38 +46,56 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    line, number = F.col("line"), F.col("number")
+    line, number, flips = F.col("line"), F.col("number"), F.col("flips")
     counted = lines.withColumn("flips", (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2)
-    continues = F.col("starts_inside") & (F.col("first_flip").isNull() | (number <= F.col("first_flip")))
-    homed = lookup(counted, stage(_blocks(counted)), ["file", "block"]).withColumn(
-        "home", F.when(continues, F.col("earlier_home")).otherwise(F.col("block"))
-    )
+    blocks = stage(_blocks(counted))
+    placed = counted.join(F.broadcast(blocks), _BLOCK)
+    is_last = number == F.col("last_number")
 
-    in_order = Window.partitionBy("file", "home").orderBy("block", "number")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = homed.withColumn("begins", (F.sum("flips").over(so_far) - F.col("flips")) % 2 == 0)
-    filled = marked.where(~(F.col("begins") & line.isin("", "\r")))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "number", "line"))).line, "\n")
-    return (
-        filled.withColumn("place", F.count_if("begins").over(so_far))
-        .groupBy("file", "home", "place")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-        .sortWithinPartitions("file", "home", "place")
-        .withColumn("is_header", (F.col("home") == 0) & (F.col("place") == 1))
+    if not blocks.where("starts_inside").isEmpty():
+        continues = F.col("starts_inside") & (F.col("first_flip").isNull() | (number <= F.col("first_flip")))
+        rest = F.array_join(F.sort_array(F.collect_list(F.struct("block", "number", "line"))).line, "\n")
+        rests = stage(placed.where(continues).groupBy("file", "earlier_home").agg(rest).toDF(*_BLOCK, "rest"))
+        placed = placed.where(~continues).join(F.broadcast(rests), _BLOCK, "left")
+        line = F.when(is_last, F.concat_ws("\n", line, "rest")).otherwise(line)
+
+    # A block's last line now ends its record, also where a file breaks off inside quotes.
+    open_before_last = (F.col("starts_inside").cast("int") + F.col("n_flips") - flips) % 2
+    own_lines = placed.select(
+        "file",
+        ((F.col("block") == 0) & number.eqNullSafe(F.col("first_filled"))).alias("is_header"),
+        line.alias("line"),
+        F.when(is_last, open_before_last).otherwise(flips).alias("flips"),
     )
+    filled = _rejoined(own_lines).where(~F.col("record").isin(*_BLANK))
+    return filled.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """Join each partition's lines, in their order, into a ``record`` wherever all quotes are closed."""
+
+    def rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            held = pa.Table.from_batches([*unfinished, batch]).combine_chunks()
+            bounds = np.flatnonzero(np.r_[0, np.cumsum(held["flips"].to_numpy())] % 2 == 0)
+            records = pc.binary_join(pa.ListArray.from_arrays(bounds, held["line"].chunk(0).cast(pa.string())), "\n")
+            firsts = held.select(["file", "is_header"]).take(bounds[:-1])
+            yield from firsts.append_column("record", records.cast(held["line"].type)).to_batches()
+            unfinished = held.slice(bounds[-1]).to_batches()
+
+    return lines.mapInArrow(rejoin, "file string, is_header boolean, record string")
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
     """For each block: whether it ``starts_inside`` a field, the line that closes it, and where its record began."""
-    blocks = lines.groupBy("file", "block").agg(
+    blocks = lines.groupBy(*_BLOCK).agg(
         F.sum("flips").alias("n_flips"),
         F.min(F.when(F.col("flips") == 1, F.col("number"))).alias("first_flip"),
+        F.min(F.when(~F.col("line").isin(*_BLANK), F.col("number"))).alias("first_filled"),
         F.max("number").alias("last_number"),
     )
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     begins_record = ~F.col("starts_inside") | (F.col("first_flip") < F.col("last_number"))
-    return (
-        blocks.withColumn("starts_inside", F.zeroifnull(F.sum("n_flips").over(earlier)) % 2 == 1)
-        .withColumn("earlier_home", F.max(F.when(begins_record, F.col("block"))).over(earlier))
-        .drop("n_flips", "last_number")
-    )
+    blocks = blocks.withColumn("starts_inside", F.zeroifnull(F.sum("n_flips").over(earlier)) % 2 == 1)
+    return blocks.withColumn("earlier_home", F.max(F.when(begins_record, F.col("block"))).over(earlier))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import unquote
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.errors import MissingInputError
-from marketloom.runtime import new_folder
+from marketloom.functions.ids import with_packed_ids
+from marketloom.runtime import TABLE_COMPRESSION, new_folder
 from marketloom.sources import files
 
 # The SQLSTATE for "no such table" of PostgreSQL, MySQL, SQL Server and Db2, and Derby's for a table and a schema.
@@ -83,6 +84,7 @@ class CatalogWarehouse:
         if self.order_buckets and "order_id" in rows.columns:
             by_order = rows.repartition(self.order_buckets, "order_id")
             writer = by_order.write.bucketBy(self.order_buckets, "order_id").sortBy("order_id")
+        writer = writer.option("compression", TABLE_COMPRESSION)
         writer.saveAsTable(f"{self.database}.{table}", format="parquet", mode="overwrite", path=path)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
@@ -173,10 +175,13 @@ def _sql_states(spark: SparkSession, error: JavaObject | None) -> Iterator[str]:
         error = error.getCause()
 
 
-def sql_session(spark: SparkSession, warehouse: Warehouse, tables: Iterable[str]) -> SparkSession:
+def sql_session(
+    spark: SparkSession, warehouse: Warehouse, tables: Iterable[str], packed_ids: Collection[str] = ()
+) -> SparkSession:
     """A session with the caller's settings in which SQL finds the stored tables under their plain names.
 
-    It has views of its own, so it neither disturbs the caller's views nor is misled by them.
+    It has views of its own, so it neither disturbs the caller's views nor is misled by them. ``packed_ids`` names
+    id columns that the SQL only compares and counts. They are shortened, unless that would undo the buckets.
     """
     session = spark.newSession()
     defaults = session.conf.getAll
@@ -186,5 +191,6 @@ def sql_session(spark: SparkSession, warehouse: Warehouse, tables: Iterable[str]
     # Hand-written SQL chains joins on one key, and Spark splits a hot key there only when told to.
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     for table in tables:
-        warehouse.read(session, table).createOrReplaceTempView(table)
+        rows = warehouse.read(session, table)
+        (rows if warehouse.is_bucketed else with_packed_ids(rows, packed_ids)).createOrReplaceTempView(table)
     return session

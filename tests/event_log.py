@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 
-def most_rows_moved(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
-    """The most rows that one stage shuffled or wrote during ``action``. The log goes to a new ``folder``."""
+def _finished_tasks(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[tuple[int, dict]]:
+    """The stage and the metrics of every task during ``action``."""
     folder.mkdir()
     context, java = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -25,9 +25,20 @@ def most_rows_moved(spark: SparkSession, folder: Path, action: Callable[[], obje
         context.removeSparkListener(log)
         log.stop()
 
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return [(event["Stage ID"], event["Task Metrics"]) for event in events if event.get("Task Metrics")]
+
+
+def most_rows_moved(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The most rows that one stage shuffled or wrote during ``action``. The log goes to a new ``folder``."""
     moved = Counter()
-    for event in map(json.loads, (folder / "events").read_text().splitlines()):
-        if metrics := event.get("Task Metrics"):
-            moved[event["Stage ID"]] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            moved[event["Stage ID"]] += metrics["Output Metrics"]["Records Written"]
+    for stage, metrics in _finished_tasks(spark, folder, action):
+        moved[stage] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+        moved[stage] += metrics["Output Metrics"]["Records Written"]
     return max(moved.values())
+
+
+def bytes_shuffled(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The bytes that all stages shuffled during ``action``. The log goes to a new ``folder``."""
+    tasks = _finished_tasks(spark, folder, action)
+    return sum(metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"] for _, metrics in tasks)

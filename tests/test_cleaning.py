@@ -1,13 +1,16 @@
 """Cleaning and profiling, against answers worked out by hand."""
 
 import json
+from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from marketloom.operators import copies
 from marketloom.plans import audits, cleaning, profiling
 from tests.comparison import rows_of, sorted_rows
+from tests.event_log import bytes_shuffled
 from tests.tables import frame, item, market_of, order, raw_frame, review
 
 
@@ -80,6 +83,25 @@ def test_rows_with_nulls_can_be_duplicates(spark):
     assert rows_of(profiling.duplicate_rows({"t": table})) == [("t", 3, 1)]
 
 
+def test_duplicates_are_counted_without_shuffling_the_other_rows(spark, tmp_path):
+    texts = [Random(number).randbytes(500).hex() for number in range(1000)]
+    tables, found = {"t": frame(spark, text=texts + texts[:3])}, []
+    shuffled = bytes_shuffled(spark, tmp_path / "log", lambda: found.extend(rows_of(profiling.duplicate_rows(tables))))
+    assert found == [("t", 1003, 3)]
+    assert shuffled < sum(map(len, texts)) / 10
+
+
+@pytest.mark.parametrize("most_hashes", [0, copies.MAX_BROADCAST_HASHES])
+def test_repeats_are_exact_whether_or_not_their_hashes_are_broadcast(spark, monkeypatch, most_hashes):
+    monkeypatch.setattr(copies, "MAX_BROADCAST_HASHES", most_hashes)
+    # Hashing skips nulls, so the first two rows share a hash.
+    table = frame(spark, a=[1.0, None, 0.0, -0.0, 5.0], b=[None, 1.0, 2.0, 2.0, 2.0])
+    assert rows_of(profiling.duplicate_rows({"t": table})) == [("t", 5, 1)]
+    orders = ["A", "A", "B", None, None]
+    reviews = raw_frame(spark, "reviews", [{"order_id": key, "review_id": str(n)} for n, key in enumerate(orders)])
+    assert sorted_rows(cleaning.clean_stored_reviews(reviews).select("review_id")) == [("1",), ("2",), ("4",)]
+
+
 def test_a_table_without_gaps_is_still_profiled(spark):
     tables = {"gaps": frame(spark, a=[1, None], b=[1, 2]), "whole": frame(spark, a=[1])}
     assert sorted_rows(profiling.missing_value_profile(tables)) == [("gaps", "a", 2, 2, 1), ("whole", None, 1, 1, 0)]

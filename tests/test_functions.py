@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.functions import csv_text, labels, numbers, times
+from marketloom.functions import csv_text, ids, labels, numbers, times
 from marketloom.functions.geo import great_circle_km
 from tests.awkward import INVALID_TIMES
 from tests.tables import frame
@@ -20,6 +20,14 @@ def evaluate(spark, expression, **columns) -> list:
     return frame(spark, **columns).select(expression).toArrow()[0].to_pylist()
 
 
+def test_packed_ids_are_equal_only_if_the_ids_are(spark):
+    hex_id = "6a" * 16
+    texts = [hex_id, hex_id.upper(), f"{hex_id}\n", hex_id[1:], f"0{hex_id[1:]}", "j" * 16, "0" * 32, "\0", "", None]
+    packed = evaluate(spark, ids.packed_id(F.col("id")), id=texts)
+    assert (packed[0], packed[-1]) == (bytes.fromhex(hex_id), None)
+    assert len(set(packed)) == len(texts)
+
+
 def test_whole_days_are_floored_elapsed_time(spark):
     cases = {
         ("2018-01-02 00:00:00", "2018-01-01 23:00:00"): -1,

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from marketloom import Marketplace
 from marketloom.errors import IntegrityError, MissingInputError
@@ -149,6 +150,24 @@ def test_a_load_replaces_rows_and_schema(spark, warehouse, loaded, awkward_dir):
     assert_same_table(warehouse.read(spark, "orders"), defined_result("clean_orders", awkward_dir))
 
 
+def test_a_broken_value_leaves_every_stored_table_as_it_was(spark, tmp_path):
+    for table, columns in CLEAN.items():
+        # The seller is made up, and its zip prefix is broken on purpose.
+        records = "s,none,Town,SP\n" if table == "sellers" else ""
+        (tmp_path / f"{table}_clean").write_text(f"{','.join(columns)}\n{records}")
+    warehouse = CatalogWarehouse.scratch(spark)
+    warehouse.replace("orders", frame(spark, earlier=[1]))
+    with pytest.raises((PySparkException, Py4JJavaError), match="Invalid number in seller_zip_code_prefix"):
+        load.load_warehouse(spark, str(tmp_path), warehouse)
+    assert rows_of(warehouse.read(spark, "orders")) == [(1,)]
+
+
+def test_a_refresh_keeps_its_copies_of_the_tables_compressed(loaded):
+    for table in CLEAN:
+        assert {part.suffix for part in Path(loaded.output_dir, "clean", f"{table}_clean").glob("part-*")} == {".gz"}
+        assert all(name.endswith(".zstd.parquet") for name in loaded.warehouse.read(loaded.spark, table).inputFiles())
+
+
 def test_a_database_that_cannot_be_reached_is_not_taken_for_an_empty_one(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
     with pytest.raises(Py4JJavaError, match="not found"):

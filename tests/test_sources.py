@@ -22,6 +22,7 @@ from marketloom.sources.parquet import replace_table
 from marketloom.sources.sql_script import named_statements
 from tests.awkward import COMMENTS
 from tests.comparison import rows_of, sorted_rows
+from tests.event_log import most_rows_moved
 from tests.faults import crash_while_writing
 from tests.tables import frame
 
@@ -77,6 +78,29 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, configure, has_line_bre
     assert len(found["task"].unique()) > 1
 
 
+def test_records_with_line_breaks_are_rejoined_where_they_are_read(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    texts, found = [f'{number}\n\n"quoted"\nend' for number in range(1000)], []
+    path = write_with_record_ends(tmp_path / "t.csv", texts, ["\n"])
+
+    def read() -> None:
+        rows = csv_files.read_csv(spark, path, {"number": "int"})
+        configure({"spark.sql.files.maxPartitionBytes": "5k"})
+        found.extend(map(tuple, rows.collect()))
+
+    assert most_rows_moved(spark, tmp_path / "log", read) < 20
+    assert sorted(found, key=lambda row: row[1]) == as_read(texts)
+
+
+def test_compressed_parts_are_bounded_and_keep_any_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_COMPRESSED_PART", 250)
+    texts = hard_texts()
+    rows = frame(spark, first=texts, number=range(len(texts)), last=texts).coalesce(1)
+    csv_files.write_csv(rows, f"{tmp_path}/t", compressed=True)
+    assert len(list((tmp_path / "t").glob("part-*.csv.gz"))) == 3
+    assert rows_of(csv_files.read_csv(spark, f"{tmp_path}/t", {"number": "int"}).orderBy("number")) == as_read(texts)
+
+
 def test_a_part_with_another_header_fails_the_job(spark, tmp_path):
     (tmp_path / "one.csv").write_text('id,note\n1,"two\nlines"\n')
     (tmp_path / "two.csv").write_text("note,id\nx,2\n")
